@@ -1,0 +1,42 @@
+"""Backfilling a streaming job from a stored table, in the order in which the rows first arrived.
+
+A file source knows no order among rows, so the table is written once as numbered deliveries, which are then released
+one at a time. Each step of the iteration gives the stream with one more delivery in it; drain the job on it before
+taking the next. A delivery has as many files as the table had partitions, so it is read in parallel.
+"""
+
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from postroom.sources.folders import scratch_folder
+
+DELIVERIES = 2
+
+
+def replay(rows: DataFrame, delivery: Column) -> Iterator[DataFrame]:
+    """Deliver the rows in ascending order of the whole number `delivery`; those for which it is null come first."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "replay")
+    waiting, arrived = folder / "waiting", folder / "arrived"
+    numbered = rows.withColumn("delivery", F.coalesce(delivery.cast("bigint"), F.lit(-(2**62))))
+    numbered.write.partitionBy("delivery").parquet(waiting.path)
+    arrived.create()
+    stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(arrived.path)
+    for position, number in enumerate(sorted(waiting.partition_values("delivery"), key=int)):
+        (waiting / f"delivery={number}").rename(arrived / str(position))
+        yield stream
+
+
+def day_by_day(rows: DataFrame, time: str) -> Iterator[DataFrame]:
+    """One delivery per day of the time column."""
+    return replay(rows, F.unix_date(F.to_date(time)))
+
+
+def in_time_order(rows: DataFrame, time: str, deliveries: int = DELIVERIES) -> Iterator[DataFrame]:
+    """Deliveries of about equal size. Rows with the same time arrive together."""
+    micros = F.unix_micros(time)
+    shares = [number / deliveries for number in range(1, deliveries)]
+    bounds = rows.agg(F.percentile_approx(micros, shares, 1_000)).first()[0] if shares else None
+    return replay(rows, sum(((micros > bound).cast("int") for bound in bounds or []), F.lit(0)))
