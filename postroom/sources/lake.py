@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from postroom.schemas import LAKE_ROWS
+from postroom.schemas import LAKE_ROWS, ddl
+from postroom.session import default_settings
 from postroom.sources.folders import Folder
 
 # A folder per mailbox suits large mailboxes; for millions of small ones, hash buckets keep the files large.
@@ -19,6 +20,9 @@ BY_DAY = ("day",)
 MAILBOX_BUCKETS = 32
 _FOLDER_NAME_LENGTH = 128
 
+# Writing many folders costs per file and not per byte, so even a small batch should keep all cores busy.
+WRITE_SETTINGS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 def retention_day() -> Column:
     """The day that a lake row belongs to: when it was sent or, failing that, stored."""
@@ -44,6 +48,7 @@ class Lake:
         self.layout = layout
         self.base = base
         self.buckets = buckets
+        self.schema = LAKE_ROWS | {level: "date" if level == "day" else "string" for level in layout}
 
     def _mailbox_folders(self, mailbox: Column) -> dict[str, Column]:
         names = {
@@ -60,13 +65,18 @@ class Lake:
     def store(self, rows: DataFrame) -> None:
         """Write a new lake. Files are sorted by mailbox, so that Parquet's statistics narrow a read further."""
         ordered = self._arranged(rows).sortWithinPartitions(*self.layout, "user_email")
-        ordered.write.partitionBy(*self.layout).parquet(self.emails.path)
+        with default_settings(rows.sparkSession, WRITE_SETTINGS):
+            ordered.write.partitionBy(*self.layout).parquet(self.emails.path)
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream to the lake exactly once."""
         writer = self._arranged(rows.select(*LAKE_ROWS)).writeStream.format("parquet")
         return writer.partitionBy(*self.layout).option("path", self.emails.path)
 
+    def stream(self) -> DataFrame:
+        """The rows that `writer` appends, as a stream from the first on."""
+        return self.emails.spark.readStream.schema(ddl(self.schema)).parquet(self.emails.path).drop(*self.layout)
+
     def first_kept_day(self) -> date | None:
         """The day before which everything has expired, if retention was ever applied."""
         return max(map(date.fromisoformat, self.retention.partition_values("first_kept_day")), default=None)
@@ -77,7 +87,7 @@ class Lake:
 
     def read(self, mailbox: str | None = None) -> DataFrame:
         """All rows that have not expired, or just those of one mailbox. Other folders are not opened."""
-        stored = self.emails.read(LAKE_ROWS | {level: "date" if level == "day" else "string" for level in self.layout})
+        stored = self.emails.read(self.schema)
         wanted = F.lit(True)
         if mailbox is not None:
             wanted &= F.col("user_email") == mailbox
