@@ -33,7 +33,10 @@ class AppendTable:
         if batch is None:
             batch = max(self.batches(), default=-1) + 1
         target = self.folder / f"batch={batch}"
-        if not target.exists():
+        if target.exists():
+            # A stateful stream saves its state only if its batch is computed, also when it repeats that batch.
+            rows.write.save(format="noop", mode="append")
+        else:
             pending = self.folder / f"_pending-{uuid.uuid4().hex}"
             rows.select(*self.schema).write.save(pending.path, self.file_format)
             pending.rename(target)

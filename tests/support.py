@@ -1,15 +1,18 @@
 """Building small tables and comparing results."""
 
+import io
 import math
 import os
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+import re
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager, redirect_stdout
+from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -104,3 +107,26 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
         differences = {name: (got[name], wanted[name]) for name in got if not same(got[name], wanted[name])}
         assert not differences, f"(got, expected) {differences} in {got}"
     assert len(actual) == len(expected)
+
+
+def plan_of(result: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain(mode)
+    return printed.getvalue()
+
+
+def assert_scalable(result: DataFrame) -> None:
+    """No join of everything with everything, no row-at-a-time Python, and no window over a whole table."""
+    plan = plan_of(result, "simple")
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
+    assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plan)
+
+
+def utc(text: str) -> datetime:
+    return datetime.fromisoformat(text).replace(tzinfo=UTC)
+
+
+def evaluate(spark: SparkSession, expression: Callable[[Column], Column], values: list, kind: str = "string") -> list:
+    """The expression's result for each of the values."""
+    table = frame(spark, {"place": "int", "value": kind}, [{"place": at, "value": v} for at, v in enumerate(values)])
+    return column(table.select("place", expression(table.value).alias("result")), "result", "place")
