@@ -31,6 +31,7 @@ _OPTIONS = {
     "mailbox": {"help": "the address of the one mailbox to work on"},
     "user_id": {"help": "the id of the one user to work on"},
     "source": {"help": "queue, validated, table (the mail_queue input) or kafka://SERVERS/TOPIC"},
+    "to": {"required": True, "help": "kafka://SERVERS/TOPIC, or a folder for files of one record per line"},
     "every": {"help": "keep running, with a batch at this interval, such as '5 seconds' (default: drain and stop)"},
     "horizon": {"help": "forget a message after this long, such as '30 days' (default: never)"},
     "delay": {"help": "how long after its end a window stays open"},
@@ -78,7 +79,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session()
-    inputs = (Store(Folder(spark, options.pop("store")), Tables(spark, tables)),) if "store" in options else (spark, tables)
+    store = options.pop("store", None)
+    inputs = (spark, tables) if store is None else (Store(Folder(spark, store), Tables(spark, tables)),)
     try:
         result = run(*inputs, **options)
     except GateFailed as failure:

@@ -1,6 +1,7 @@
 """What the command line can run. A command takes the store; its other parameters become its options."""
 
 from datetime import datetime
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame
 
@@ -29,9 +30,8 @@ def _records(store: Store, source: str) -> DataFrame:
         return queue.validated_stream(store)
     if source == "table":
         return store.tables.stream("mail_queue")
-    if source.startswith("kafka://"):
-        servers, _, topic = source.removeprefix("kafka://").partition("/")
-        return kafka.read_message_stream(store.folder.spark, servers, topic)
+    if source.startswith(kafka.SCHEME):
+        return kafka.read_message_stream(store.folder.spark, source)
     raise ValueError(f"unknown source {source}")
 
 
@@ -70,6 +70,13 @@ def dedupe(store: Store, source: str = "queue", horizon: str | None = None, ever
     wait_for(queue.dedupe(_records(store, source), store, horizon, every))
 
 
+def forward(store: Store, to: str, source: str = "validated", every: str | None = None):
+    """Stream queue records on to a Kafka topic or a folder, for consumers outside the store."""
+    sink = ("kafka", kafka.topic_options(to)) if to.startswith(kafka.SCHEME) else ("text", {"path": to})
+    progress = store.progress("forward") / quote(to, safe="")
+    wait_for(queue.write_message_stream(_records(store, source), progress, *sink, every))
+
+
 def ingest(store: Store, source: str = "validated", by_owner: bool = False, every: str | None = None):
     """Stream queue records into the bronze lake and the silver windows."""
     wait_for(*lake.ingest(_records(store, source), store, by_owner, every))
@@ -121,7 +128,7 @@ def index(store: Store, user_id: str | None = None, embedder: Embedder = offline
 
 def bulk_load(store: Store, embedder: Embedder = offline.hash_tokens, tokenizer: Tokenizer = offline.TOKENIZER):
     """Embed and index all new lake mail with its whole text."""
-    return indexing.bulk_load_index(store, embedder, tokenizer)
+    return indexing.bulk_load_index(store, embedder, tokenizer).added
 
 
 def keep_index(store: Store, embedder: Embedder = offline.hash_tokens, every: str | None = None):
@@ -171,6 +178,7 @@ COMMANDS = (
     refresh_sync,
     validate,
     dedupe,
+    forward,
     ingest,
     hourly_volume,
     check,

@@ -16,15 +16,20 @@ def squared_gaps(points: np.ndarray, others: np.ndarray) -> np.ndarray:
     return row_dots(gaps, gaps)
 
 
+def gaps_to_nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """The squared distance of each point to its nearest centre."""
+    return squared_gaps(points, centres[nearest_centres(points, centres)])
+
+
 def group_sums(points: np.ndarray, groups: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The size and the sum of the points of each of `count` groups."""
     belongs = groups == np.arange(count)[:, None]
     return belongs.sum(axis=1), belongs.astype(float) @ points
 
 
-def fit(points: np.ndarray, count: int, steps: int) -> np.ndarray:
-    """Up to `count` centres, seeded by k-means++ (Arthur and Vassilvitskii, 2007) with a fixed seed."""
-    random = np.random.default_rng(0)
+def fit(points: np.ndarray, count: int, steps: int, seed: int = 0) -> np.ndarray:
+    """Up to `count` centres, seeded by k-means++ (Arthur and Vassilvitskii, 2007)."""
+    random = np.random.default_rng(seed)
     seeds = [points[0]]
     gaps = squared_gaps(points, points[0])
     while len(seeds) < count and gaps.any():

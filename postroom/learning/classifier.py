@@ -16,25 +16,24 @@ _REGRESSION_STEPS = 15
 _REGRESSION_PENALTY = 0.15
 
 
-class TermClassifier:
-    """Learns a text `label` with few values from the `terms` of those rows where the label is not null.
+def with_features(rows: DataFrame, terms: Column, *kept: Column | str, buckets: int = MAIL_BUCKETS) -> DataFrame:
+    """The `kept` columns and `features`, which tells which buckets the row's terms hash to.
+
+    This costs more than training does, so store the result if it is read more than once.
+    """
+    hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=buckets, binary=True)
+    return hashing.transform(rows.select(*kept, terms.alias("_terms"))).drop("_terms")
+
+
+class Classifier:
+    """Learns a text `label` with few values from the `features` of those rows where the label is not null.
 
     Naive Bayes takes one pass. Logistic regression (`discriminative`) takes a pass per step and does better where
     terms overlap in what they tell. With a single label every prediction is that one, and with none it is `default`.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        terms: Column,
-        label: Column,
-        default: str,
-        buckets: int = MAIL_BUCKETS,
-        discriminative: bool = False,
-    ):
-        self.terms = terms
-        self.hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=buckets, binary=True)
-        examples = rows.where(label.isNotNull()).select(terms.alias("_terms"), label.alias("name"))
+    def __init__(self, rows: DataFrame, label: Column, default: str, discriminative: bool = False):
+        examples = rows.where(label.isNotNull()).select("features", label.alias("name"))
         counts = dict(examples.groupBy("name").count().collect())
         self.labels = sorted(counts) or [default]
         self.model = None
@@ -46,11 +45,10 @@ class TermClassifier:
                 else NaiveBayes(smoothing=_BAYES_SMOOTHING)
             )
             numbered = examples.withColumn("label", F.array_position(F.lit(self.labels), F.col("name")) - 1)
-            self.model = learner.fit(self.hashing.transform(numbered))
+            self.model = learner.fit(numbered)
 
     def _with(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        judged = self.model.transform(self.hashing.transform(rows.withColumn("_terms", self.terms)))
-        return judged.select(*rows.columns, value.alias(name))
+        return self.model.transform(rows).select(*rows.columns, value.alias(name))
 
     def with_prediction(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the most likely label."""

@@ -6,44 +6,43 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postroom.functions.times import instant
-from postroom.learning.classifier import TermClassifier
+from postroom.learning.classifier import Classifier, with_features
 from postroom.learning.terms import mail_terms, vector_terms, words
 from postroom.operators.sentiment import NEUTRAL, model_input, usable_sentiments
+from postroom.sources.folders import materialize
 
 # Ids are hexadecimal, so these last digits hold out a quarter of the emails.
 HELD_OUT_DIGITS = ("0", "1", "2", "3")
 SPAM_THRESHOLD = 0.5
 
 
-def _with_held_out(index: DataFrame) -> DataFrame:
-    return index.withColumn("held_out", F.substring("email_id", -1, 1).isin(*HELD_OUT_DIGITS))
-
-
-def _for_training(label: Column) -> Column:
-    return F.when(~F.col("held_out"), label)
+def _held_out() -> Column:
+    return F.substring("email_id", -1, 1).isin(*HELD_OUT_DIGITS).alias("held_out")
 
 
 def learn_sentiment(index: DataFrame, replies: DataFrame) -> DataFrame:
     """Imitate the hosted model from its logged replies, seeing what it saw, and label every email."""
     known = usable_sentiments(replies).select("email_id", F.col("sentiment").alias("known_sentiment"))
-    emails = _with_held_out(index.select("email_id", model_input().alias("text"))).join(known, "email_id", "left")
-    classifier = TermClassifier(emails, words("text"), _for_training(F.col("known_sentiment")), NEUTRAL)
-    return classifier.with_prediction(emails, "predicted").drop("text")
+    hashed = with_features(index, words(model_input()), "email_id", _held_out())
+    emails = materialize(hashed.join(known, "email_id", "left"), "features")
+    classifier = Classifier(emails.where(~F.col("held_out")), F.col("known_sentiment"), NEUTRAL)
+    return classifier.with_prediction(emails, "predicted").drop("features")
 
 
 def learn_importance(index: DataFrame) -> DataFrame:
     """Score every email from 0 to 1 by how much it resembles those that the provider flagged as important."""
-    emails = _with_held_out(index)
     terms = F.concat(mail_terms(), vector_terms("body_embedding"))
-    label = _for_training(F.col("is_important").cast("string"))
-    classifier = TermClassifier(emails, terms, label, "false", discriminative=True)
-    return classifier.with_probability(emails, "score", "true").select("email_id", "held_out", "is_important", "score")
+    emails = materialize(with_features(index, terms, "email_id", _held_out(), "is_important"), "features")
+    label = F.col("is_important").cast("string")
+    classifier = Classifier(emails.where(~F.col("held_out")), label, "false", discriminative=True)
+    return classifier.with_probability(emails, "score", "true").drop("features")
 
 
 def learn_spam(bronze: DataFrame, trained_until: datetime) -> DataFrame:
     """Learn the provider's spam verdicts on the mail stored before a moment, and judge the mail stored since."""
     is_older = F.col("processed_at") < instant(trained_until)
-    classifier = TermClassifier(bronze.where(is_older), mail_terms(), F.col("is_spam").cast("string"), "false")
-    scored = classifier.with_probability(bronze.where(~is_older), "score", "true")
-    verdict = (F.col("score") >= SPAM_THRESHOLD).alias("predicted_spam")
-    return scored.select("id", "user_email", "is_spam", "score", verdict)
+    older, newer = (
+        with_features(bronze.where(part), mail_terms(), "id", "user_email", "is_spam") for part in (is_older, ~is_older)
+    )
+    scored = Classifier(older, F.col("is_spam").cast("string"), "false").with_probability(newer, "score", "true")
+    return scored.drop("features").withColumn("predicted_spam", F.col("score") >= SPAM_THRESHOLD)

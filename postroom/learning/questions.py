@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postroom.functions.text import is_filled, or_empty, strip_space
 from postroom.functions.times import day_of, parse_day
-from postroom.learning.classifier import QUESTION_BUCKETS, TermClassifier
+from postroom.learning.classifier import QUESTION_BUCKETS, Classifier, with_features
 from postroom.learning.terms import tagged, words_and_pairs
 from postroom.operators.retrieval import SEMANTIC_FIRST, STRATEGIES
 from postroom.operators.routing import extract_criteria
@@ -22,23 +22,28 @@ _OPEN, _FIRST, _LAST = "open", "first", "last"
 
 _WRITTEN_DAY = r"(?i)\b(?:\d{4}-\d\d-\d\d|\d\d? (?:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec))"
 _TOKEN = r"[\p{L}\p{N}%_@](?:\S*[\p{L}\p{N}%_@])?"
+_SURROUNDINGS = {"earlier": -2, "before": -1, "after": 1}
 
 
 def _with_held_out(questions: DataFrame) -> DataFrame:
     return questions.withColumn("held_out", F.col("question_id") % HELD_OUT_EVERY == 0)
 
 
-def _learn(rows: DataFrame, terms: Column, label: Column, default: str) -> TermClassifier:
-    return TermClassifier(rows.where(~F.col("held_out")), terms, label, default, QUESTION_BUCKETS, discriminative=True)
+def _with_learned(rows: DataFrame, name: str, terms: Column, label: Column, default: str) -> DataFrame:
+    """Add to all rows the label as predicted from the terms, after learning on those that are not held out."""
+    hashed = materialize(with_features(rows, terms, *rows.columns, buckets=QUESTION_BUCKETS), "features")
+    classifier = Classifier(hashed.where(~F.col("held_out")), label, default, discriminative=True)
+    return classifier.with_prediction(hashed, name).drop("features")
 
 
 def learn_question_router(questions: DataFrame) -> DataFrame:
     """Each question's strategy as predicted from its text alone, beside the one that the hosted model named."""
     reply = strip_space("strategy_reply")
-    rows = _with_held_out(questions).withColumn("known_strategy", F.when(reply.isin(*STRATEGIES), reply))
-    router = _learn(rows, words_and_pairs("message"), F.col("known_strategy"), SEMANTIC_FIRST)
+    known = F.when(reply.isin(*STRATEGIES), reply).alias("known_strategy")
+    rows = _with_held_out(questions.select("question_id", "message", known))
+    routed = _with_learned(rows, "guess", words_and_pairs("message"), F.col("known_strategy"), SEMANTIC_FIRST)
     predicted = F.when(is_filled("message"), F.col("guess")).otherwise(SEMANTIC_FIRST).alias("predicted")
-    return router.with_prediction(rows, "guess").select("question_id", "held_out", "known_strategy", predicted)
+    return routed.select("question_id", "held_out", "known_strategy", predicted)
 
 
 def _written_days(as_of: datetime) -> Column:
@@ -68,36 +73,36 @@ def _with_date_range(rows: DataFrame, as_of: datetime) -> DataFrame:
     counts = rows.groupBy(rules).count().dropna().orderBy(F.desc("count"), "rules").limit(MAX_DATE_RULES)
     label = F.when(rules.isin([row.rules for row in counts.collect()]), rules)
     terms = words_and_pairs(F.regexp_replace("message", _WRITTEN_DAY, " someday "))
-    ruled = _learn(rows, terms, label, f"{_OPEN} {_OPEN}").with_prediction(rows, "rules")
+    ruled = _with_learned(rows, "rules", terms, label, f"{_OPEN} {_OPEN}")
     ends = F.split("rules", " ")
     return ruled.withColumns({"from_date": day_by(ends[0]), "to_date": day_by(ends[1])})
 
 
 def _named_senders(rows: DataFrame) -> DataFrame:
     """The first token of each question that is tagged as a sender, and as a domain, by its form and surroundings."""
-    tokens = F.col("tokens")
 
     def in_context(token: Column, place: Column) -> Column:
-        before, earlier, after = (F.lower(F.get(tokens, place + step)) for step in (-1, -2, 1))
-        form = F.regexp_replace(F.regexp_replace(token, r"\p{L}+", "a"), r"\p{N}+", "9")
-        terms = {
-            "token": F.lower(token),
-            "form": form,
-            "before": before,
-            "after": after,
-            "two_before": F.concat_ws(" ", earlier, before),
-            "around": F.concat_ws(" ", before, F.lit("_"), after),
-            "before_form": F.concat_ws(" ", before, form),
-        }
-        return F.struct(token.alias("token"), F.array(*[tagged(*term) for term in terms.items()]).alias("terms"))
+        around = [F.lower(F.get("tokens", place + step)).alias(name) for name, step in _SURROUNDINGS.items()]
+        return F.struct(token.alias("token"), place.alias("place"), *around)
 
     split = rows.withColumn("tokens", F.regexp_extract_all("message", F.lit(_TOKEN), 0))
-    each = split.select("question_id", "held_out", "known", F.posexplode(F.transform(tokens, in_context)))
-    token, roles = F.col("col.token"), ("sender", "sender_domain")
+    each = split.select("question_id", "held_out", "known", F.inline(F.transform("tokens", in_context)))
+    token, roles = F.col("token"), ("sender", "sender_domain")
+    form = F.regexp_replace(F.regexp_replace(token, r"\p{L}+", "a"), r"\p{N}+", "9")
+    evidence = {
+        "token": F.lower(token),
+        "form": form,
+        "before": F.col("before"),
+        "after": F.col("after"),
+        "two_before": F.concat_ws(" ", "earlier", "before"),
+        "around": F.concat_ws(" ", "before", F.lit("_"), "after"),
+        "before_form": F.concat_ws(" ", "before", form),
+    }
+    terms = F.array(*[tagged(tag, term) for tag, term in evidence.items()])
     known_roles = [F.when(F.lower(token) == F.lower(F.col("known")[role]), role) for role in roles]
     label = F.when(F.isnotnull("known"), F.coalesce(*known_roles, F.lit("other")))
-    named = _learn(each, F.col("col.terms"), label, "other").with_prediction(each, "role")
-    firsts = [F.min_by(token, F.when(F.col("role") == role, F.col("pos"))).alias(role) for role in roles]
+    named = _with_learned(each, "role", terms, label, "other")
+    firsts = [F.min_by(token, F.when(F.col("role") == role, F.col("place"))).alias(role) for role in roles]
     return named.groupBy("question_id").agg(*firsts)
 
 
@@ -113,8 +118,7 @@ def learn_criteria_extraction(questions: DataFrame, as_of: datetime) -> DataFram
     rows = materialize(logged.select("question_id", "held_out", "message", known, days), "logged-criteria")
 
     flag = F.when(F.isnotnull("known"), F.coalesce(F.col("known.is_important").cast("string"), F.lit("any")))
-    importance = _learn(rows, words_and_pairs("message"), flag, "any")
-    read = importance.with_prediction(_with_date_range(rows, as_of), "flag")
+    read = _with_learned(_with_date_range(rows, as_of), "flag", words_and_pairs("message"), flag, "any")
     read = read.withColumn("is_important", F.col("flag").try_cast("boolean"))
 
     def as_text(prefix: str) -> Column:

@@ -19,7 +19,8 @@ from postroom.schemas import ddl
 from postroom.sources.folders import no_rows
 
 TOPICS = 16
-SEED_SAMPLE = 4_096
+SEED_SAMPLE = 1_024
+SEED_TRIALS = 8
 MAX_PASSES = 100
 
 # The topics are settled once at most this share of the emails is nearer to another topic's centre than to their own.
@@ -59,8 +60,7 @@ def _means(sizes: np.ndarray, sums: np.ndarray, sample: np.ndarray) -> np.ndarra
     """The mean of each topic. An empty topic starts afresh at the sampled vector that is served worst."""
     means, is_used = sums / np.maximum(sizes, 1)[:, None], sizes > 0
     for topic in np.flatnonzero(~is_used):
-        used = means[is_used]
-        means[topic] = sample[kmeans.squared_gaps(sample, used[kmeans.nearest_centres(sample, used)]).argmax()]
+        means[topic] = sample[kmeans.gaps_to_nearest(sample, means[is_used]).argmax()]
         is_used[topic] = True
     # Single precision hides the order in which the tasks' sums happened to be added.
     return means.astype(np.float32).astype(float)
@@ -68,7 +68,8 @@ def _means(sizes: np.ndarray, sums: np.ndarray, sample: np.ndarray) -> np.ndarra
 
 def _settle(emails: DataFrame, sample: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Centres that assign the emails to settled topics, and those topics' means and sizes."""
-    centres = kmeans.fit(sample, count, MAX_PASSES)
+    trials = [kmeans.fit(sample, count, MAX_PASSES, seed) for seed in range(SEED_TRIALS)]
+    centres = min(trials, key=lambda trial: kmeans.gaps_to_nearest(sample, trial).sum())
     sizes, sums, _ = _pass(emails, centres, centres)
     for _ in range(MAX_PASSES):
         means = _means(sizes, sums, sample)
@@ -80,7 +81,7 @@ def _settle(emails: DataFrame, sample: np.ndarray, count: int) -> tuple[np.ndarr
 
 
 def cluster_topics(index: DataFrame, count: int = TOPICS) -> DataFrame:
-    """Each email's topic, its distance to the topic's mean and the topic's size. Emails without a direction get none."""
+    """The topic, the distance to its mean and its size, for each email whose body vector has a direction."""
     emails = index.where(has_direction("body_embedding")).select("email_id", F.col("body_embedding").alias("vector"))
     sample = _sample(emails)
     if not len(sample):

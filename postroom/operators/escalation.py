@@ -36,7 +36,9 @@ def _recent_counts(arrivals: DataFrame, span: timedelta) -> DataFrame:
     def step(in_slot: Column, at: Column, change: Column) -> Column:
         return F.struct(in_slot.alias("slot"), at.alias("at"), change.alias("change"))
 
-    steps = F.array(step(slot, time, count), step(slot + length, time, count), step(slot + length, time + length + 1, -count))
+    steps = F.array(
+        step(slot, time, count), step(slot + length, time, count), step(slot + length, time + length + 1, -count)
+    )
     running = F.sum("change").over(Window.partitionBy("user_id", "sender", "slot").orderBy("at"))
     summed = arrivals.select(*_ARRIVAL, F.inline(steps)).withColumn("recent_count", running)
     return summed.where(F.col("slot") == slot).select(*_ARRIVAL, "recent_count")

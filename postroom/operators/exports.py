@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from postroom.functions import mime
 from postroom.functions.text import or_empty
 from postroom.functions.times import format_iso_time, instant, parse_header_date
+from postroom.operators.prefilter import prefilter
 from postroom.operators.ranking import top_k
+from postroom.sources.folders import materialize
 
 MESSAGE_KEY = ["user_email", "id"]
 LISTING_SIZE = 10
@@ -29,6 +31,12 @@ def newest_messages(raw: DataFrame, n: int) -> DataFrame:
     return top_k(received, ["user_email"], [F.desc("internal_date"), "id"], n)
 
 
+def fetch_messages(raw: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The export's row, once, for each mailbox and id in `chosen`, together with the other columns of `chosen`."""
+    keys = materialize(chosen, "chosen-messages")
+    return prefilter(raw, keys, MESSAGE_KEY).dropDuplicates(MESSAGE_KEY).join(keys, MESSAGE_KEY)
+
+
 def flatten_messages(raw: DataFrame, as_of: datetime) -> DataFrame:
     """Messages as the queue carries them. A missing header gives '', and a missing or unreadable Date `as_of`."""
     payload = F.col("payload")
@@ -68,7 +76,6 @@ def recent_mail_listing(raw: DataFrame, n: int = LISTING_SIZE) -> DataFrame:
     """Each mailbox's newest messages with unparsed headers and a body. Only the listed ones are decoded."""
     headers = {"subject": "Subject", "sender": "From", "date_header": "Date"}
     values = [mime.last_header(F.col("payload"), name, any_case=False).alias(as_) for as_, name in headers.items()]
-    newest = newest_messages(raw, n).drop("internal_date")
-    listed = distinct_messages(raw, "snippet", "payload").join(newest, MESSAGE_KEY)
+    listed = fetch_messages(raw, newest_messages(raw, n).drop("internal_date"))
     decoded = extract_first_bodies(listed, "rank", "snippet", *values)
     return decoded.select("user_email", "rank", "id", *headers, "snippet", "body")

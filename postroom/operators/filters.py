@@ -64,7 +64,9 @@ def _ranked(split: RangeSplit, emails: DataFrame, within: Sequence[str] = ()) ->
 def _list_all(emails: DataFrame, requests: DataFrame, keys: Sequence[str], condition: Column) -> DataFrame:
     """Every match of every request. A large mailbox is joined and ranked in ranges of time, by many tasks."""
     split = RangeSplit(emails, keys, recency())
-    matches = split.assign(emails).join(split.replicate(requests), [*keys, split.piece]).where(condition)
+    ranges = [*keys, split.piece]
+    # One shuffle of the emails serves the join and the ranking, so the far more numerous matches need none.
+    matches = split.assign(emails).repartition(*ranges).join(split.replicate(requests), ranges).where(condition)
     return _ranked(split, matches, ["request_id"])
 
 
@@ -108,4 +110,4 @@ def important_messages(index: DataFrame, limit: int | None = None) -> DataFrame:
 
 def lookup_messages(index: DataFrame, ids: DataFrame) -> DataFrame:
     """Metadata and vectors of the emails named in the `email_id` column of `ids`, whoever owns them."""
-    return index.join(ids.select("email_id").distinct(), "email_id", "left_semi").select(*INDEX_EXPORT)
+    return index.select(*INDEX_EXPORT).join(ids.select("email_id").distinct(), "email_id", "left_semi")

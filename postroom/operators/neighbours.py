@@ -20,11 +20,12 @@ from postroom.functions.matrices import from_matrix, to_matrix, unit_rows, vecto
 from postroom.functions.vectors import has_direction
 from postroom.operators.blocks import Cosine, Groups, best_pairs, map_groups
 from postroom.operators.ranking import hash_fraction, top_k
-from postroom.operators.similarity import SIMILARITY_WEIGHTS, TOP_HITS, as_hits, as_probes, mail_of_askers
+from postroom.operators.similarity import SIMILARITY_WEIGHTS, TOP_HITS, as_hits, as_members, as_probes
 from postroom.operators.skew import KeySplit
 from postroom.sources.folders import materialize
 
-MAX_CELL_ROWS = 2_048
+# Up to about this size, scoring a cell in full costs less than the shuffles that dividing it takes.
+MAX_CELL_ROWS = 8_192
 MAX_CHILDREN = 256
 MAX_LEVELS = 5
 SAMPLE_ROWS_PER_CHILD = 40
@@ -75,12 +76,15 @@ class CellIndex:
             centres = materialize(self._divide(rows, oversized, split, max_cell_rows), "cell-centres")
             self.levels.append(centres)
             whole, divided = self._partition(rows, centres, split, "email_id")
-            # No division parts equal vectors, and only those with the smallest ids can ever be hits.
-            thinned = top_k(divided, [*_CELL, *weights], ["email_id"], k).drop("rank")
-            rows = materialize(self._descend(thinned, centres, split, "email_id", is_probe=False), "cell-members")
+            rows = self._descend(self._thin(divided), centres, split, "email_id", is_probe=False)
             settled.append(whole)
         self.members = reduce(DataFrame.unionByName, settled, rows)
 
+    def _thin(self, rows: DataFrame) -> DataFrame:
+        """No division parts equal vectors, but only the `k` with the smallest ids can ever be hits."""
+        hashed = rows.withColumn("hash", F.xxhash64(*self.weights))
+        return top_k(hashed, ["hash", *_CELL, *self.weights], ["email_id"], self.k).select(rows.columns)
+
     def _divide(self, rows: DataFrame, oversized: DataFrame, split: KeySplit, max_cell_rows: int) -> DataFrame:
         """The children of the oversized cells, each learned from a sample that the number of children bounds."""
         weights, k = self.weights, self.k
@@ -126,8 +130,9 @@ class CellIndex:
         schema = rows.withColumn("children", F.lit(None).cast("array<bigint>")).schema
         keys = [*_CELL, split.piece]
         chosen = map_groups(split.replicate(centres), split.scatter(rows, row_id), keys, choose_children, schema)
-        moved = chosen.withColumn("child", F.explode("children"))
-        return moved.withColumn("cell", F.col("cell") * MAX_CHILDREN + F.col("child") + 1).select(columns)
+        child_cell = F.col("cell") * MAX_CHILDREN + F.col("child") + 1
+        moved = chosen.withColumn("child", F.explode("children")).withColumn("cell", child_cell)
+        return materialize(moved.select(columns), "cell-rows")
 
     def search(self, probes: DataFrame, probe_id: str) -> DataFrame:
         """`best_pairs` of the probes with the members of the cells that they visit."""
@@ -135,17 +140,17 @@ class CellIndex:
         for centres in self.levels:
             split = KeySplit(rows, _CELL)
             whole, divided = self._partition(rows, centres, split, probe_id)
-            rows = materialize(self._descend(divided, centres, split, probe_id, is_probe=True), "cell-probes")
+            rows = self._descend(divided, centres, split, probe_id, is_probe=True)
             settled.append(whole)
-        return best_pairs(reduce(DataFrame.unionByName, settled, rows), self.members, _CELL, Cosine, self.weights, self.k)
+        visits = reduce(DataFrame.unionByName, settled, rows)
+        return best_pairs(visits, self.members, _CELL, Cosine, self.weights, self.k)
 
 
 def approx_semantic_search(
     index: DataFrame, requests: DataFrame, k: int = TOP_HITS, max_cell_rows: int = MAX_CELL_ROWS
 ) -> DataFrame:
     """Nearly the hits of `semantic_search`, with true scores, for the requests whose vector has a direction."""
-    emails = mail_of_askers(index, requests).select("user_id", "email_id", *SIMILARITY_WEIGHTS)
-    cells = CellIndex(emails, SIMILARITY_WEIGHTS, k, max_cell_rows)
+    cells = CellIndex(as_members(index, requests, *SIMILARITY_WEIGHTS), SIMILARITY_WEIGHTS, k, max_cell_rows)
     return as_hits(cells.search(as_probes(requests).where(has_direction("vector")), "request_id"), k)
 
 

@@ -39,7 +39,8 @@ def _time_shelf(as_of: datetime) -> Column:
 
 
 def _date_hits(listed: DataFrame) -> DataFrame:
-    return listed.select("request_id", "rank", "email_id", F.lit("date").alias("branch"), F.lit(1.0).alias("similarity"))
+    similarity = F.lit(1.0).alias("similarity")
+    return listed.select("request_id", "rank", "email_id", F.lit("date").alias("branch"), similarity)
 
 
 def _semantic_hits(index: DataFrame, requests: DataFrame) -> DataFrame:
@@ -58,7 +59,7 @@ def temporal_plus_semantic(index: DataFrame, requests: DataFrame, as_of: datetim
 
 
 def retrieve_by_intent(index: DataFrame, requests: DataFrame, as_of: datetime, limit: int = INTENT_HITS) -> DataFrame:
-    """The first hits by `intent`: important mail, a day, a period or the nearest bodies; otherwise time, then nearest."""
+    """The first hits by `intent`: important mail, a day, a period or the nearest; otherwise time, then nearest."""
     intent = F.col("intent")
     wants_important, wants_period = intent.eqNullSafe("IMPORTANT"), intent.eqNullSafe("TEMPORAL")
     wants_day = intent.eqNullSafe("SPECIFIC_DATE") & is_filled("specific_date")

@@ -37,16 +37,14 @@ def score_sentiment(emails: DataFrame, replies: DataFrame) -> DataFrame:
     """Add sentiment, score, emoji and `is_fallback` to rows that have an `email_id`."""
     is_fallback = F.isnull("sentiment")
     filled = {name: F.when(is_fallback, value).otherwise(F.col(name)) for name, value in FALLBACK.items()}
-    return emails.join(usable_sentiments(replies), "email_id", "left").withColumns(filled | {"is_fallback": is_fallback})
+    joined = emails.join(usable_sentiments(replies), "email_id", "left")
+    return joined.withColumns(filled | {"is_fallback": is_fallback})
 
 
 def ask_sentiment(index: DataFrame, replies: DataFrame, model: TextModel = offline.judge_sentiment) -> DataFrame:
-    """New log rows from the model, for just those emails whose latest reply is missing or unusable.
-
-    A reply only has to outrank earlier ones on the same email, so all new rows share the log's next `reply_id`.
-    """
-    next_id = (replies.agg(F.max("reply_id")).first()[0] or 0) + 1
+    """New log rows from the model, for just those emails whose latest reply is missing or unusable."""
+    reply_id = F.monotonically_increasing_id() + (replies.agg(F.max("reply_id")).first()[0] or 0) + 1
     shown = index.select("email_id", model_input().alias("text"))
     unjudged = shown.join(usable_sentiments(replies), "email_id", "left_anti")
     reply = generate(prompts.compose(prompts.SENTIMENT, email=F.col("text")), model)["text"]
-    return unjudged.select(F.lit(next_id).cast("bigint").alias("reply_id"), "email_id", reply.alias("reply"))
+    return unjudged.select(reply_id.alias("reply_id"), "email_id", reply.alias("reply"))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from postroom.functions.vectors import has_values
 from postroom.operators.blocks import Closeness, Cosine, best_pairs
 from postroom.operators.filters import meets_criteria
+from postroom.operators.prefilter import prefilter
 from postroom.operators.ranking import top_k
 from postroom.schemas import CRITERIA
 
@@ -16,15 +17,10 @@ TOP_HITS = 5
 SIMILARITY_WEIGHTS = {"subject_embedding": 0.3, "body_embedding": 0.7}
 MIN_SIMILARITY = 0.1
 
-MAX_BROADCAST_REQUESTS = 500_000
 
-
-def mail_of_askers(index: DataFrame, requests: DataFrame) -> DataFrame:
-    """Drop, before any shuffle, the mail of users who ask nothing, if the requests are few enough to broadcast."""
-    askers = requests.select("user_id")
-    if askers.count() > MAX_BROADCAST_REQUESTS:
-        return index
-    return index.join(F.broadcast(askers), "user_id", "left_semi")
+def as_members(index: DataFrame, requests: DataFrame, *columns: str) -> DataFrame:
+    """The emails in the form that `best_pairs` takes. For few requests, only the askers' vectors are ever shuffled."""
+    return prefilter(index, requests, ["user_id"]).select("user_id", "email_id", *columns)
 
 
 def as_probes(requests: DataFrame, *columns: Column, floor: Column | None = None) -> DataFrame:
@@ -42,7 +38,7 @@ def as_hits(pairs: DataFrame, k: int, *tie_breaks: Column) -> DataFrame:
 
 def semantic_search(index: DataFrame, requests: DataFrame, k: int = TOP_HITS) -> DataFrame:
     """The best emails by weighted cosine of subject and body, with no threshold. A missing vector scores 0."""
-    emails = mail_of_askers(index, requests).select("user_id", "email_id", *SIMILARITY_WEIGHTS)
+    emails = as_members(index, requests, *SIMILARITY_WEIGHTS)
     return as_hits(best_pairs(as_probes(requests), emails, ["user_id"], Cosine, SIMILARITY_WEIGHTS, k), k)
 
 
@@ -61,7 +57,7 @@ def hybrid_search(
     criteria = F.when(is_hybrid, F.struct(*CRITERIA)).alias("wanted")
     probes = as_probes(requests, criteria, floor=F.when(is_hybrid, threshold))
     tested = ["sender", "sender_domain", "sent_at", "is_important"]
-    emails = mail_of_askers(index, requests).select("user_id", "email_id", *tested, *SIMILARITY_WEIGHTS)
+    emails = as_members(index, requests, *tested, *SIMILARITY_WEIGHTS)
     # A score costs less than a text match, so the threshold goes first and the criteria test what is left.
     pairs = best_pairs(probes, emails, ["user_id"], Cosine, SIMILARITY_WEIGHTS, k)
     wanted = F.col("wanted")
@@ -72,8 +68,7 @@ def hybrid_search(
 def nearest_bodies(index: DataFrame, requests: DataFrame, k: int = TOP_HITS) -> DataFrame:
     """The nearest emails by Euclidean `distance` of the body vector; similarity is 1 minus that, to 3 decimals."""
     probes = as_probes(requests).where(has_values("vector"))
-    emails = mail_of_askers(index, requests).select("user_id", "email_id", "body_embedding")
-    emails = emails.where(has_values("body_embedding"))
+    emails = as_members(index, requests, "body_embedding").where(has_values("body_embedding"))
     hits = as_hits(best_pairs(probes, emails, ["user_id"], Closeness, {"body_embedding": 1.0}, k), k)
     distance = F.sqrt(F.abs("similarity"))
     return hits.select(*HIT_COLUMNS[:-1], distance.alias("distance"), F.round(1 - distance, 3).alias("similarity"))

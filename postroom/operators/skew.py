@@ -11,11 +11,25 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-PIECE_ROWS_SETTING = "spark.postroom.minPieceRows"
-DEFAULT_PIECE_ROWS = 20_000
+from postroom.sources.folders import materialize
+
+HEAVY_ROWS_SETTING = "spark.postroom.heavyKeyRows"
+DEFAULT_HEAVY_ROWS = 20_000
+
+# A key beyond the heaviest 512 holds less than 1/512 of the rows.
 MAX_HEAVY_KEYS = 512
+
+# Pieces reach tasks by hash, so it takes several per task to even out the load.
+PIECES_PER_TASK = 8
+PIECES_OF_LIGHTEST = 4
 SAMPLE_ROWS_PER_PIECE = 16
 
+_TYPICAL_ROW_BYTES = 250
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
 
 class KeySplit:
     """Spreads each heavy key of `rows` over pieces by a hash (salting)."""
@@ -24,16 +38,22 @@ class KeySplit:
         self.keys = list(keys)
         self.piece = piece
         settings = rows.sparkSession.conf
-        fewest_rows = int(settings.get(PIECE_ROWS_SETTING, str(DEFAULT_PIECE_ROWS)))
-        most_pieces = 4 * int(settings.get("spark.sql.shuffle.partitions"))
-        counts = rows.groupBy(self._fingerprint()).count().where(F.col("count") > fewest_rows)
-        heaviest = dict(counts.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).collect())
-        self.piece_rows = max(fewest_rows, sum(heaviest.values()) // most_pieces)
+        heavy_rows = int(settings.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
+        most_pieces = PIECES_PER_TASK * int(settings.get("spark.sql.shuffle.partitions"))
+        heaviest = self._count_heaviest(rows, heavy_rows)
+        self.piece_rows = max(math.ceil(heavy_rows / PIECES_OF_LIGHTEST), sum(heaviest.values()) // most_pieces)
         self.pieces = {key: math.ceil(n / self.piece_rows) for key, n in heaviest.items() if n > self.piece_rows}
 
     def _fingerprint(self) -> Column:
         return F.xxhash64(*self.keys)
 
+    def _count_heaviest(self, rows: DataFrame, heavy_rows: int) -> dict[int, int]:
+        # A few megabytes, such as one batch of a stream, are no load for one task and not worth a job to measure.
+        if _estimated_bytes(rows) < heavy_rows * _TYPICAL_ROW_BYTES:
+            return {}
+        counts = rows.groupBy(self._fingerprint()).count().where(F.col("count") > heavy_rows)
+        return dict(counts.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).collect())
+
     def _entry(self, per_heavy_key: Column) -> Column:
         """This row's entry of an array that has one per heavy key; null for all other keys."""
         heavy = F.lit(list(self.pieces)).cast("array<bigint>")
@@ -97,11 +117,13 @@ class RangeSplit(KeySplit):
 
             return F.when(cuts.isNull(), 0).otherwise(F.aggregate(F.lit(steps), F.lit(0), advance))
 
-        return rows.withColumn(self.piece, F.transform(F.array(self._entry(self._cuts)), cuts_passed)[0])
+        # A join key that could be null would be worked out twice: once for an inferred null test.
+        piece = F.coalesce(F.transform(F.array(self._entry(self._cuts)), cuts_passed)[0], F.lit(0))
+        return rows.withColumn(self.piece, piece)
 
     def window(self, within: Sequence[str] = ()) -> WindowSpec:
         """From the start of a piece to the current row. `within` subdivides the keys."""
-        ordered = Window.partitionBy(*self.keys, self.piece, *within).orderBy(self.order)
+        ordered = Window.partitionBy(*within, *self.keys, self.piece).orderBy(self.order)
         return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
     def with_carry(
@@ -113,7 +135,8 @@ class RangeSplit(KeySplit):
         groups = [*self.keys, *within]
         totals = self._heavy(rows).groupBy(*groups, self.piece).agg(fold(value).alias("_carry"))
         earlier = Window.partitionBy(*groups).orderBy(self.piece).rowsBetween(Window.unboundedPreceding, -1)
-        carries = totals.withColumn("_carry", fold(F.col("_carry")).over(earlier))
+        # Once it is stored, Spark knows this table's true size and broadcasts it if that is small.
+        carries = materialize(totals.withColumn("_carry", fold(F.col("_carry")).over(earlier)), "carries")
         return rows.join(carries, [*groups, self.piece], "left")
 
     def row_number(self, rows: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:

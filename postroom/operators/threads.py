@@ -30,7 +30,8 @@ def _parents(messages: DataFrame) -> DataFrame:
 
 def _jump(climbing: DataFrame, pointers: DataFrame) -> DataFrame:
     """Move each message on to its ancestor's ancestor. An ancestor without a pointer is a root."""
-    onward = pointers.select("user_email", F.col("id").alias("root_id"), F.struct("root_id", "depth", "done").alias("up"))
+    up = F.struct("root_id", "depth", "done").alias("up")
+    onward = pointers.select("user_email", F.col("id").alias("root_id"), up)
     return climbing.join(onward, ["user_email", "root_id"], "left").select(
         *MESSAGE_KEY,
         "parent_id",

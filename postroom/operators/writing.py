@@ -10,6 +10,7 @@ from postroom.models import offline, prompts
 from postroom.models.inference import TextModel, generate
 from postroom.operators.retrieval import with_emails
 from postroom.operators.sentiment import score_sentiment
+from postroom.sources.folders import materialize
 
 DRAFT_EXCERPT_LENGTH = 800
 URGENCIES = ("low", "normal", "high")
@@ -46,13 +47,23 @@ def summarize_messages(index: DataFrame, replies: DataFrame, model: TextModel =
     prompt = prompts.compose(prompts.SUMMARY, subject=F.col("subject"), email=F.col("body"))
     asked = index.select("email_id", "user_id", "is_important", generate(prompt, model).alias("reply"))
     members = {"summary": "string", "action_points": "array<string>", "urgency": "string"}
-    urgency = F.lower("said.urgency")
+    named = F.lower("said.urgency")
+    urgency = F.when(named.isin(*URGENCIES), named).when(F.col("is_important"), "high").otherwise("normal")
     summaries = with_json_object(asked, "said", F.col("reply.text"), members).select(
         "email_id",
         "user_id",
         F.coalesce(or_null("said.summary"), "reply.text").alias("summary"),
         or_no_items(F.array_compact("said.action_points")).alias("action_points"),
-        F.when(urgency.isin(*URGENCIES), urgency).when(F.col("is_important"), "high").otherwise("normal").alias("urgency"),
+        urgency.alias("urgency"),
         "reply.error",
     )
     return score_sentiment(summaries, replies).select(*summaries.drop("error").columns, "sentiment", "error")
+
+
+def summarize_picks(
+    picks: DataFrame, index: DataFrame, replies: DataFrame, model: TextModel = offline.summarize
+) -> DataFrame:
+    """`summarize_messages` for each picked email, given as request_id and email_id."""
+    asked = materialize(picks.select("request_id", "email_id"), "picks")
+    summaries = summarize_messages(index.join(asked, "email_id", "left_semi"), replies, model)
+    return asked.join(summaries, "email_id").select("request_id", *summaries.drop("user_id").columns)

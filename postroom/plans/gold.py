@@ -14,8 +14,8 @@ from postroom.sources.store import Store
 
 
 def _on_dates(bronze: DataFrame, dates: DataFrame) -> DataFrame:
-    """`dates` has one row per date, so the calendar and not the amount of mail bounds what is broadcast."""
-    return bronze.join(F.broadcast(dates.select("email_date")), "email_date", "left_semi")
+    """A filter with which the scan skips other dates. The calendar, not the amount of mail, bounds its list."""
+    return bronze.where(F.col("email_date").isin([row.email_date for row in dates.select("email_date").collect()]))
 
 
 def build_gold(store: Store, until: datetime | None = None) -> DataFrame:

@@ -35,7 +35,8 @@ FROM (
 """
 
 _MOOD = ", ".join(
-    f"count(*) FILTER (place <= 20 AND sentiment = '{label}') AS {label}" for label in ("positive", "negative", "neutral")
+    f"count(*) FILTER (place <= 20 AND sentiment = '{label}') AS {label}"
+    for label in ("positive", "negative", "neutral")
 )
 
 SENTIMENT_MIX = f"SELECT user_id, period, {_MOOD} FROM {_PERIOD_MAIL} GROUP BY ALL"

@@ -25,7 +25,7 @@ def index_new_emails(
 
 def bulk_load_index(spark: SparkSession, data_dir: str, embedder: Embedder = offline.hash_tokens) -> DataFrame:
     """Load all new lake mail into the index with its whole text, and describe the rows appended."""
-    return indexing_jobs.bulk_load_index(Store.scratch(spark, data_dir), embedder).select(
+    return indexing_jobs.bulk_load_index(Store.scratch(spark, data_dir), embedder).added.select(
         "email_id",
         "sender",
         "receiver",

@@ -3,6 +3,7 @@
 from postroom.queries.briefings_sql import SENTIMENTS
 from postroom.queries.common_sql import json_object, json_string, real_day, stripped
 from postroom.queries.search_sql import (
+    DESCRIBED_EMAILS,
     IMPORTANT_EMAILS,
     followups_of_hits,
     intent_hits,
@@ -24,7 +25,8 @@ INTENTS = f"""
 SELECT question_id, coalesce(j ->> 'intent', 'SEMANTIC') AS intent, {json_string("j", "period")} AS period,
     {json_string("j", "specific_date")} AS specific_date, j IS NULL AS is_fallback
 FROM (
-    SELECT question_id, {json_object("intent_reply")} AS said, if(json_type(said, '$.intent') = 'VARCHAR', said, NULL) AS j
+    SELECT question_id, {json_object("intent_reply")} AS said,
+        if(json_type(said, '$.intent') = 'VARCHAR', said, NULL) AS j
     FROM chat_questions
 )
 """
@@ -74,17 +76,23 @@ FROM chat_questions JOIN ({STRATEGIES}) USING (question_id) JOIN ({INTENTS}) USI
 JOIN ({CRITERIA}) USING (question_id) JOIN ({VECTORS}) USING (question_id)
 """
 
-STRATEGY_SOURCES = f"WITH requests AS MATERIALIZED ({_REQUESTS}) {strategy_hits('requests')}"
+ANSWER_SOURCES = f"""
+WITH requests AS MATERIALIZED ({_REQUESTS}), hits AS ({strategy_hits("requests")})
+SELECT request_id AS question_id, rank, email_id, shown_sender AS sender, coalesce(subject, '') AS subject,
+    shown_date AS date, similarity
+FROM hits JOIN {DESCRIBED_EMAILS} USING (email_id)
+"""
 
 STRATEGY_ANSWER_FACTS = f"""
 SELECT question_id, strategy, count(rank) AS source_count, arg_min(email_id, rank) AS first_source,
     arg_max(email_id, rank) AS last_source, arg_min(similarity, rank) AS top_similarity
-FROM ({STRATEGIES}) LEFT JOIN ({STRATEGY_SOURCES}) ON request_id = question_id GROUP BY ALL
+FROM ({STRATEGIES}) LEFT JOIN ({ANSWER_SOURCES}) USING (question_id) GROUP BY ALL
 """
 
 INTENT_ANSWER_FACTS = f"""
 WITH routed AS MATERIALIZED (
-    SELECT *, regexp_matches(coalesce(message, ''), '(?i)good morning|briefing|what.*need.*know|morning summary') AS brief
+    SELECT *,
+        regexp_matches(coalesce(message, ''), '(?i)good morning|briefing|what.*need.*know|morning summary') AS brief
     FROM ({_REQUESTS})
 ), found AS MATERIALIZED {shown_emails(intent_hits("(SELECT * FROM routed WHERE NOT brief)"))}
 SELECT question_id, if(brief, 'BRIEFING', intent) AS route, {listed("email_id")} AS source_ids,

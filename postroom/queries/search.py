@@ -23,6 +23,11 @@ def _shown_emails(index: DataFrame, requests: DataFrame, as_of: datetime) -> Dat
     return retrieval.with_emails(retrieval.retrieve_by_intent(index, requests, as_of), index)
 
 
+def _picks(index: DataFrame, requests: DataFrame, as_of: datetime) -> DataFrame:
+    followed_up = requests.dropna(subset="followup")
+    return triage.nth_result(retrieval.retrieve_by_intent(index, followed_up, as_of), followed_up)
+
+
 def filter_by_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
     """All emails that meet each request's criteria, newest first."""
     matches = filters.filter_by_criteria(*_index_and_requests(spark, data_dir))
@@ -93,7 +98,7 @@ def search_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def nth_result(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The email that each follow-up picks from its result, and what to do with it."""
     index, requests = _index_and_requests(spark, data_dir)
-    picks = triage.nth_result(retrieval.retrieve_by_intent(index, requests, as_of), requests)
+    picks = _picks(index, requests, as_of)
     return retrieval.with_emails(picks, index).select("request_id", "rank", "email_id", "subject", "action")
 
 
@@ -138,5 +143,15 @@ def draft_replies(
 ) -> DataFrame:
     """A draft for every email that a follow-up picked to reply to."""
     index, requests = _index_and_requests(spark, data_dir)
-    picks = triage.nth_result(retrieval.retrieve_by_intent(index, requests, as_of), requests)
+    picks = _picks(index, requests, as_of)
     return writing.draft_replies(picks.where(picks.action == "draft"), index, model)
+
+
+def summarize_picked_emails(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, model: TextModel = offline.summarize
+) -> DataFrame:
+    """A summary for every follow-up that asked for one. An email that several picked reaches the model once."""
+    tables = Tables(spark, data_dir)
+    picks = _picks(tables["email_index"], tables["search_requests"], as_of)
+    asked = picks.where(picks.action == "summarize")
+    return writing.summarize_picks(asked, tables["email_index"], tables["sentiment_replies"], model)

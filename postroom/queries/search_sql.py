@@ -190,16 +190,18 @@ SELECT request_id, unnest([1, 2]), unnest(['try_period', 'try_sender']), NULL, N
 FROM search_requests ANTI JOIN ({INTENT_HITS}) USING (request_id)
 """
 
+DESCRIBED_EMAILS = """(
+    SELECT *, coalesce(strftime(sent_at, '%Y-%m-%d %H:%M'), 'Unknown') AS shown_date,
+        CASE WHEN sender IS NULL THEN 'Unknown' WHEN sender LIKE '%<%' OR sender NOT LIKE '%@%' THEN sender
+            ELSE split_part(sender, '@', 1) || ' <' || sender || '>' END AS shown_sender
+    FROM email_index
+)"""
+
 PLAIN_CONTEXT_LISTS = f"""
 SELECT request_id, {listed("email_id")} AS source_ids, {listed("shown_sender")} AS senders,
-    {listed("coalesce(strftime(sent_at, '%Y-%m-%d %H:%M'), 'Unknown')")} AS dates,
-    {listed("coalesce(subject, '')")} AS subjects,
+    {listed("shown_date")} AS dates, {listed("coalesce(subject, '')")} AS subjects,
     {listed("concat(left(body, 500), if(length(body) > 500, '...', ''))")} AS excerpts
-FROM ({SEMANTIC_HITS}) JOIN (
-    SELECT *, CASE WHEN sender IS NULL THEN 'Unknown' WHEN sender LIKE '%<%' OR sender NOT LIKE '%@%' THEN sender
-        ELSE split_part(sender, '@', 1) || ' <' || sender || '>' END AS shown_sender
-    FROM email_index
-) USING (email_id) GROUP BY request_id
+FROM ({SEMANTIC_HITS}) JOIN {DESCRIBED_EMAILS} USING (email_id) GROUP BY request_id
 """
 
 TRIAGE_CONTEXT_LISTS = f"""

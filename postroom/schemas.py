@@ -175,7 +175,13 @@ DAILY_COUNTERS = {
 
 ARRIVALS = {"user_id": "string", "sender": "string", "sent_at": "timestamp", "email_count": "bigint"}
 
-ALERTS = {"email_id": "string", "user_id": "string", "sender": "string", "sent_at": "timestamp", "recent_count": "bigint"}
+ALERTS = {
+    "email_id": "string",
+    "user_id": "string",
+    "sender": "string",
+    "sent_at": "timestamp",
+    "recent_count": "bigint",
+}
 
 RESPONSES = {"request_id": "bigint", "source_ids": "array<string>", "top_similarity": "double"}
 

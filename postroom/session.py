@@ -1,7 +1,7 @@
 """Spark session set-up."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,9 +18,9 @@ SETTINGS = {
 }
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Without `master`, spark-submit or the Spark defaults choose the cluster."""
-    builder = SparkSession.builder.appName("postroom").config(map={**SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("postroom").config(map={**SETTINGS, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -30,13 +30,21 @@ def use_utc(spark: SparkSession) -> None:
 
 
 @contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply, for the length of the block, those settings that the session has not chosen itself."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def default_settings(spark: SparkSession, values: Mapping[str, str]) -> AbstractContextManager[None]:
+    """Apply, for the length of the block, those settings that the session has not chosen itself."""
+    return settings(spark, {name: value for name, value in values.items() if spark.conf.get(name, None) is None})

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postroom.operators.ranking import first_per_group
-from postroom.schemas import Schema, ddl
+from postroom.schemas import Schema
 from postroom.sources.folders import Folder
 
+BATCHES_PER_SNAPSHOT = 100
+
 
 class AppendTable:
     """Rows in numbered `batch=N` folders, on top of an optional base table that is read where it lies.
@@ -58,27 +60,34 @@ class AppendTable:
     def stream(self) -> DataFrame:
         """The appended rows as a stream, from the first batch on."""
         self.folder.create()
-        reader = self.folder.spark.readStream.schema(ddl(self.schema)).option("recursiveFileLookup", "true")
-        return reader.load(self.folder.path, self.file_format)
+        return self.folder.stream(self.schema, self.file_format, recursiveFileLookup="true")
 
 
 class UpsertTable:
-    """One row per key. An upsert stores only the changed rows, and the newest row of each key is the one read."""
+    """One row per key. An upsert stores only the changed rows, and the newest row of each key is the one read.
+
+    Now and then the whole table is stored as a snapshot, so that a read never merges more than a few batches.
+    """
 
     def __init__(self, folder: Folder, schema: Schema, keys: Sequence[str], base: DataFrame | None = None):
-        self.changes = AppendTable(folder, schema)
+        self.changes = AppendTable(folder / "changes", schema)
+        self.snapshots = AppendTable(folder / "snapshots", schema)
         self.keys = keys
         self.base = base
 
     def upsert(self, rows: DataFrame, batch: int | None = None) -> None:
         """Insert or replace the rows, which have distinct keys. Repeating a numbered batch changes nothing."""
-        self.changes.append(rows, batch)
+        batch = self.changes.append(rows, batch)
+        if (batch + 1) % BATCHES_PER_SNAPSHOT == 0:
+            self.snapshots.append(self.read(), batch)
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        if self.base is not None and not self.changes.batches():
+        if self.base is not None and not self.changes.folder.exists():
             return self.base
-        versions = self.changes.folder.read({**self.changes.schema, "batch": "bigint"})
-        if self.base is not None:
-            versions = versions.unionByName(self.base.withColumn("batch", F.lit(-1)))
+        snapshot = max(self.snapshots.batches(), default=-1)
+        earlier = self.base if snapshot < 0 else self.snapshots.read_batch(snapshot)
+        versions = self.changes.folder.read({**self.changes.schema, "batch": "bigint"}).where(F.col("batch") > snapshot)
+        if earlier is not None:
+            versions = versions.unionByName(earlier.withColumn("batch", F.lit(snapshot)))
         return first_per_group(versions, self.keys, [F.desc("batch")]).drop("batch")

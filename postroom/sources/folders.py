@@ -9,6 +9,9 @@ from postroom.schemas import Schema, ddl
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A stream works off a backlog in batches of this size, so that a failure repeats one batch and not all of it.
+STREAM_OPTIONS = {"maxBytesPerTrigger": str(256 << 30)}
+
 
 class Folder:
     """A path on local disk, HDFS or an object store."""
@@ -49,6 +52,11 @@ class Folder:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(ddl(schema)).load(self.path, file_format).select(*schema)
 
+    def stream(self, schema: Schema, file_format: str = "parquet", **options: str) -> DataFrame:
+        """The rows stored here as a stream, followed by those of any files that are added later."""
+        reader = self.spark.readStream.schema(ddl(schema)).options(**STREAM_OPTIONS | options)
+        return reader.load(self.path, file_format).select(*schema)
+
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
@@ -60,7 +68,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     context = spark.sparkContext
     shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="postroom-"))
         shared = context.getCheckpointDir()

@@ -3,9 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SCHEME = "kafka://"
+
 _OFFSET_BITS = 48
 
 
+def topic_options(address: str, topic_option: str = "topic") -> dict[str, str]:
+    """The connector's options for kafka://SERVERS/TOPIC."""
+    servers, _, topic = address.removeprefix(SCHEME).partition("/")
+    return {"kafka.bootstrap.servers": servers, topic_option: topic}
+
+
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
     """Kafka rows as queue records. A record's id is made of its partition and its offset."""
     return rows.select(
@@ -15,18 +23,7 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka_rows(records: DataFrame) -> DataFrame:
-    """Queue records as unkeyed UTF-8 values, so that a large mailbox spreads over all partitions."""
-    return records.select(F.col("record_json").cast("binary").alias("value"))
-
-
-def read_message_stream(spark: SparkSession, servers: str, topic: str, **options: str) -> DataFrame:
+def read_message_stream(spark: SparkSession, address: str, **options: str) -> DataFrame:
     """A topic as a stream of queue records from its earliest offset. Offsets that have expired are skipped."""
-    defaults = {"startingOffsets": "earliest", "failOnDataLoss": "false"}
-    settings = {"kafka.bootstrap.servers": servers, "subscribe": topic, **defaults, **options}
-    return from_kafka_rows(spark.readStream.load(format="kafka", **settings))
-
-
-def write_messages(records: DataFrame, servers: str, topic: str, **options: str) -> None:
-    """Publish a table of queue records, each at least once; `streaming.queue.dedupe` removes the repeats."""
-    to_kafka_rows(records).write.save(format="kafka", **{"kafka.bootstrap.servers": servers, "topic": topic, **options})
+    defaults = topic_options(address, "subscribe") | {"startingOffsets": "earliest", "failOnDataLoss": "false"}
+    return from_kafka_rows(spark.readStream.load(format="kafka", **defaults | options))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from postroom.schemas import LAKE_ROWS, ddl
+from postroom.schemas import LAKE_ROWS
 from postroom.session import default_settings
 from postroom.sources.folders import Folder
 
@@ -75,7 +75,7 @@ class Lake:
 
     def stream(self) -> DataFrame:
         """The rows that `writer` appends, as a stream from the first on."""
-        return self.emails.spark.readStream.schema(ddl(self.schema)).parquet(self.emails.path).drop(*self.layout)
+        return self.emails.stream(self.schema).drop(*self.layout)
 
     def first_kept_day(self) -> date | None:
         """The day before which everything has expired, if retention was ever applied."""

@@ -40,7 +40,8 @@ class Store:
         self.gold = DailyTable(folder / "gold", schemas.GOLD)
 
         report = schemas.QUALITY_REPORT
-        self.check_reports = AppendTable(folder / "quality/checks", {"scope": "string", "user_email": "string"} | report)
+        scoped_report = {"scope": "string", "user_email": "string"} | report
+        self.check_reports = AppendTable(folder / "quality/checks", scoped_report)
         self.gate_reports = AppendTable(folder / "quality/gate", report, file_format="json")
         self.daily_reports = DailyTable(folder / "quality/daily_gate", {"email_date": "date"} | report, "json")
 

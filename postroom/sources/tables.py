@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from postroom.schemas import INPUT_TABLES, Schema, ddl
 from postroom.session import use_utc
+from postroom.sources.folders import Folder
 
 
 def read_declared(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
@@ -32,5 +33,4 @@ class Tables:
     def stream(self, name: str, **options: str) -> DataFrame:
         """The table as a stream from its first row, followed by any files that are added to it later."""
         # The file source takes a single file only through a glob; the braces make one that matches just this name.
-        pattern = f"{self.folder}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(ddl(INPUT_TABLES[name])).options(**options).parquet(pattern)
+        return Folder(self.spark, f"{self.folder}/{{{name}.parquet}}").stream(INPUT_TABLES[name], **options)

@@ -7,13 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from postroom.operators.dashboard import daily_counters
 from postroom.operators.escalation import ESCALATION_SPAN, count_arrivals, escalation_alerts
 from postroom.sources.store import Store
-from postroom.streaming.running import start
+from postroom.streaming.running import start, start_stateful
 
 
 def keep_counters(raw: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Upsert the daily counters that each batch changes. There is no watermark, so nothing is ever too late."""
     writer = daily_counters(raw).writeStream.outputMode("update").foreachBatch(store.counters.upsert)
-    return start(writer, store.progress("counters"), every)
+    return start_stateful(writer, store.progress("counters"), every)
 
 
 def alert_on_escalation(emails: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

@@ -1,10 +1,13 @@
 """Starting and awaiting streaming queries."""
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from postroom.session import default_settings
+from postroom.session import default_settings, settings
 from postroom.sources.folders import Folder
 
+STATE_PARTITIONS_SETTING = "spark.postroom.statePartitions"
+
 # State that grows with the mail, such as every id ever seen, has to live on disk and not on the executors' heap.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -14,11 +17,30 @@ _STATE_ON_DISK = {
 }
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """How many partitions a new stream's state gets, for good.
+
+    Each writes files in every batch and none is ever coalesced, so a cluster of fixed size gets one per core at most.
+    """
+    if chosen := spark.conf.get(STATE_PARTITIONS_SETTING, None):
+        return int(chosen)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    can_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
+    return partitions if can_grow else min(partitions, spark.sparkContext.defaultParallelism)
+
+
 def start(writer: DataStreamWriter, progress: Folder, every: str | None) -> StreamingQuery:
-    """Start a query that runs a batch `every` so often, such as '5 seconds'; with None it drains its input and stops."""
+    """Start a query that runs a batch `every` so often, such as '5 seconds'; with None it drains its input and ends."""
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with default_settings(progress.spark, _STATE_ON_DISK):
-        return triggered.option("checkpointLocation", progress.path).start()
+    return triggered.option("checkpointLocation", progress.path).start()
+
+
+def start_stateful(writer: DataStreamWriter, progress: Folder, every: str | None) -> StreamingQuery:
+    """`start` for a query that aggregates or deduplicates. The session's own settings are left as they were."""
+    spark = progress.spark
+    partitions = {"spark.sql.shuffle.partitions": str(state_partitions(spark))}
+    with default_settings(spark, _STATE_ON_DISK), settings(spark, partitions):
+        return start(writer, progress, every)
 
 
 def wait_for(*queries: StreamingQuery) -> None:

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from postroom.models import offline
 from postroom.models.inference import Embedder
+from postroom.operators.prefilter import prefilter
 from postroom.operators.similarity import semantic_search
 from postroom.operators.triage import with_packed_hits
 from postroom.plans.indexing import index_emails
@@ -19,7 +20,8 @@ def keep_index(
     """Index lake rows as they arrive. The index is its own memory, so a batch that is repeated finds nothing to add."""
 
     def index_batch(batch: DataFrame, _number: int) -> None:
-        index_emails(batch, store, embedder)
+        known = prefilter(store.index.read(), batch.withColumnRenamed("id", "email_id"), ["email_id"])
+        index_emails(batch, known, store, embedder)
 
     return start(bronze.writeStream.foreachBatch(index_batch), store.progress("index"), every)
 
@@ -30,7 +32,9 @@ def answer_requests(requests: DataFrame, store: Store, every: str | None = None)
     def respond(batch: DataFrame, number: int) -> None:
         hits = semantic_search(store.index.read(), batch)
         responses = with_packed_hits(batch, hits, "email_id", "similarity").select(
-            "request_id", F.col("hits.email_id").alias("source_ids"), F.get("hits.similarity", 0).alias("top_similarity")
+            "request_id",
+            F.col("hits.email_id").alias("source_ids"),
+            F.get("hits.similarity", 0).alias("top_similarity"),
         )
         store.responses.append(responses, number)
 

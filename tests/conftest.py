@@ -1,8 +1,7 @@
 import pytest
 
-from postroom.operators.skew import PIECE_ROWS_SETTING
-from postroom.session import build_session
-from tests.support import settings
+from postroom.operators.skew import HEAVY_ROWS_SETTING
+from postroom.session import build_session, settings
 
 
 @pytest.fixture(scope="session")
@@ -24,5 +23,5 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def tiny_pieces(spark):
     """Make a handful of rows count as a heavy key, and make groups span several Arrow batches."""
-    with settings(spark, {PIECE_ROWS_SETTING: "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+    with settings(spark, {HEAVY_ROWS_SETTING: "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         yield

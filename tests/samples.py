@@ -22,12 +22,13 @@ def part(mime_type: str | None, content: str | bytes | None = None, *parts: dict
 def exported(message_id: str, mailbox=ANN, received=AS_OF, labels=("INBOX",), headers=None, payload=None) -> dict:
     if headers is None:
         headers = [("From", "shop@store.example"), ("To", mailbox), ("Subject", f"About {message_id}")]
+    listed = [{"name": name, "value": value} for name, value in headers]
     return {
         "id": message_id,
         "user_email": mailbox,
         "label_ids": labels and list(labels),
         "internal_date": round(received.timestamp() * 1000),
-        "payload": (payload or part("text/plain", "Hello")) | {"headers": [{"name": n, "value": v} for n, v in headers]},
+        "payload": (payload or part("text/plain", "Hello")) | {"headers": listed},
     }
 
 

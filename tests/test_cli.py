@@ -2,8 +2,9 @@ import pytest
 
 from postroom.cli import main
 from postroom.commands import COMMANDS
+from postroom.session import settings
 from tests.samples import BOB, exported, indexed, question, record, request, stored, user
-from tests.support import column, new_store, settings
+from tests.support import column, new_store
 
 
 @pytest.fixture
@@ -38,6 +39,7 @@ def test_all_commands_work_on_one_store(spark, store, tmp_path):
         "extract": [*now, "--mailbox", BOB],
         "validate": [],
         "dedupe": ["--source", "table"],
+        "forward": ["--to", str(tmp_path / "lines")],
         "ingest": ["--by-owner"],
         "hourly-volume": [],
         "keep-index": ["--embedder", "postroom.models.offline:hash_tokens"],
@@ -61,6 +63,7 @@ def test_all_commands_work_on_one_store(spark, store, tmp_path):
     with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
         for command, options in steps.items():
             assert run(store, command, *options) == 0
+    assert column(spark.read.json(str(tmp_path / "lines")), "message_id") == ["b"]
     assert column(store.index.read_batch(0), "email_id") == ["b"]
     assert column(store.responses.read(), "source_ids") == [["a", "old"]]
     assert column(store.reporting.read(), "total_emails") == [3]

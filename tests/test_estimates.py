@@ -58,7 +58,8 @@ def similar_email_recall(index, max_cell_rows: int) -> dict:
         for name, cosines in zip(vectors, matrix @ matrix.T):
             scores[name] = {other: cosine for other, cosine in zip(vectors, cosines) if other != name}
     owners = {name: owner for owner, vectors in mailboxes.items() for name in vectors}
-    return recall_by_user(neighbours.approx_similar_emails(index, max_cell_rows=max_cell_rows).collect(), scores, owners)
+    found = neighbours.approx_similar_emails(index, max_cell_rows=max_cell_rows)
+    return recall_by_user(found.collect(), scores, owners)
 
 
 def test_similar_emails_are_exact_in_small_mailboxes(spark):
@@ -91,7 +92,8 @@ def test_cells_are_divided_again_and_a_probe_skips_most_of_them(spark, monkeypat
 
 def test_approximate_search_in_divided_mailboxes(spark):
     tables = Tables(spark, data_dir("sf0.1"))
-    owners = {r["request_id"]: r["user_id"] for r in rows_of(tables["search_requests"]) if any(r["query_embedding"] or [])}
+    requests = rows_of(tables["search_requests"])
+    owners = {row["request_id"]: row["user_id"] for row in requests if any(row["query_embedding"] or [])}
     scores = defaultdict(dict)
     for pair in sql_rows(tables.folder, search_sql.ALL_SCORES):
         if pair["request_id"] in owners:

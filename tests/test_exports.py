@@ -36,7 +36,7 @@ def test_plain_bodies(spark):
 
 def test_first_bodies(spark):
     raw = export_of(spark, *[exported(name, payload=payload) for name, payload in PAYLOADS.items()])
-    found = {row["id"]: (row["mime_type"], row["depth"], row["body"]) for row in rows_of(exports.extract_first_bodies(raw))}
+    found = {row.id: (row.mime_type, row.depth, row.body) for row in exports.extract_first_bodies(raw).collect()}
     assert found == {
         "html before plain": ("text/html", 1, "<b>H</b>"),
         "nested": ("text/plain", 2, "deep"),
@@ -85,7 +85,8 @@ def test_dashboard_counts_whole_days_and_gives_zeros_without_mail(spark):
     )
     ann, bob = rows_of(dashboard.inbox_dashboard(raw, frame(spark, APP_USERS, [user("ann"), user("bob")]), AS_OF))
     assert ann["weekly_counts"] == [1, 0, 0, 1, 0, 0, 0]
-    assert [ann[name] for name in ("total_emails", "unread_messages", "important_emails", "draft_emails")] == [1, 1, 0, 1]
+    counters = ("total_emails", "unread_messages", "important_emails", "draft_emails")
+    assert [ann[name] for name in counters] == [1, 1, 0, 1]
     assert (bob["weekly_counts"], bob["top_senders"], bob["most_active_sender"]) == ([0] * 7, [], "N/A")
 
 
@@ -110,11 +111,10 @@ def test_threads_of_any_depth_and_shape(spark, tmp_path, tiny_pieces):
 
 
 def test_reply_times_when_most_mail_shares_one_message_id(spark, tmp_path, tiny_pieces):
-    draw = random.Random(2)
+    pick = random.Random(2).choice
     names, labels = ["<same>"] * 6 + ["<rare>", "", None], [["INBOX"]] * 8 + [["SENT"], ["INBOX", "SENT"], None]
     rows = [
-        linked(str(n), draw.choice(names), draw.choice(names), draw.randrange(200), draw.choice([ANN, BOB]), draw.choice(labels))
-        for n in range(600)
+        linked(str(n), pick(names), pick(names), pick(range(200)), pick([ANN, BOB]), pick(labels)) for n in range(600)
     ]
     folder = write_tables(tmp_path, raw_messages=rows + rows[:50])
     assert_same_rows(rows_of(mailboxes.reply_times(spark, folder)), sql_rows(folder, mailboxes_sql.REPLY_TIMES))

@@ -64,7 +64,15 @@ CASES = {
         " ": None,
     },
     times.parse_day: {"2024-02-29": date(2024, 2, 29), "2023-02-29": None, "2024-1-5": None, "2024-01-05\n": None},
-    mime.decode_text: {"w6k-Pz8_": "é>???", "QQ==": "A", "QQ": None, "QUJDR": None, "_w==": None, "Q Q=": None, "": None},
+    mime.decode_text: {
+        "w6k-Pz8_": "é>???",
+        "QQ==": "A",
+        "QQ": None,
+        "QUJDR": None,
+        "_w==": None,
+        "Q Q=": None,
+        "": None,
+    },
     mime.unescape_entities: {
         "&amp;amp; &eacute; &#x20AC;&#10;": "&amp; é €\n",
         "R&D &nosuchname;": "R&D &nosuchname;",

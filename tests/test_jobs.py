@@ -114,9 +114,11 @@ def test_failed_bulk_load_adds_nothing_and_the_next_one_everything(unindexed_lak
     with pytest.raises(Exception, match="finite values"):
         indexing.bulk_load_index(unindexed_lake, lambda texts: np.full((len(texts), 2), np.nan))
     assert unindexed_lake.index.read().count() == 1
-    long, shared = rows_of(indexing.bulk_load_index(unindexed_lake))
+    load = indexing.bulk_load_index(unindexed_lake)
+    assert (load.rows_read, load.emails_added) == (7, 2)
+    long, shared = rows_of(load.added)
     assert (len(long["body"]), long["body_chunks"], shared["user_id"]) == (12_006, 2, None)
-    assert indexing.bulk_load_index(unindexed_lake).isEmpty()
+    assert indexing.bulk_load_index(unindexed_lake).emails_added == 0
 
 
 @pytest.fixture

@@ -11,10 +11,20 @@ from postroom.models import inference, offline, prompts
 from postroom.operators import answers, routing, sentiment, writing
 from postroom.operators.briefing import NO_MAIL_BRIEFING
 from postroom.plans.answering import answer_by_strategy
-from postroom.queries import AS_OF, briefings, search
+from postroom.queries import AS_OF, briefings, search, search_sql
 from postroom.sources.tables import Tables
 from tests.samples import ago, indexed, question, request, user
-from tests.support import column, data_dir, evaluate, frame, new_store, rows_of, write_tables
+from tests.support import (
+    assert_same_rows,
+    column,
+    data_dir,
+    evaluate,
+    frame,
+    new_store,
+    rows_of,
+    sql_rows,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -166,7 +176,8 @@ def test_answers_by_strategy_see_sources_and_history_and_all_sources_are_kept(sp
     result = answer_by_strategy(store.tables["chat_questions"], store.tables["chat_turns"], store, echo)
     listed, unknown, failed = rows_of(result)
     assert (listed["source_count"], listed["first_source"], listed["last_source"]) == (60, "e00", "e59")
-    assert listed["answer"].index("topic 00") < listed["answer"].index("x" * 500 + "...") < listed["answer"].index("topic 01")
+    place = listed["answer"].index
+    assert place("topic 00") < place("x" * 500 + "...") < place("topic 01")
     assert listed["answer"].endswith("user: null\nnull: later\nUser: list it all")
     assert unknown["answer"] == prompts.NOTHING_FOUND + prompts.heading("question") + "who wrote?"
     assert failed["source_count"] == 5 and "TimeoutError" in failed["answer"]
@@ -186,7 +197,10 @@ def busy_morning(spark, tmp_path):
         question(3, "break down", intent_reply=by_importance),
         question(4, "briefing", user_id=None),
     ]
-    picks = [request(n, intent="IMPORTANT", followup=f"reply to email 2 saying {s}") for n, s in enumerate(["yes", "break down"])]
+    picks = [
+        request(number, intent="IMPORTANT", followup=f"reply to email 2 saying {instruction}")
+        for number, instruction in enumerate(["yes", "break down"])
+    ]
     rows = {"email_index": emails, "sentiment_replies": log, "chat_questions": asked, "search_requests": picks}
     return Tables(spark, write_tables(tmp_path, app_users=[user("ann"), user("bob")], **rows))
 
@@ -245,3 +259,12 @@ def test_summaries_survive_prose_and_failure(spark, echo):
     failed, prose = rows_of(writing.summarize_messages(index, log, echo))
     assert (failed["summary"], failed["error"]) == (None, "TimeoutError: no reply")
     assert prose["summary"].endswith("Hello") and (prose["urgency"], prose["error"]) == ("high", None)
+
+
+def test_picked_emails_get_the_summaries_of_the_whole_index(spark):
+    folder = data_dir("sf0.01")
+    summaries = {row["email_id"]: row for row in rows_of(briefings.summarize_messages(spark, folder).drop("user_id"))}
+    picks = [pick for pick in sql_rows(folder, search_sql.PICKED_EMAILS) if pick["action"] == "summarize"]
+    expected = [{"request_id": pick["request_id"]} | summaries[pick["email_id"]] for pick in picks]
+    assert picks and all(row["summary"] and not row["error"] for row in summaries.values())
+    assert_same_rows(rows_of(search.summarize_picked_emails(spark, folder)), expected)

@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from postroom.operators import filters, retrieval, similarity, triage
+from postroom.operators import filters, prefilter, retrieval, similarity, triage
 from postroom.queries import AS_OF, search, search_sql
 from postroom.schemas import EMAIL_INDEX, SEARCH_REQUESTS
 from tests.samples import ago, indexed, request
@@ -37,16 +37,19 @@ def test_the_three_vector_searches(spark):
 def test_vectors_of_unequal_length_fail_only_where_they_meet(spark, run):
     emails = [indexed("narrow", body_embedding=RIGHT), indexed("wide", user_id="bob", body_embedding=[1.0, 0.0, 0.0])]
     wide = request(2, user_id="bob", query_embedding=[1.0, 0.0, 0.0])
-    assert column(run(*tables(spark, emails, [request(1, query_embedding=RIGHT), wide])), "email_id") == ["narrow", "wide"]
+    found = run(*tables(spark, emails, [request(1, query_embedding=RIGHT), wide]))
+    assert column(found, "email_id") == ["narrow", "wide"]
     with pytest.raises(Exception, match="unequal length"):
         run(*tables(spark, emails, [wide | {"user_id": "ann"}])).collect()
 
 
-def test_too_many_requests_are_not_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(similarity, "MAX_BROADCAST_REQUESTS", 5)
-    folder = data_dir("sf0.001")
+@pytest.mark.parametrize("listed, broadcast, way", [(200, 200, ["In(user_id"]), (5, 200, ["Broadcast"]), (5, 199, [])])
+def test_the_number_of_requests_decides_how_the_index_is_narrowed(spark, monkeypatch, listed, broadcast, way):
+    monkeypatch.setattr(prefilter, "MAX_LISTED_KEYS", listed)
+    monkeypatch.setattr(prefilter, "MAX_BROADCAST_KEYS", broadcast)
+    folder = data_dir("sf0.01")
     hits = search.semantic_search(spark, folder)
-    assert "Broadcast" not in plan_of(hits)
+    assert [step for step in ("In(user_id", "Broadcast") if step in plan_of(hits)] == way
     assert_same_rows(rows_of(hits), sql_rows(folder, search_sql.SEMANTIC_HITS))
 
 

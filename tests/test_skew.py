@@ -5,10 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from postroom.operators.ranking import recency, top_k
-from postroom.operators.skew import PIECE_ROWS_SETTING, KeySplit, RangeSplit
+from postroom.operators.skew import HEAVY_ROWS_SETTING, KeySplit, RangeSplit
 from postroom.schemas import EMAIL_INDEX
+from postroom.session import settings
 from tests.samples import ago, indexed
-from tests.support import assert_same_rows, frame, plan_of, rows_of, settings
+from tests.support import assert_same_rows, frame, plan_of, rows_of
 
 
 @pytest.fixture
@@ -24,7 +25,7 @@ def emails(spark):
         )
         for number in range(4000)
     ]
-    with settings(spark, {PIECE_ROWS_SETTING: "200"}):
+    with settings(spark, {HEAVY_ROWS_SETTING: "200"}):
         yield frame(spark, EMAIL_INDEX, rows).select("email_id", "user_id", "sent_at")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from postroom.plans.retention import apply_retention
 from postroom.queries import AS_OF
 from postroom.schemas import BRONZE_EMAILS, EMAIL_INDEX, INDEX_EXPORT
-from postroom.sources import kafka, lake, vector_files
+from postroom.sources import batches, kafka, lake, vector_files
 from postroom.sources.batches import AppendTable, UpsertTable
 from postroom.sources.folders import SHARED_FOLDER_SETTING, Folder, materialize
 from tests.samples import ANN, BOB, ago, indexed, stored
@@ -33,7 +33,9 @@ def test_a_failed_or_repeated_append_does_not_show(spark, tmp_path):
     assert column(table.read(), "key") == ["base", "first", "second"]
 
 
-def test_upserts_replace_by_key(spark, tmp_path):
+@pytest.mark.parametrize("batches_per_snapshot", [1, 2, 100])
+def test_upserts_replace_by_key(spark, tmp_path, monkeypatch, batches_per_snapshot):
+    monkeypatch.setattr(batches, "BATCHES_PER_SNAPSHOT", batches_per_snapshot)
     table = UpsertTable(Folder(spark, tmp_path / "table"), PAIRS, ["key"], base=pairs(spark, a=0, b=0))
     table.upsert(pairs(spark, b=9, c=9), batch=9)
     table.upsert(pairs(spark, c=10))
@@ -97,10 +99,11 @@ def test_index_with_text_vectors_loads_from_any_source(spark, tmp_path):
     assert (row.subject_embedding, row.body_embedding) == (None, [0.5, -1.0])
 
 
-def test_kafka_rows_and_queue_records_convert_both_ways(spark):
+def test_kafka_rows_become_queue_records(spark):
     schema = {"partition": "int", "offset": "bigint", "timestamp": "timestamp", "value": "binary"}
     values = ['{"subject": "é"}'.encode(), b"\xff", None]
     topic = [{"partition": n, "offset": 7, "timestamp": AS_OF, "value": value} for n, value in enumerate(values)]
     records = kafka.from_kafka_rows(frame(spark, schema, topic))
     assert len(set(column(records, "record_id"))) == 3
-    assert column(kafka.to_kafka_rows(records), "value") == [None, None, values[0]]
+    assert column(records, "record_json") == [None, None, values[0].decode()]
+    assert kafka.topic_options("kafka://a:1,b:2/mail") == {"kafka.bootstrap.servers": "a:1,b:2", "topic": "mail"}

@@ -8,11 +8,12 @@ import pytest
 
 from postroom import schemas
 from postroom.queries import AS_OF, briefings_sql, mailboxes_sql
+from postroom.session import settings
 from postroom.sources import replay
 from postroom.streaming import inbox, lake, queue, search
-from postroom.streaming.running import wait_for
+from postroom.streaming.running import STATE_PARTITIONS_SETTING, state_partitions, wait_for
 from tests.samples import ANN, BOB, ago, exported, indexed, record, request, stored, user
-from tests.support import assert_same_rows, column, frame, new_store, rows_of, settings, sql_rows, write_rows
+from tests.support import assert_same_rows, column, frame, new_store, rows_of, sql_rows, write_rows
 
 
 @pytest.fixture(autouse=True)
@@ -99,7 +100,8 @@ def test_late_mail_is_dropped_and_future_mail_closes_nothing(store, deliver):
     def run(*times):
         records = [record(0, timestamp=f"2024-01-25T{time}Z") for time in times]
         wait_for(lake.feed_hourly_volume(deliver(schemas.MAIL_QUEUE, *records), store))
-        return {row["window_start"].hour: row["emails_count"] for row in rows_of(store.hourly_volume.read(schemas.SILVER))}
+        hours = rows_of(store.hourly_volume.read(schemas.SILVER))
+        return {row["window_start"].hour: row["emails_count"] for row in hours}
 
     assert run("08:10:00", "09:00:04", "23:00:00", "junk") == {}
     assert run("08:59:59", "09:00:05") == {8: 2}
@@ -152,7 +154,8 @@ def test_every_request_gets_one_response(store, deliver, monkeypatch):
     later = deliver(schemas.SEARCH_REQUESTS, request(2, user_id=None), request(3))
     wait_for(search.answer_requests(later, store))
     wait_for(search.answer_requests(later, store))
-    assert sorted(store.responses.read().collect()) == [(1, ["known"], pytest.approx(0.7)), (2, [], None), (3, ["known"], 0)]
+    responses = sorted(store.responses.read().collect())
+    assert responses == [(1, ["known"], pytest.approx(0.7)), (2, [], None), (3, ["known"], 0)]
 
 
 def test_a_running_stream_picks_up_new_files(store, deliver):
@@ -173,3 +176,13 @@ def test_replay_delivers_a_day_at_a_time_oldest_first(spark, tmp_path):
         writer = arrived.writeStream.foreachBatch(lambda batch, _: batches.append(column(batch, "record_id")))
         wait_for(writer.option("checkpointLocation", str(tmp_path)).trigger(availableNow=True).start())
     assert batches == [[6, 7], [4, 5], [2, 3], [0, 1]]
+
+
+def test_state_gets_a_partition_per_core_unless_told_otherwise(spark, store, deliver):
+    arrived = deliver(schemas.MAIL_QUEUE, record(1))
+    with settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        assert state_partitions(spark) == spark.sparkContext.defaultParallelism
+        with settings(spark, {STATE_PARTITIONS_SETTING: "3"}):
+            wait_for(lake.feed_silver(arrived, store))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    assert len(list(Path(store.progress("silver").path).glob("state/0/[0-9]*"))) == 3
