@@ -1,4 +1,4 @@
-"""Learning the mood, importance and spam verdict of mail. Held-out rows are judged but never trained on."""
+"""Learning the mood, importance and spam verdict of mail. Held-out rows are scored but never trained on."""
 
 from datetime import datetime
 
@@ -39,7 +39,7 @@ def learn_importance(index: DataFrame) -> DataFrame:
 
 
 def learn_spam(bronze: DataFrame, trained_until: datetime) -> DataFrame:
-    """Learn the provider's spam verdicts on the mail stored before a moment, and judge the mail stored since."""
+    """Learn the provider's spam verdicts on the mail stored before a moment, and score the mail stored since."""
     is_older = F.col("processed_at") < instant(trained_until)
     older, newer = (
         with_features(bronze.where(part), mail_terms(), "id", "user_email", "is_spam") for part in (is_older, ~is_older)

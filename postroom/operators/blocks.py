@@ -4,6 +4,7 @@ A join would copy both vectors into every pair. Here Spark shuffles each vector
 the task multiplies whole matrices and returns only the pairs that can still win.
 """
 
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
@@ -23,6 +24,9 @@ COSINE_EPSILON = 1e-10
 _SCORES_PER_BLOCK = 1 << 20
 _PAIRS_PER_BATCH = 4096
 _SHORTLIST_SLACK = 1e-9
+_FEW_ROWS = 16
+
+Rows = slice | np.ndarray
 
 
 class Groups(NamedTuple):
@@ -85,7 +89,7 @@ class Vectors:
         self.values = values
         self.lengths = np.sqrt(row_dots(values, values)) if lengths is None else lengths
 
-    def __getitem__(self, rows: slice | np.ndarray) -> "Vectors":
+    def __getitem__(self, rows: Rows) -> "Vectors":
         return Vectors(self.values[rows], self.lengths[rows])
 
 
@@ -136,37 +140,58 @@ def _even_batches(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(waiting)
 
 
-def _score_groups(
-    groups: Groups, metric: Metric, weights: Mapping[str, float], k: int
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Probe rows, member rows and scores. Matrix products make a shortlist, which is then scored pair by pair."""
-    probe_widths = vector_widths(groups.held["vector"])
-    member_widths = np.stack([vector_widths(groups.streamed[name]) for name in weights], axis=1)
-    widths = np.union1d(probe_widths, member_widths)
-    if np.count_nonzero(widths) > 1:
-        for asking, asked in groups.spans:
-            _require_equal_widths(probe_widths[asking], member_widths[asked])
-    probes = Vectors(to_matrix(groups.held["vector"], widths[-1]))
-    members = {name: Vectors(to_matrix(groups.streamed[name], widths[-1])) for name in weights}
-    floors = np.asarray(groups.held["floor"])
-
-    def weighted(score: Callable, probe_rows: slice | np.ndarray, member_rows: slice | np.ndarray) -> np.ndarray:
-        chosen = probes[probe_rows]
-        return sum(weight * score(chosen, members[name][member_rows]) for name, weight in weights.items())
-
-    def shortlists() -> Iterator[np.ndarray]:
-        for asking, asked in groups.spans:
-            size = asked.stop - asked.start
-            step, place = max(_SCORES_PER_BLOCK // size, 1), max(size - k, 0)
-            for start in range(asking.start, asking.stop, step):
-                rows = slice(start, min(start + step, asking.stop))
-                scores = weighted(metric.of_block, rows, asked)
-                bar = np.where(np.isnan(floors[rows]), np.partition(scores, place)[:, place], floors[rows])
-                bar -= _SHORTLIST_SLACK * (1 + np.abs(bar) + probes.lengths[rows] ** 2)
-                yield np.argwhere(scores >= bar[:, None]) + (start, asked.start)
-
-    for pairs in _even_batches(shortlists()):
-        yield *pairs.T, weighted(metric.of_pairs, *pairs.T)
+class _Scorer:
+    """Scores one batch, in which probes are held and members streamed.
+
+    Matrix products make a shortlist. They may round equal vectors differently, so it is then scored pair by pair.
+    """
+
+    def __init__(self, groups: Groups, metric: Metric, weights: Mapping[str, float], k: int):
+        self.groups, self.metric, self.weights, self.k = groups, metric, weights, k
+        probe_widths = vector_widths(groups.held["vector"])
+        member_widths = np.stack([vector_widths(groups.streamed[name]) for name in weights], axis=1)
+        widths = np.union1d(probe_widths, member_widths)
+        if np.count_nonzero(widths) > 1:
+            for asking, asked in groups.spans:
+                _require_equal_widths(probe_widths[asking], member_widths[asked])
+        self.probes = Vectors(to_matrix(groups.held["vector"], widths[-1]))
+        self.members = {name: Vectors(to_matrix(groups.streamed[name], widths[-1])) for name in weights}
+        self.floors = np.asarray(groups.held["floor"])
+
+    def _weighted(self, score: Callable, probe_rows: Rows, member_rows: Rows) -> np.ndarray:
+        probes = self.probes[probe_rows]
+        return sum(weight * score(probes, self.members[name][member_rows]) for name, weight in self.weights.items())
+
+    def _surplus_copies(self, asked: slice) -> np.ndarray:
+        """The members that can never win, because `k` others have equal vectors and smaller ids."""
+        vectors = np.hstack([members.values[asked] for members in self.members.values()])
+        seen, is_surplus = Counter(), np.zeros(len(vectors), bool)
+        for row in np.asarray(pc.sort_indices(self.groups.streamed["email_id"][asked])):
+            vector = vectors[row].tobytes()
+            seen[vector] += 1
+            is_surplus[row] = seen[vector] > self.k
+        return is_surplus
+
+    def _shortlist(self, asking: slice, asked: slice) -> Iterator[np.ndarray]:
+        size = asked.stop - asked.start
+        step, place = max(_SCORES_PER_BLOCK // size, 1), max(size - self.k, 0)
+        many_on_both_sides = min(asking.stop - asking.start, size) > _FEW_ROWS
+        surplus = np.flatnonzero(self._surplus_copies(asked)) if many_on_both_sides else []
+        for start in range(asking.start, asking.stop, step):
+            rows = slice(start, min(start + step, asking.stop))
+            scores = self._weighted(self.metric.of_block, rows, asked)
+            wants_best = np.isnan(self.floors[rows])
+            bar = np.where(wants_best, np.partition(scores, place)[:, place], self.floors[rows])
+            bar -= _SHORTLIST_SLACK * (1 + np.abs(bar) + self.probes.lengths[rows] ** 2)
+            if len(surplus):
+                scores[np.ix_(wants_best, surplus)] = -np.inf
+            yield np.argwhere(scores >= bar[:, None]) + (start, asked.start)
+
+    def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Probe rows, member rows and their scores, a bounded number at a time."""
+        shortlists = (pairs for span in self.groups.spans for pairs in self._shortlist(*span))
+        for pairs in _even_batches(shortlists):
+            yield *pairs.T, self._weighted(self.metric.of_pairs, *pairs.T)
 
 
 def best_pairs(
@@ -175,9 +200,9 @@ def best_pairs(
     """Score each probe against the members with its keys, and return a small superset of its `k` best pairs.
 
     Probes have a `vector` and a `floor`; one whose floor is not null gets all pairs that reach it instead. Members
-    have the vector columns named in `weights`, and the `score` is the weighted sum of the metric over them. The
-    other columns of both sides, which must identify their rows, are passed on. Ties are all kept, so the caller's
-    `top_k` is exact. A heavy key is cut into a grid of tiles, whichever side makes it heavy.
+    have an `email_id` and the vector columns named in `weights`; the `score` is the weighted sum of the metric over
+    those. The other columns of both sides are passed on. A `top_k` by score and then `email_id` is exact. A heavy key
+    is cut into a grid of tiles, whichever side makes it heavy.
     """
     of_probe = [name for name in probes.columns if name not in (*keys, "vector", "floor")]
     of_member = [name for name in members.columns if name not in (*keys, *weights)]
@@ -186,13 +211,13 @@ def best_pairs(
 
     def kernel(groups: Groups) -> Iterator[pa.RecordBatch]:
         held, streamed = groups.held.select(of_probe), groups.streamed.select(of_member)
-        for probe_rows, member_rows, scores in _score_groups(groups, metric, weights, k):
+        for probe_rows, member_rows, scores in _Scorer(groups, metric, weights, k).pairs():
             yield pa.record_batch([*held.take(probe_rows).columns, *streamed.take(member_rows).columns, scores], names)
 
     down, across = KeySplit(probes, keys, "_down"), KeySplit(members, keys, "_across")
     return map_groups(
         across.replicate(down.scatter(probes, F.struct(*of_probe))),
-        down.replicate(across.scatter(members, F.struct(*of_member))),
+        down.replicate(across.scatter(members, "email_id")),
         [*keys, down.piece, across.piece],
         kernel,
         StructType(fields),

@@ -59,8 +59,8 @@ def period_top_senders(index: DataFrame, as_of: datetime, periods: Sequence[str]
 
 def sentiment_mix(index: DataFrame, replies: DataFrame, as_of: datetime, periods: Sequence[str] = PERIODS) -> DataFrame:
     """Positive, negative and neutral counts among the newest emails per user and period."""
-    judged = score_sentiment(_newest(index, as_of, periods, MOOD_EMAILS), replies)
-    return judged.groupBy(*USER_PERIOD).agg(*_mood_counts())
+    rated = score_sentiment(_newest(index, as_of, periods, MOOD_EMAILS), replies)
+    return rated.groupBy(*USER_PERIOD).agg(*_mood_counts())
 
 
 def action_required(index: DataFrame, as_of: datetime, periods: Sequence[str] = PERIODS) -> DataFrame:

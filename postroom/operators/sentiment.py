@@ -41,10 +41,10 @@ def score_sentiment(emails: DataFrame, replies: DataFrame) -> DataFrame:
     return joined.withColumns(filled | {"is_fallback": is_fallback})
 
 
-def ask_sentiment(index: DataFrame, replies: DataFrame, model: TextModel = offline.judge_sentiment) -> DataFrame:
+def ask_sentiment(index: DataFrame, replies: DataFrame, model: TextModel = offline.rate_sentiment) -> DataFrame:
     """New log rows from the model, for just those emails whose latest reply is missing or unusable."""
     reply_id = F.monotonically_increasing_id() + (replies.agg(F.max("reply_id")).first()[0] or 0) + 1
     shown = index.select("email_id", model_input().alias("text"))
-    unjudged = shown.join(usable_sentiments(replies), "email_id", "left_anti")
+    unrated = shown.join(usable_sentiments(replies), "email_id", "left_anti")
     reply = generate(prompts.compose(prompts.SENTIMENT, email=F.col("text")), model)["text"]
-    return unjudged.select(reply_id.alias("reply_id"), "email_id", reply.alias("reply"))
+    return unrated.select(reply_id.alias("reply_id"), "email_id", reply.alias("reply"))

@@ -22,7 +22,7 @@ def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.score_sentiment(shown, tables["sentiment_replies"])
 
 
-def fill_sentiment_gaps(spark: SparkSession, data_dir: str, model: TextModel = offline.judge_sentiment) -> DataFrame:
+def fill_sentiment_gaps(spark: SparkSession, data_dir: str, model: TextModel = offline.rate_sentiment) -> DataFrame:
     """New rows for the reply log, from asking the model about just the emails that have no usable reply."""
     tables = Tables(spark, data_dir)
     return sentiment.ask_sentiment(tables["email_index"], tables["sentiment_replies"], model)

@@ -2,6 +2,10 @@ import pytest
 
 from postroom.operators.skew import HEAVY_ROWS_SETTING
 from postroom.session import build_session, settings
+from postroom.streaming.running import STATE_PARTITIONS_SETTING
+
+# The tests are thousands of tiny jobs, for which the JVM's optimizing compiler never pays.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -11,6 +15,9 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_JVM,
+            STATE_PARTITIONS_SETTING: "2",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
         },

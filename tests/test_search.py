@@ -3,6 +3,7 @@ import random
 import pytest
 
 from postroom.operators import filters, prefilter, retrieval, similarity, triage
+from postroom.operators.blocks import Cosine, best_pairs
 from postroom.queries import AS_OF, search, search_sql
 from postroom.schemas import EMAIL_INDEX, SEARCH_REQUESTS
 from tests.samples import ago, indexed, request
@@ -142,3 +143,11 @@ def test_followups_pick_a_hit_and_an_action(spark):
     hits = requests.selectExpr("request_id", "explode(array(1, 2)) AS rank")
     picked = {row.request_id: row[1:] for row in triage.nth_result(hits, requests).collect()}
     assert {text: picked.get(n) for n, text in enumerate(followups)} == followups
+
+
+def test_copies_of_one_vector_do_not_pair_up_with_each_other(spark):
+    emails = [indexed(f"e{n:03}", body_embedding=RIGHT) for n in reversed(range(300))]
+    index, requests = tables(spark, emails, [request(n, query_embedding=RIGHT) for n in range(300)])
+    members = similarity.as_members(index, requests, "body_embedding")
+    pairs = best_pairs(similarity.as_probes(requests), members, ["user_id"], Cosine, {"body_embedding": 1.0}, 2)
+    assert dict(pairs.groupBy("email_id").count().collect()) == {"e000": 300, "e001": 300}

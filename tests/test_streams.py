@@ -16,12 +16,6 @@ from tests.samples import ANN, BOB, ago, exported, indexed, record, request, sto
 from tests.support import assert_same_rows, column, frame, new_store, rows_of, sql_rows, write_rows
 
 
-@pytest.fixture(autouse=True)
-def few_state_partitions(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-        yield
-
-
 @pytest.fixture
 def store(spark, tmp_path):
     emails = [indexed("known", body_embedding=[1.0, 0.0])]
@@ -180,7 +174,7 @@ def test_replay_delivers_a_day_at_a_time_oldest_first(spark, tmp_path):
 
 def test_state_gets_a_partition_per_core_unless_told_otherwise(spark, store, deliver):
     arrived = deliver(schemas.MAIL_QUEUE, record(1))
-    with settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+    with settings(spark, {"spark.sql.shuffle.partitions": "5000", STATE_PARTITIONS_SETTING: ""}):
         assert state_partitions(spark) == spark.sparkContext.defaultParallelism
         with settings(spark, {STATE_PARTITIONS_SETTING: "3"}):
             wait_for(lake.feed_silver(arrived, store))
