@@ -1,5 +1,7 @@
 """Starting and awaiting streaming queries."""
 
+import threading
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -16,6 +18,9 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# A query copies its session's settings as it starts, so only one at a time may change them for that moment.
+_STARTING = threading.Lock()
+
 
 def state_partitions(spark: SparkSession) -> int:
     """How many partitions a new stream's state gets, for good.
@@ -38,9 +43,9 @@ def start(writer: DataStreamWriter, progress: Folder, every: str | None) -> Stre
 def start_stateful(writer: DataStreamWriter, progress: Folder, every: str | None) -> StreamingQuery:
     """`start` for a query that aggregates or deduplicates. The session's own settings are left as they were."""
     spark = progress.spark
-    partitions = {"spark.sql.shuffle.partitions": str(state_partitions(spark))}
-    with default_settings(spark, _STATE_ON_DISK), settings(spark, partitions):
-        return start(writer, progress, every)
+    with _STARTING, default_settings(spark, _STATE_ON_DISK):
+        with settings(spark, {"spark.sql.shuffle.partitions": str(state_partitions(spark))}):
+            return start(writer, progress, every)
 
 
 def wait_for(*queries: StreamingQuery) -> None:

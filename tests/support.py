@@ -1,11 +1,9 @@
 """Building small tables and comparing results."""
 
-import io
 import math
 import os
 import re
 from collections.abc import Callable
-from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -95,9 +93,7 @@ def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
 
 
 def plan_of(result: DataFrame, mode: str = "formatted") -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain(mode)
-    return printed.getvalue()
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), mode)
 
 
 def assert_scalable(result: DataFrame) -> None:
