@@ -36,6 +36,7 @@ _OPTIONS = {
     "horizon": {"help": "forget a message after this long, such as '30 days' (default: never)"},
     "delay": {"help": "how long after its end a window stays open"},
     "by_owner": {"action": "store_true", "help": "file mail under its owner instead of its first recipient"},
+    "subjects": {"action": argparse.BooleanOptionalAction, "help": "whether silver windows list their subjects"},
     "days": {"type": int, "help": "how many days to keep"},
     "jdbc_url": {"help": "the database of the reporting table (default: Spark's catalog)"},
     "csv": {"required": True, "help": "a new folder for the CSV files"},

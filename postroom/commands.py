@@ -77,9 +77,11 @@ def forward(store: Store, to: str, source: str = "validated", every: str | None
     wait_for(queue.write_message_stream(_records(store, source), progress, *sink, every))
 
 
-def ingest(store: Store, source: str = "validated", by_owner: bool = False, every: str | None = None):
+def ingest(
+    store: Store, source: str = "validated", by_owner: bool = False, subjects: bool = True, every: str | None = None
+):
     """Stream queue records into the bronze lake and the silver windows."""
-    wait_for(*lake.ingest(_records(store, source), store, by_owner, every))
+    wait_for(*lake.ingest(_records(store, source), store, by_owner, subjects, every))
 
 
 def hourly_volume(store: Store, source: str = "validated", delay: str = lake.WATERMARK_DELAY, every: str | None = None):

@@ -57,6 +57,17 @@ def _visits_needed(sample: np.ndarray, centres: np.ndarray, k: int) -> int:
     return int(np.quantile(reached_at, LEVEL_RECALL, method="higher")) + 1
 
 
+def _learn_children(directions: np.ndarray, count: int, k: int) -> tuple[np.ndarray, int]:
+    """Up to `count` centres for a cell's sample, and how many of them a probe visits; none if it cannot be divided."""
+    sample = directions[directions.any(axis=1)]
+    if len(sample) <= k:
+        return sample[:0], 0
+    centres = unit_rows(kmeans.fit(sample, min(count, len(sample) // (k + 1)), _KMEANS_STEPS))
+    # Every child keeps more than k members, so that any one visit can fill a result.
+    centres = centres[np.bincount((sample @ centres.T).argmax(axis=1), minlength=len(centres)) > k]
+    return centres, _visits_needed(sample, centres, k)
+
+
 class CellIndex:
     """The emails (user_id, email_id and the vector columns in `weights`), arranged for searches of `k` hits.
 
@@ -91,11 +102,7 @@ class CellIndex:
 
         def learn(table: pa.Table) -> pa.Table:
             batch = table.sort_by("draw").combine_chunks().to_batches()[0]
-            sample = _directions(batch, weights)
-            centres = unit_rows(kmeans.fit(sample, batch["children"][0].as_py(), _KMEANS_STEPS))
-            # Every child keeps more than k members, so that any one visit can fill a result.
-            centres = centres[np.bincount((sample @ centres.T).argmax(axis=1), minlength=len(centres)) > k]
-            visits = _visits_needed(sample, centres, k) if len(centres) else 0
+            centres, visits = _learn_children(_directions(batch, weights), batch["children"][0].as_py(), k)
             learned = {"child": np.arange(len(centres)), "centre": from_matrix(centres)}
             cell = {key: batch[key][: len(centres)] for key in _CELL}
             return pa.table(cell | learned | {"visits": np.full(len(centres), visits)})

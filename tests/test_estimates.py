@@ -100,3 +100,12 @@ def test_approximate_search_in_divided_mailboxes(spark):
             scores[pair["request_id"]][pair["email_id"]] = pair["similarity"]
     found = neighbours.approx_semantic_search(tables["email_index"], tables["search_requests"], max_cell_rows=256)
     assert min(recall_by_user(found.collect(), scores, owners).values()) >= 0.9
+
+
+@pytest.mark.parametrize("with_direction", [0, 3, 60])
+def test_approximate_search_fills_its_result_where_most_vectors_are_missing(spark, with_direction):
+    vectors = [[1.0, float(n)] for n in range(with_direction)] + [[0.0, 0.0], [], None] * 40
+    index = frame(spark, EMAIL_INDEX, [indexed(f"e{n:03}", body_embedding=v) for n, v in enumerate(vectors)])
+    requests = frame(spark, SEARCH_REQUESTS, [request(1, query_embedding=[1.0, 0.0]), request(2, query_embedding=[])])
+    hits = rows_of(neighbours.approx_semantic_search(index, requests, max_cell_rows=32))
+    assert len({hit["email_id"] for hit in hits}) == len(hits) == 5 and hits[0]["email_id"] == "e000"

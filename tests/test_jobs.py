@@ -1,10 +1,12 @@
 """Whole batch jobs: what they store, and what a rerun or a run after a failure does."""
 
+import os
 from datetime import date
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from postroom.operators.records import parse_messages
 from postroom.plans import gold, indexing, nightly, sync
@@ -104,6 +106,15 @@ def test_indexing_embeds_only_what_it_appends_and_appends_it_once(unindexed_lake
     assert column(unindexed_lake.index.read(), "email_id") == ["known", "long", "shared"]
 
 
+def test_indexing_survives_the_loss_of_its_tasks(unindexed_lake):
+    def dies_once(texts):
+        if TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return [[1.0]] * len(texts)
+
+    assert column(indexing.index_new_emails(unindexed_lake, embedder=dies_once), "email_id") == ["long", "shared"]
+
+
 def test_indexing_one_user(unindexed_lake):
     assert column(indexing.index_new_emails(unindexed_lake, "ann"), "email_id") == ["shared"]
     with pytest.raises(LookupError):

@@ -1,5 +1,6 @@
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from postroom.queries import AS_OF
 from postroom.schemas import BRONZE_EMAILS, EMAIL_INDEX, INDEX_EXPORT
 from postroom.sources import batches, kafka, lake, vector_files
 from postroom.sources.batches import AppendTable, UpsertTable
-from postroom.sources.folders import SHARED_FOLDER_SETTING, Folder, materialize
+from postroom.sources.folders import SHARED_FOLDER_SETTING, Folder, materialize, scratch_folder
 from tests.samples import ANN, BOB, ago, indexed, stored
 from tests.support import assert_same_rows, column, frame, plan_of, rows_of
 
@@ -47,6 +48,12 @@ def test_materialized_rows_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get(SHARED_FOLDER_SETTING) in file for file in files)
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(ValueError, match=SHARED_FOLDER_SETTING):
+        scratch_folder(cluster, "test")
+
+
 @pytest.mark.parametrize("layout", [lake.BY_MAILBOX_AND_DAY, lake.BY_BUCKET_AND_DAY, lake.BY_BUCKET])
 def test_lake_keeps_odd_mailboxes_apart_and_prunes(spark, tmp_path, layout):
     mailboxes = [ANN, ANN, ANN.upper(), "", None, "a/b%2F=é", "a_b_2F__", "007", "x" * 400]
