@@ -64,9 +64,9 @@ def _ranked(split: RangeSplit, emails: DataFrame, within: Sequence[str] = ()) ->
 def _list_all(emails: DataFrame, requests: DataFrame, keys: Sequence[str], condition: Column) -> DataFrame:
     """Every match of every request. A large mailbox is joined and ranked in ranges of time, by many tasks."""
     split = RangeSplit(emails, keys, recency())
-    ranges = [*keys, split.piece]
     # One shuffle of the emails serves the join and the ranking, so the far more numerous matches need none.
-    matches = split.assign(emails).repartition(*ranges).join(split.replicate(requests), ranges).where(condition)
+    in_ranges = split.shuffle(split.assign(emails))
+    matches = in_ranges.join(split.replicate(requests), [*keys, split.piece]).where(condition)
     return _ranked(split, matches, ["request_id"])
 
 

@@ -19,9 +19,12 @@ DEFAULT_HEAVY_ROWS = 20_000
 # A key beyond the heaviest 512 holds less than 1/512 of the rows.
 MAX_HEAVY_KEYS = 512
 
-# Pieces reach tasks by hash, so it takes several per task to even out the load.
+# Pieces reach tasks by hash, so it takes several per task, and several per heavy key, to even out the load.
 PIECES_PER_TASK = 8
 PIECES_OF_LIGHTEST = 4
+
+# These two bound the sample that ranges are cut from, and the list of cuts, whatever the size of the table.
+MAX_PIECES = 16_384
 SAMPLE_ROWS_PER_PIECE = 16
 
 _TYPICAL_ROW_BYTES = 250
@@ -39,7 +42,7 @@ class KeySplit:
         self.piece = piece
         settings = rows.sparkSession.conf
         heavy_rows = int(settings.get(HEAVY_ROWS_SETTING, str(DEFAULT_HEAVY_ROWS)))
-        most_pieces = PIECES_PER_TASK * int(settings.get("spark.sql.shuffle.partitions"))
+        most_pieces = min(PIECES_PER_TASK * int(settings.get("spark.sql.shuffle.partitions")), MAX_PIECES)
         heaviest = self._count_heaviest(rows, heavy_rows)
         self.piece_rows = max(math.ceil(heavy_rows / PIECES_OF_LIGHTEST), sum(heaviest.values()) // most_pieces)
         self.pieces = {key: math.ceil(n / self.piece_rows) for key, n in heaviest.items() if n > self.piece_rows}
@@ -72,6 +75,10 @@ class KeySplit:
         piece = F.explode(F.sequence(F.lit(0), self._piece_count() - 1)) if self.pieces else F.lit(0)
         return rows.withColumn(self.piece, piece)
 
+    def shuffle(self, rows: DataFrame) -> DataFrame:
+        """Partition rows by their key and piece, in a way that later joins and windows on those can keep."""
+        return rows.repartition(*self.keys, self.piece) if self.pieces else rows.repartition(*self.keys)
+
     def join(self, rows: DataFrame, lookup: DataFrame, salt: Column | str, how: str = "inner") -> DataFrame:
         """An inner, left, semi or anti join on the keys, in which `lookup` has few rows per key."""
         return self.scatter(rows, salt).join(self.replicate(lookup), [*self.keys, self.piece], how).drop(self.piece)

@@ -115,6 +115,12 @@ def test_indexing_survives_the_loss_of_its_tasks(unindexed_lake):
     assert column(indexing.index_new_emails(unindexed_lake, embedder=dies_once), "email_id") == ["long", "shared"]
 
 
+def test_of_tied_deliveries_one_whole_row_is_indexed(spark, tmp_path):
+    tied = [stored("same", subject=str(n), body=str(9 - n)) for n in range(10)]
+    (row,) = rows_of(indexing.index_new_emails(new_store(spark, tmp_path, bronze_emails=tied, app_users=[user("ann")])))
+    assert int(row["subject"]) + int(row["body"]) == 9
+
+
 def test_indexing_one_user(unindexed_lake):
     assert column(indexing.index_new_emails(unindexed_lake, "ann"), "email_id") == ["shared"]
     with pytest.raises(LookupError):

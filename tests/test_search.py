@@ -6,6 +6,7 @@ from postroom.operators import filters, prefilter, retrieval, similarity, triage
 from postroom.operators.blocks import Cosine, best_pairs
 from postroom.queries import AS_OF, search, search_sql
 from postroom.schemas import EMAIL_INDEX, SEARCH_REQUESTS
+from postroom.session import settings
 from tests.samples import ago, indexed, request
 from tests.support import assert_same_rows, column, data_dir, frame, plan_of, rows_of, sql_rows, write_tables
 
@@ -67,6 +68,11 @@ def test_filters_read_no_vectors_and_no_bodies(spark):
     assert "embedding" not in plan and "body" not in plan
 
 
+def test_a_listing_shuffles_each_table_once_and_its_matches_never(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert plan_of(search.filter_by_criteria(spark, data_dir("sf0.001")), "simple").count("Exchange") == 2
+
+
 @pytest.fixture(scope="module")
 def tied_mail(spark, tmp_path_factory):
     """Few distinct values in every column, so that ties and nulls decide nearly every rank."""
