@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postroom.functions.text import is_filled
+from postroom.operators.skew import KeySplit
 from postroom.operators.triage import ESCALATION_COUNT
 
 ESCALATION_SPAN = timedelta(hours=6)
@@ -49,4 +50,4 @@ def escalation_alerts(
 ) -> DataFrame:
     """The emails with which a sender's `recent_count` for the user, among `arrivals`, is at least `min_count`."""
     busy = _recent_counts(arrivals, span).where(F.col("recent_count") >= min_count)
-    return emails.join(busy, _ARRIVAL).select("email_id", *_ARRIVAL, "recent_count")
+    return KeySplit(emails, _ARRIVAL).join(emails, busy, salt="email_id").select("email_id", *_ARRIVAL, "recent_count")

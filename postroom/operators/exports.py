@@ -14,6 +14,7 @@ from postroom.functions.text import or_empty
 from postroom.functions.times import format_iso_time, instant, parse_header_date
 from postroom.operators.prefilter import prefilter
 from postroom.operators.ranking import top_k
+from postroom.operators.skew import drop_copies
 from postroom.sources.folders import materialize
 
 MESSAGE_KEY = ["user_email", "id"]
@@ -22,7 +23,7 @@ LISTING_SIZE = 10
 
 def distinct_messages(raw: DataFrame, *columns: Column | str) -> DataFrame:
     """One row per mailbox and id, with the given columns."""
-    return raw.select(*MESSAGE_KEY, *columns).dropDuplicates(MESSAGE_KEY)
+    return drop_copies(raw.select(*MESSAGE_KEY, *columns), MESSAGE_KEY)
 
 
 def newest_messages(raw: DataFrame, n: int) -> DataFrame:

@@ -5,8 +5,9 @@ keys keep piece 0, so without heavy keys the plan is the plain join or window. R
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -27,7 +28,7 @@ PIECES_OF_LIGHTEST = 4
 MAX_PIECES = 16_384
 SAMPLE_ROWS_PER_PIECE = 16
 
-_TYPICAL_ROW_BYTES = 250
+_TYPICAL_KEY_BYTES = 50
 
 
 def _estimated_bytes(rows: DataFrame) -> int:
@@ -51,8 +52,8 @@ class KeySplit:
         return F.xxhash64(*self.keys)
 
     def _count_heaviest(self, rows: DataFrame, heavy_rows: int) -> dict[int, int]:
-        # A few megabytes, such as one batch of a stream, are no load for one task and not worth a job to measure.
-        if _estimated_bytes(rows) < heavy_rows * _TYPICAL_ROW_BYTES:
+        # A table too small to hold a heavy key, such as a light batch of a stream, is not worth a job to measure.
+        if _estimated_bytes(rows.select(self.keys)) < heavy_rows * _TYPICAL_KEY_BYTES:
             return {}
         counts = rows.groupBy(self._fingerprint()).count().where(F.col("count") > heavy_rows)
         return dict(counts.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).collect())
@@ -150,3 +151,17 @@ class RangeSplit(KeySplit):
         """Number assigned rows from 1 through all pieces of their key. The keys must not be null."""
         position = F.coalesce("_carry", F.lit(0)).cast("bigint") + F.row_number().over(self.window(within))
         return self.with_carry(rows, F.sum, F.lit(1), within).withColumn(name, position).drop("_carry", self.piece)
+
+
+def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`dropDuplicates` that sends no task a flood of copies. The columns of a stream must not be nested.
+
+    On a table Spark itself drops copies before it shuffles. On a stream it does not, so each task first does that
+    here, within the few thousand rows that it has at hand.
+    """
+
+    def distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return (rows.mapInArrow(distinct, rows.schema) if rows.isStreaming else rows).dropDuplicates(list(keys))

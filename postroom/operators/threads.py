@@ -13,6 +13,8 @@ from postroom.sources.folders import materialize
 # Each pass follows this many stored pointers, which multiplies the distance that they span by one more than that.
 JUMPS_PER_PASS = 3
 
+_THREAD = ["user_email", "root_id"]
+
 
 def _header(name: str) -> Column:
     return or_null(last_header(F.col("payload"), name))
@@ -28,11 +30,11 @@ def _parents(messages: DataFrame) -> DataFrame:
     return linked.where(F.col("first") < place).select(*MESSAGE_KEY, F.col("first.id").alias("parent_id"))
 
 
-def _jump(climbing: DataFrame, pointers: DataFrame) -> DataFrame:
+def _jump(climbing: DataFrame, pointers: DataFrame, ancestors: KeySplit) -> DataFrame:
     """Move each message on to its ancestor's ancestor. An ancestor without a pointer is a root."""
     up = F.struct("root_id", "depth", "done").alias("up")
     onward = pointers.select("user_email", F.col("id").alias("root_id"), up)
-    return climbing.join(onward, ["user_email", "root_id"], "left").select(
+    return ancestors.join(climbing, onward, salt="id", how="left").select(
         *MESSAGE_KEY,
         "parent_id",
         F.coalesce("up.root_id", "root_id").alias("root_id"),
@@ -44,16 +46,17 @@ def _jump(climbing: DataFrame, pointers: DataFrame) -> DataFrame:
 def _find_roots(parents: DataFrame) -> DataFrame:
     """Pointer jumping: the passes grow with the logarithm of the deepest thread, and each takes only open messages.
 
-    Parents come strictly earlier, so there are no cycles. Both sides of every join come straight from a shuffle,
-    which lets adaptive execution split an ancestor that very many messages share.
+    Parents come strictly earlier, so there are no cycles. An ancestor that very many messages share changes with
+    every jump, so a pass that finds one jumps only once.
     """
     start = {"root_id": F.col("parent_id"), "depth": F.lit(1), "done": F.lit(False)}
     climbing = materialize(parents.withColumns(start), "thread-pointers")
     arrived = climbing.limit(0)
     while not climbing.isEmpty():
         pointers = climbing.unionByName(arrived)
-        for _ in range(JUMPS_PER_PASS):
-            climbing = _jump(climbing, pointers)
+        ancestors = KeySplit(climbing, _THREAD)
+        for _ in range(1 if ancestors.pieces else JUMPS_PER_PASS):
+            climbing = _jump(climbing, pointers, ancestors)
         moved = materialize(climbing, "thread-pointers")
         arrived, climbing = arrived.unionByName(moved.where("done")), moved.where(~F.col("done"))
     return arrived.drop("done")
@@ -64,10 +67,9 @@ def reply_threads(raw: DataFrame) -> DataFrame:
     links = [_header("Message-ID").alias("own"), _header("In-Reply-To").alias("target")]
     messages = materialize(raw.select(*MESSAGE_KEY, "internal_date", *links).distinct(), "message-links")
     replies = _find_roots(_parents(messages))
-    thread = ["user_email", "root_id"]
     placed = messages.select(MESSAGE_KEY).join(replies, MESSAGE_KEY, "left")
     placed = placed.withColumn("root_id", F.coalesce("root_id", "id"))
-    sized = KeySplit(replies, thread).join(placed, replies.groupBy(thread).count(), salt="id", how="left").fillna(0)
+    sized = KeySplit(replies, _THREAD).join(placed, replies.groupBy(_THREAD).count(), salt="id", how="left").fillna(0)
     return sized.select(*MESSAGE_KEY, "parent_id", "root_id", "depth", (F.col("count") + 1).alias("thread_size"))
 
 

@@ -7,13 +7,12 @@ from postroom.session import use_utc
 from postroom.sources.folders import Folder
 
 
-def read_declared(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """Read Parquet with a declared schema. A missing column is an error; Spark alone would fill it with nulls."""
+def require_columns(spark: SparkSession, path: str, schema: Schema) -> None:
+    """Fail on a missing table or column. Given a declared schema, Spark alone would fill the column with nulls."""
     stored = spark.read.parquet(path).columns
     missing = [name for name in schema if name not in stored]
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
-    return spark.read.schema(ddl(schema)).parquet(path)
 
 
 class Tables:
@@ -27,10 +26,13 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = read_declared(self.spark, f"{self.folder}/{name}.parquet", INPUT_TABLES[name])
+            path, schema = f"{self.folder}/{name}.parquet", INPUT_TABLES[name]
+            require_columns(self.spark, path, schema)
+            self._opened[name] = self.spark.read.schema(ddl(schema)).parquet(path)
         return self._opened[name]
 
     def stream(self, name: str, **options: str) -> DataFrame:
         """The table as a stream from its first row, followed by any files that are added to it later."""
+        require_columns(self.spark, f"{self.folder}/{name}.parquet", INPUT_TABLES[name])
         # The file source takes a single file only through a glob; the braces make one that matches just this name.
         return Folder(self.spark, f"{self.folder}/{{{name}.parquet}}").stream(INPUT_TABLES[name], **options)

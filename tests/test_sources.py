@@ -3,6 +3,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from postroom.plans.retention import apply_retention
@@ -11,6 +12,7 @@ from postroom.schemas import BRONZE_EMAILS, EMAIL_INDEX, INDEX_EXPORT
 from postroom.sources import batches, kafka, lake, vector_files
 from postroom.sources.batches import AppendTable, UpsertTable
 from postroom.sources.folders import SHARED_FOLDER_SETTING, Folder, materialize, scratch_folder
+from postroom.sources.tables import Tables
 from tests.samples import ANN, BOB, ago, indexed, stored
 from tests.support import assert_same_rows, column, frame, plan_of, rows_of
 
@@ -43,6 +45,11 @@ def test_upserts_replace_by_key(spark, tmp_path, monkeypatch, batches_per_snapsh
     assert dict(table.read().collect()) == {"a": 0, "b": 9, "c": 10}
 
 
+def test_a_missing_table_is_an_error_and_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        Tables(spark, tmp_path).stream("mail_queue")
+
+
 def test_materialized_rows_lie_in_the_shared_folder(spark):
     files = materialize(pairs(spark, a=1), "test").inputFiles()
     assert files and all(spark.conf.get(SHARED_FOLDER_SETTING) in file for file in files)
