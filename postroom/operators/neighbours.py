@@ -33,6 +33,9 @@ SAMPLE_ROWS_PER_CHILD = 40
 # At each level a probe visits enough children to reach this share of its true neighbours.
 LEVEL_RECALL = 0.98
 
+# Visits are measured from email to email. A question can lie further from all mail, so it visits this many times more.
+QUESTION_REACH = 3
+
 _CELL = ["user_id", "cell"]
 _CHILDREN_PER_FULL_CELL = 8
 _KMEANS_STEPS = 8
@@ -59,7 +62,9 @@ def _visits_needed(sample: np.ndarray, centres: np.ndarray, k: int) -> int:
 
 def _learn_children(directions: np.ndarray, count: int, k: int) -> tuple[np.ndarray, int]:
     """Up to `count` centres for a cell's sample, and how many of them a probe visits; none if it cannot be divided."""
-    sample = directions[directions.any(axis=1)]
+    # Copies would find each other at no cost and make the search look easier than it is.
+    distinct = directions[np.sort(np.unique(directions, axis=0, return_index=True)[1])]
+    sample = distinct[distinct.any(axis=1)]
     if len(sample) <= k:
         return sample[:0], 0
     centres = unit_rows(kmeans.fit(sample, min(count, len(sample) // (k + 1)), _KMEANS_STEPS))
@@ -87,7 +92,7 @@ class CellIndex:
             centres = materialize(self._divide(rows, oversized, split, max_cell_rows), "cell-centres")
             self.levels.append(centres)
             whole, divided = self._partition(rows, centres, split, "email_id")
-            rows = self._descend(self._thin(divided), centres, split, "email_id", is_probe=False)
+            rows = self._descend(self._thin(divided), centres, split, "email_id")
             settled.append(whole)
         self.members = reduce(DataFrame.unionByName, settled, rows)
 
@@ -120,16 +125,16 @@ class CellIndex:
         parents = centres.where(F.col("child") == 0).select(_CELL)
         return split.join(rows, parents, row_id, "left_anti"), split.join(rows, parents, row_id, "left_semi")
 
-    def _descend(self, rows: DataFrame, centres: DataFrame, split: KeySplit, row_id: str, is_probe: bool) -> DataFrame:
-        """Move a member to the nearest child of its cell, and a probe to all the children that it has to visit."""
-        weights, columns = {"vector": 1.0} if is_probe else self.weights, rows.columns
+    def _descend(self, rows: DataFrame, centres: DataFrame, split: KeySplit, row_id: str, reach: int = 0) -> DataFrame:
+        """Move members to the nearest child of their cell or, given a `reach`, probes to all that they visit."""
+        weights, columns = {"vector": 1.0} if reach else self.weights, rows.columns
 
         def choose_children(groups: Groups) -> Iterator[pa.RecordBatch]:
             points = _directions(groups.streamed, weights, vector_widths(groups.held["centre"]).max())
             all_centres = to_matrix(groups.held["centre"], points.shape[1])
             children, visits = np.asarray(groups.held["child"]), np.asarray(groups.held["visits"])
             for held, streamed in groups.spans:
-                count = visits[held.start] if is_probe else 1
+                count = min(visits[held.start] * reach, held.stop - held.start) if reach else 1
                 nearest = np.argpartition(-points[streamed] @ all_centres[held].T, count - 1)[:, :count]
                 chosen = from_matrix(children[held][nearest])
                 yield groups.streamed.select(columns)[streamed].append_column("children", chosen)
@@ -141,13 +146,13 @@ class CellIndex:
         moved = chosen.withColumn("child", F.explode("children")).withColumn("cell", child_cell)
         return materialize(moved.select(columns), "cell-rows")
 
-    def search(self, probes: DataFrame, probe_id: str) -> DataFrame:
-        """`best_pairs` of the probes with the members of the cells that they visit."""
+    def search(self, probes: DataFrame, probe_id: str, reach: int = 1) -> DataFrame:
+        """`best_pairs` of the probes with the members of the cells that they visit, `reach` times those needed."""
         rows, settled = probes.withColumn("cell", F.lit(0).cast("bigint")), []
         for centres in self.levels:
             split = KeySplit(rows, _CELL)
             whole, divided = self._partition(rows, centres, split, probe_id)
-            rows = self._descend(divided, centres, split, probe_id, is_probe=True)
+            rows = self._descend(divided, centres, split, probe_id, reach)
             settled.append(whole)
         visits = reduce(DataFrame.unionByName, settled, rows)
         return best_pairs(visits, self.members, _CELL, Cosine, self.weights, self.k)
@@ -158,7 +163,8 @@ def approx_semantic_search(
 ) -> DataFrame:
     """Nearly the hits of `semantic_search`, with true scores, for the requests whose vector has a direction."""
     cells = CellIndex(as_members(index, requests, *SIMILARITY_WEIGHTS), SIMILARITY_WEIGHTS, k, max_cell_rows)
-    return as_hits(cells.search(as_probes(requests).where(has_direction("vector")), "request_id"), k)
+    probes = as_probes(requests).where(has_direction("vector"))
+    return as_hits(cells.search(probes, "request_id", QUESTION_REACH), k)
 
 
 def approx_similar_emails(index: DataFrame, k: int = TOP_HITS, max_cell_rows: int = MAX_CELL_ROWS) -> DataFrame:
