@@ -1,4 +1,4 @@
-"""Shrinking a large table to the keys that a small one asks for, before anything is shuffled."""
+"""Shrinking a large table to the keys that a smaller one asks for, before anything is shuffled."""
 
 from collections.abc import Sequence
 
@@ -6,19 +6,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_LISTED_KEYS = 100
-MAX_BROADCAST_KEYS = 500_000
+
+# At most this many pairs of numbers are broadcast. The filter lets through about one row in 200 wrongly for
+# four million keys, and one in 5 for twenty million.
+FILTER_WORDS = 1 << 20
+
+
+class KeyFilter:
+    """A Bloom filter of the keys of `wanted`, kept as a table of 64-bit words whose size is bounded for any input."""
+
+    def __init__(self, wanted: DataFrame, keys: Sequence[str]):
+        fingerprint = F.xxhash64(*keys)
+        word = F.shiftrightunsigned(fingerprint, 18) % FILTER_WORDS
+        places = [F.shiftright(fingerprint, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12)]
+        first, second, third = [F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places]
+        mask = first.bitwiseOR(second).bitwiseOR(third)
+        self._words = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+        self._passes = (word == F.col("_word")) & (mask.bitwiseAND(F.bitwise_not("_bits")) == 0)
+
+    def maybe(self, rows: DataFrame) -> DataFrame:
+        """All rows with a wanted key, and a few others."""
+        return rows.join(self._words, self._passes, "left_semi")
+
+    def surely_not(self, rows: DataFrame) -> DataFrame:
+        """The rows that `maybe` leaves out."""
+        return rows.join(self._words, self._passes, "left_anti")
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop rows whose keys `wanted` lacks, as far as that is cheap. It only saves work, so a join must follow.
+    """Drop most rows whose keys `wanted` lacks. It only saves work, so a join must follow.
 
-    `wanted` is counted first. A handful of keys become a filter with which the scan skips row groups, a moderate
-    number are broadcast, and with more than that nothing is dropped.
+    If the first key has a handful of values, they become a filter with which the scan skips row groups.
+    `wanted` is read for that at once, so it should be stored or cheap.
     """
-    asked = wanted.select(*keys)
-    count = asked.count()
-    if count <= MAX_LISTED_KEYS:
-        return rows.where(F.col(keys[0]).isin([key[0] for key in asked.collect()]))
-    if count <= MAX_BROADCAST_KEYS:
-        return rows.join(F.broadcast(asked), list(keys), "left_semi")
-    return rows
+    listed = wanted.select(keys[0]).distinct().limit(MAX_LISTED_KEYS + 1).collect()
+    if len(listed) > MAX_LISTED_KEYS:
+        return KeyFilter(wanted, keys).maybe(rows)
+    scanned = rows.where(F.col(keys[0]).isin([key for (key,) in listed]))
+    return scanned if len(keys) == 1 else KeyFilter(wanted, keys).maybe(scanned)
