@@ -23,9 +23,9 @@ GROUP BY doc, doc_id
 
 BEST_INNER_PRODUCTS = """
 WITH vectors AS (
-    SELECT vec_id, list_transform(embedding, x -> floor(256 * x::DOUBLE)) AS weights
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS weights
     FROM embeddings
-    WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
 ), scored AS (
     SELECT asking.vec_id AS query_id, other.vec_id, list_dot_product(asking.weights, other.weights)::BIGINT AS score
     FROM vectors asking JOIN vectors other ON asking.vec_id <> other.vec_id

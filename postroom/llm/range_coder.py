@@ -5,7 +5,8 @@ has lately followed the last one or two ids, and how reliably. The coder uses th
 from how often each order was right at those reliabilities. Every block starts from blank models.
 
 A block is cut into lanes of consecutive ids. The lanes share the models but have a coder each, and advance in step,
-so that one array operation codes an id in every lane. All arithmetic is in integers.
+so that one array operation codes an id in every lane. The price is that ids a whole number of lanes apart cannot
+learn from each other. All arithmetic is in integers.
 
 A coded block holds, little-endian: the mark `IDS1`; the CRC-32 of all that follows it; the number of ids, the size of
 the vocabulary and the CRC-32 of the ids, 32 bits each; each lane's length in words, 16 bits; the 32-bit words.
