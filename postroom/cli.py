@@ -8,10 +8,11 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from postroom.commands import COMMANDS, GateFailed
+from postroom.operators.routing import ROUTERS
 from postroom.queries import briefings, index, ingestion, lake, learned, mailboxes, questions, search
 from postroom.session import build_session
 from postroom.sources.folders import Folder
-from postroom.sources.store import Store
+from postroom.sources.store import CurrentTables, Store
 from postroom.sources.tables import Tables
 
 log = logging.getLogger("postroom")
@@ -33,6 +34,9 @@ _OPTIONS = {
     "source": {"help": "queue, validated, table (the mail_queue input) or kafka://SERVERS/TOPIC"},
     "to": {"required": True, "help": "kafka://SERVERS/TOPIC, or a folder for files of one record per line"},
     "every": {"help": "keep running, with a batch at this interval, such as '5 seconds' (default: drain and stop)"},
+    "batch_rows": {"type": int, "help": "how many rows of a backlog to take at a time, oldest first"},
+    "budget": {"type": int, "help": "how many characters a prompt may have"},
+    "routers": {"nargs": "+", "choices": ROUTERS, "help": "the ways of routing (default: both)"},
     "horizon": {"help": "forget a message after this long, such as '30 days' (default: never)"},
     "delay": {"help": "how long after its end a window stays open"},
     "by_owner": {"action": "store_true", "help": "file mail under its owner instead of its first recipient"},
@@ -48,11 +52,12 @@ _OPTIONS = {
 }
 
 
-def _add_parser(choices, name: str, function: Callable) -> argparse.ArgumentParser:
+def _add_parser(choices, name: str, function: Callable, inputs: int) -> argparse.ArgumentParser:
+    """The parameters of the function after its first `inputs` become options."""
     parser = choices.add_parser(name, help=function.__doc__, description=function.__doc__)
     parser.add_argument("--tables", required=True, help="the folder of the input tables")
     parser.add_argument("--output", help="a new folder for the result, as Parquet (default: show its first rows)")
-    for option in inspect.signature(function).parameters:
+    for option in list(inspect.signature(function).parameters)[inputs:]:
         if option in _OPTIONS:
             default = datetime.now(UTC) if option == "as_of" else argparse.SUPPRESS
             parser.add_argument("--" + option.replace("_", "-"), default=default, **_OPTIONS[option])
@@ -64,12 +69,13 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="postroom", description="Mailbox analytics and retrieval on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
-        options = _add_parser(commands, command.__name__.replace("_", "-"), command)
+        options = _add_parser(commands, command.__name__.replace("_", "-"), command, inputs=1)
         options.add_argument("--store", required=True, help="the folder in which the jobs keep their tables")
-    report = commands.add_parser("report", help="Compute one result from the input tables alone.")
+    report = commands.add_parser("report", help="Compute one result from the input tables, or from a store.")
     reports = report.add_subparsers(required=True, metavar="NAME")
     for function in REPORTS:
-        _add_parser(reports, function.__name__, function)
+        options = _add_parser(reports, function.__name__, function, inputs=2)
+        options.add_argument("--store", help="also read what the jobs have added in this folder, which stays unchanged")
     return parser
 
 
@@ -80,8 +86,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = build_session()
-    store = options.pop("store", None)
-    inputs = (spark, tables) if store is None else (Store(Folder(spark, store), Tables(spark, tables)),)
+    folder = options.pop("store")
+    store = folder and Store(Folder(spark, folder), Tables(spark, tables))
+    inputs = [store] if run in COMMANDS else [spark, CurrentTables(store) if store else tables]
     try:
         result = run(*inputs, **options)
     except GateFailed as failure:

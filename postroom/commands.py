@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame
 
 from postroom.models import offline
 from postroom.models.inference import Embedder, TextModel, Tokenizer
+from postroom.operators import answers
 from postroom.operators.records import validation_summary
-from postroom.operators.routing import ask_router
+from postroom.operators.routing import BY_INTENT, BY_STRATEGY, ask_router
 from postroom.plans import answering, gold, indexing, nightly, quality, retention, sync
 from postroom.schemas import CHECKED_RECORDS, VECTOR_WIDTH
 from postroom.sources import kafka, vector_files
-from postroom.sources.folders import materialize
 from postroom.sources.reporting import JdbcTable
-from postroom.sources.store import Store
+from postroom.sources.store import CurrentTables, Store
 from postroom.streaming import inbox, lake, queue, search
+from postroom.streaming.backlog import BATCH_ROWS
 from postroom.streaming.running import wait_for
 
 
@@ -39,9 +40,38 @@ def _target(store: Store, jdbc_url: str | None) -> JdbcTable | None:
     return JdbcTable(store.folder.spark, jdbc_url) if jdbc_url else None
 
 
-def nightly_sync(store: Store, as_of: datetime, user_id: str | None = None, embedder: Embedder = offline.hash_tokens):
+def _questions(store: Store, router: TextModel | None, embedder: Embedder, as_of: datetime, by: str) -> DataFrame:
+    questions = store.tables["chat_questions"]
+    return ask_router(questions, router, embedder, as_of, [by]) if router else questions
+
+
+def nightly_sync(
+    store: Store,
+    as_of: datetime,
+    user_id: str | None = None,
+    embedder: Embedder = offline.hash_tokens,
+    subjects: bool = True,
+):
     """Extract, validate, ingest, index and check, in that order."""
-    return nightly.run_nightly_sync(store.tables["raw_messages"], store, as_of, user_id, embedder)
+    return nightly.run_nightly_sync(store.tables["raw_messages"], store, as_of, user_id, embedder, subjects)
+
+
+def sync_and_search(store: Store, as_of: datetime, embedder: Embedder = offline.hash_tokens, subjects: bool = True):
+    """Sync the askers who are behind, then serve all search requests."""
+    raw, requests = store.tables["raw_messages"], store.tables["search_requests"]
+    return nightly.sync_and_search(raw, requests, store, as_of, embedder, subjects)
+
+
+def sync_and_brief(
+    store: Store,
+    as_of: datetime,
+    user_id: str | None = None,
+    embedder: Embedder = offline.hash_tokens,
+    model: TextModel = offline.rate_sentiment,
+    subjects: bool = True,
+):
+    """Sync, rate the mood of the new mail, then brief the users."""
+    return nightly.sync_and_brief(store.tables["raw_messages"], store, as_of, user_id, embedder, model, subjects)
 
 
 def extract(store: Store, as_of: datetime, mailbox: str | None = None):
@@ -65,9 +95,15 @@ def validate(store: Store, source: str = "queue", every: str | None = None):
     return validation_summary(store.checked_records.read(CHECKED_RECORDS))
 
 
-def dedupe(store: Store, source: str = "queue", horizon: str | None = None, every: str | None = None):
+def dedupe(
+    store: Store,
+    source: str = "queue",
+    horizon: str | None = None,
+    batch_rows: int = BATCH_ROWS,
+    every: str | None = None,
+):
     """Stream queue records into an output that has each message once."""
-    wait_for(queue.dedupe(_records(store, source), store, horizon, every))
+    queue.run_dedupe(_records(store, source), store, horizon, batch_rows, every)
 
 
 def forward(store: Store, to: str, source: str = "validated", every: str | None = None):
@@ -78,15 +114,20 @@ def forward(store: Store, to: str, source: str = "validated", every: str | None
 
 
 def ingest(
-    store: Store, source: str = "validated", by_owner: bool = False, subjects: bool = True, every: str | None = None
+    store: Store,
+    source: str = "validated",
+    by_owner: bool = False,
+    subjects: bool = True,
+    batch_rows: int = BATCH_ROWS,
+    every: str | None = None,
 ):
     """Stream queue records into the bronze lake and the silver windows."""
-    wait_for(*lake.ingest(_records(store, source), store, by_owner, subjects, every))
+    lake.run_ingestion(_records(store, source), store, by_owner, subjects, batch_rows, every)
 
 
 def hourly_volume(store: Store, source: str = "validated", delay: str = lake.WATERMARK_DELAY, every: str | None = None):
     """Stream queue records into hourly windows of sent time."""
-    wait_for(lake.feed_hourly_volume(_records(store, source), store, delay, every))
+    lake.run_hourly_volume(_records(store, source), store, delay, every)
 
 
 def check(store: Store, as_of: datetime, mailbox: str | None = None):
@@ -123,6 +164,11 @@ def expire(store: Store, as_of: datetime, days: int = retention.RETENTION_DAYS):
     return retention.apply_retention(store.lake, as_of, days)
 
 
+def compact(store: Store):
+    """Rewrite the lake into few files, without redeliveries."""
+    retention.compact(store.lake)
+
+
 def index(store: Store, user_id: str | None = None, embedder: Embedder = offline.hash_tokens):
     """Embed and index the registered users' new lake mail."""
     return indexing.index_new_emails(store, user_id, embedder)
@@ -133,9 +179,16 @@ def bulk_load(store: Store, embedder: Embedder = offline.hash_tokens, tokenizer:
     return indexing.bulk_load_index(store, embedder, tokenizer).added
 
 
-def keep_index(store: Store, embedder: Embedder = offline.hash_tokens, every: str | None = None):
+def rate(store: Store, user_id: str | None = None, model: TextModel = offline.rate_sentiment):
+    """Log a sentiment reply for every indexed email that has no usable one."""
+    return indexing.complete_sentiment_log(store, user_id, model)
+
+
+def keep_index(
+    store: Store, embedder: Embedder = offline.hash_tokens, batch_rows: int = BATCH_ROWS, every: str | None = None
+):
     """Stream the rows that ingestion adds to the lake into the index."""
-    wait_for(search.keep_index(store.lake.stream(), store, embedder, every))
+    search.run_indexing(store.lake.stream(), store, embedder, batch_rows, every)
 
 
 def export_vectors(store: Store, csv: str):
@@ -148,9 +201,9 @@ def keep_counters(store: Store, every: str | None = None):
     wait_for(inbox.keep_counters(store.tables.stream("raw_messages"), store, every))
 
 
-def alert(store: Store, every: str | None = None):
+def alert(store: Store, batch_rows: int = BATCH_ROWS, every: str | None = None):
     """Stream indexed emails into escalation alerts."""
-    wait_for(inbox.alert_on_escalation(store.tables.stream("email_index"), store, every))
+    inbox.run_alerts(CurrentTables(store).stream("email_index"), store, batch_rows, every)
 
 
 def answer_requests(store: Store, every: str | None = None):
@@ -165,16 +218,30 @@ def answer(
     router: TextModel | None = None,
     embedder: Embedder = offline.hash_tokens,
     width: int = VECTOR_WIDTH,
+    budget: int = answers.PROMPT_CHARACTERS,
 ):
     """Answer the chat questions by retrieval strategy, and keep their sources."""
-    questions = store.tables["chat_questions"]
-    if router:
-        questions = materialize(ask_router(questions, router, embedder, as_of), "routed-questions")
-    return answering.answer_by_strategy(questions, store.tables["chat_turns"], store, model, width)
+    questions = _questions(store, router, embedder, as_of, BY_STRATEGY)
+    return answering.answer_by_strategy(questions, store.tables["chat_turns"], store, model, width, budget)
+
+
+def answer_by_intent(
+    store: Store,
+    as_of: datetime,
+    model: TextModel = offline.answer,
+    router: TextModel | None = None,
+    embedder: Embedder = offline.hash_tokens,
+    width: int = VECTOR_WIDTH,
+):
+    """Answer the chat questions by intent, with sentiment on the sources and next actions."""
+    questions = _questions(store, router, embedder, as_of, BY_INTENT)
+    return answers.answer_by_intent(questions, store.index.read(), store.sentiment_log.read(), as_of, model, width)
 
 
 COMMANDS = (
     nightly_sync,
+    sync_and_search,
+    sync_and_brief,
     extract,
     backfill_checkpoints,
     refresh_sync,
@@ -189,12 +256,15 @@ COMMANDS = (
     export_gold,
     gated_gold,
     expire,
+    compact,
     index,
     bulk_load,
+    rate,
     keep_index,
     export_vectors,
     keep_counters,
     alert,
     answer_requests,
     answer,
+    answer_by_intent,
 )

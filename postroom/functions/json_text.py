@@ -1,5 +1,7 @@
 """Strict reading of JSON text that comes from queues and models."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,21 +10,26 @@ from postroom.schemas import Schema, ddl
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
+# A member name that no text can know, and so cannot forge.
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
 
 def with_json_object(rows: DataFrame, name: str, text: Column, members: Schema) -> DataFrame:
     """Add the struct `name` with the given members; it is null unless the text is exactly one complete JSON object.
 
-    `from_json` stops reading after the first value, so the text is parsed inside an envelope whose last member is
-    reached only if nothing follows the object. Declare a member as `variant` to test its JSON type afterwards.
+    `from_json` stops reading after the first value. So the text is parsed as the first item of a list, whose second
+    is a seal: that arrives in second place only if the text is one value and closes nothing but itself.
+    Declare a member as `variant` to test its JSON type afterwards.
     """
     envelope = F.from_json(
-        F.concat(F.lit('{"values":['), text, F.lit('],"envelope_closed":true}')),
-        f"values array<struct<{ddl(members)}>>, envelope_closed boolean, corrupt string",
+        F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}')),
+        f"{_SEAL} array<struct<{ddl({**members, _SEAL: 'boolean'})}>>, corrupt string",
         _STRICT,
     )
-    parsed = F.col(name)
-    is_one_object = parsed["envelope_closed"] & parsed["corrupt"].isNull() & (F.size(parsed["values"]) == 1)
-    return with_evaluated(rows, name, envelope).withColumn(name, F.when(is_one_object, F.get(parsed["values"], 0)))
+    items = F.col(name)[_SEAL]
+    is_one_object = F.col(name)["corrupt"].isNull() & F.get(items, 1)[_SEAL]
+    found = F.when(is_one_object, F.get(items, 0).dropFields(_SEAL))
+    return with_evaluated(rows, name, envelope).withColumn(name, found)
 
 
 def is_json_null(member: Column) -> Column:

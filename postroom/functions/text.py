@@ -39,10 +39,14 @@ def first_contained(text: Column, words: Iterable[str]) -> Column:
     return F.coalesce(*[F.when(lowered.contains(word.lower()), word) for word in words])
 
 
+def anywhere(pattern: Column) -> Column:
+    """The LIKE pattern that finds this one inside a text, with its backslashes taken literally."""
+    return F.concat(F.lit("%"), F.replace(pattern, F.lit("\\"), F.lit("\\\\")), F.lit("%"))
+
+
 def contains_pattern(text: Column, pattern: Column) -> Column:
     """Whether the pattern occurs in the text in any case; % is any run of characters, _ is one, nothing escapes."""
     text, pattern = F.lower(text), F.lower(pattern)
     has_wildcard = pattern.contains("%") | pattern.contains("_")
-    anywhere = F.concat(F.lit("%"), F.replace(pattern, F.lit("\\"), F.lit("\\\\")), F.lit("%"))
     # LIKE compiles a regular expression per row when the pattern is a column, so it is the exception.
-    return F.when(has_wildcard, F.like(text, anywhere)).otherwise(text.contains(pattern))
+    return F.when(has_wildcard, F.like(text, anywhere(pattern))).otherwise(text.contains(pattern))

@@ -1,10 +1,12 @@
 """Learning from a hosted model's logged replies to route questions and read their filters without it."""
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postroom.functions.arrays import present
 from postroom.functions.text import is_filled, or_empty, strip_space
 from postroom.functions.times import day_of, parse_day
 from postroom.learning.classifier import QUESTION_BUCKETS, Classifier, with_features
@@ -16,9 +18,8 @@ from postroom.sources.folders import materialize
 
 HELD_OUT_EVERY = 4
 
-# A date range is learned as a rule for each end: no bound, the first or last day written, or a number of days ago.
-MAX_DATE_RULES = 12
-_OPEN, _FIRST, _LAST = "open", "first", "last"
+# A date range is learned as a rule for each end: a number of days from some anchor, or this for no bound.
+_OPEN = "open"
 
 _WRITTEN_DAY = r"(?i)\b(?:\d{4}-\d\d-\d\d|\d\d? (?:jan|feb|mar|apr|may|jun|jul|aug|sep|oct|nov|dec))"
 _TOKEN = r"[\p{L}\p{N}%_@](?:\S*[\p{L}\p{N}%_@])?"
@@ -46,36 +47,52 @@ def learn_question_router(questions: DataFrame) -> DataFrame:
     return routed.select("question_id", "held_out", "known_strategy", predicted)
 
 
-def _written_days(as_of: datetime) -> Column:
-    """The days in a question, as 2024-01-08 or as 8 Jan, which means the last such day up to today."""
-    today = day_of(as_of)
+def _written_days() -> Column:
+    """The days in a question, as 2024-01-08 or as 8 Jan, which means the last such day up to `today`."""
+    today = F.col("today")
 
     def read(text: Column) -> Column:
-        this_year = F.try_to_timestamp(F.concat(text, F.lit(f" {today.year}")), F.lit("d MMM yyyy")).cast("date")
+        this_year = F.try_to_timestamp(F.concat_ws(" ", text, F.year(today)), F.lit("d MMM yyyy")).cast("date")
         return F.coalesce(parse_day(text), F.when(this_year <= today, this_year), F.add_months(this_year, -12))
 
     return F.array_compact(F.transform(F.regexp_extract_all("message", F.lit(_WRITTEN_DAY), 0), read))
 
 
-def _with_date_range(rows: DataFrame, as_of: datetime) -> DataFrame:
-    today, first, last = F.lit(day_of(as_of)), F.get("days", 0), F.try_element_at("days", F.lit(-1))
+def _anchors() -> dict[str, Column]:
+    """The days from which an end of a range may be counted."""
+    month = F.trunc("today", "month")
+    written = {"first": F.get("days", 0), "last": F.try_element_at("days", F.lit(-1))}
+    week = {"today": F.col("today"), "week": F.trunc("today", "week")}
+    return written | week | {"month": month, "month_before": F.add_months(month, -1)}
 
-    def rule_for(day: Column, *preferred: tuple[str, Column]) -> Column:
-        written = [F.when(day == candidate, rule) for rule, candidate in preferred]
-        return F.coalesce(*written, F.datediff(today, day).cast("string"), F.lit(_OPEN))
 
+def _with_rule(rows: DataFrame, end: str) -> DataFrame:
+    """Add the rule, such as week:-7, by which a logged end of a range came about.
+
+    Every anchor explains the day with some offset. The rule taken is the one that most questions with this wording fit,
+    and among those the one that most questions fit at all.
+    """
+    day, anchors = F.col(f"known.{end}"), _anchors()
+    rules = present(*[F.concat(F.lit(f"{name}:"), F.datediff(day, anchor)) for name, anchor in anchors.items()])
+    taught = rows.where(~F.col("held_out"))
+    fitting = taught.select("question_id", "wording", F.posexplode(rules).alias("place", "rule"))
+    by_wording = fitting.groupBy("wording", "rule").agg(F.count("*").alias("alike"))
+    support = by_wording.join(by_wording.groupBy("rule").agg(F.sum("alike").alias("all")), "rule")
+    best = F.max_by("rule", F.struct("alike", "all", -F.col("place"))).alias(f"{end}_rule")
+    return rows.join(fitting.join(support, ["wording", "rule"]).groupBy("question_id").agg(best), "question_id", "left")
+
+
+def _with_date_range(rows: DataFrame) -> DataFrame:
     def day_by(rule: Column) -> Column:
-        return F.when(rule == _FIRST, first).when(rule == _LAST, last).otherwise(today - rule.try_cast("int"))
+        name, offset = F.substring_index(rule, ":", 1), F.substring_index(rule, ":", -1).try_cast("int")
+        return F.coalesce(*[F.when(name == known, anchor) for known, anchor in _anchors().items()]) + offset
 
-    start = rule_for(F.col("known.from_date"), (_FIRST, first), (_LAST, last))
-    end = rule_for(F.col("known.to_date"), (_LAST, last), (_FIRST, first))
-    rules = F.when(F.isnotnull("known") & ~F.col("held_out"), F.concat_ws(" ", start, end)).alias("rules")
-    counts = rows.groupBy(rules).count().dropna().orderBy(F.desc("count"), "rules").limit(MAX_DATE_RULES)
-    label = F.when(rules.isin([row.rules for row in counts.collect()]), rules)
-    terms = words_and_pairs(F.regexp_replace("message", _WRITTEN_DAY, " someday "))
-    ruled = _with_learned(rows, "rules", terms, label, f"{_OPEN} {_OPEN}")
-    ends = F.split("rules", " ")
-    return ruled.withColumns({"from_date": day_by(ends[0]), "to_date": day_by(ends[1])})
+    ends = ("from_date", "to_date")
+    worded = rows.withColumn("wording", F.regexp_replace("message", _WRITTEN_DAY, " someday "))
+    explained = reduce(_with_rule, ends, worded)
+    label = F.when(F.isnotnull("known"), F.concat_ws(" ", *[F.coalesce(f"{end}_rule", F.lit(_OPEN)) for end in ends]))
+    ruled = _with_learned(explained, "rules", words_and_pairs("wording"), label, f"{_OPEN} {_OPEN}")
+    return ruled.withColumns({end: day_by(F.split("rules", " ")[at]) for at, end in enumerate(ends)})
 
 
 def _named_senders(rows: DataFrame) -> DataFrame:
@@ -106,19 +123,20 @@ def _named_senders(rows: DataFrame) -> DataFrame:
     return named.groupBy("question_id").agg(*firsts)
 
 
-def learn_criteria_extraction(questions: DataFrame, as_of: datetime) -> DataFrame:
-    """Each question's five search criteria as read from its text alone, for questions asked on the day of `as_of`.
+def learn_criteria_extraction(questions: DataFrame, as_of: datetime | None = None) -> DataFrame:
+    """Each question's five search criteria as read from its text, on the day of `as_of` or else of its `asked_at`.
 
     `agrees` tells whether all five equal those of the hosted model, ignoring case; it is null where that model's
     reply was missing or unusable. Its mean over the held-out questions is the accuracy to expect.
     """
     replied = F.isnotnull("criteria_reply") & ~F.col("parse_failed")
     logged = extract_criteria(_with_held_out(questions)).withColumn("message", or_empty("message"))
-    known, days = F.when(replied, F.struct(*CRITERIA)).alias("known"), _written_days(as_of).alias("days")
-    rows = materialize(logged.select("question_id", "held_out", "message", known, days), "logged-criteria")
+    logged = logged.withColumn("today", F.lit(day_of(as_of)) if as_of else F.to_date("asked_at"))
+    known, days = F.when(replied, F.struct(*CRITERIA)).alias("known"), _written_days().alias("days")
+    rows = materialize(logged.select("question_id", "held_out", "message", "today", known, days), "logged-criteria")
 
     flag = F.when(F.isnotnull("known"), F.coalesce(F.col("known.is_important").cast("string"), F.lit("any")))
-    read = _with_learned(_with_date_range(rows, as_of), "flag", words_and_pairs("message"), flag, "any")
+    read = _with_learned(_with_date_range(rows), "flag", words_and_pairs("message"), flag, "any")
     read = read.withColumn("is_important", F.col("flag").try_cast("boolean"))
 
     def as_text(prefix: str) -> Column:

@@ -4,6 +4,8 @@ A model is any picklable callable from a list of texts to as many results. One t
 create them on its first call. Spark may repeat a task, so a model must tolerate being asked the same thing twice.
 """
 
+import time
+from collections import deque
 from collections.abc import Callable, Sequence
 from typing import Protocol
 
@@ -23,6 +25,10 @@ Embedder = Callable[[list[str]], ArrayLike]
 TEXTS_PER_CALL = 256
 CHUNK_TOKENS = 2_000
 
+# How often a model that seems to be down is tried again, and the first pause, which doubles each time.
+OUTAGE_TRIALS = 4
+FIRST_PAUSE_SECONDS = 0.1
+
 # Embedding services refuse an empty text.
 BLANK_TEXT = " "
 
@@ -44,21 +50,43 @@ def _call_once_per_row(function: Callable[[pa.Array], pa.Array], result_type: st
     return F.arrow_udf(function, result_type).asNondeterministic()(argument)
 
 
-def _ask(model: TextModel, prompts: list[str]) -> list[dict[str, str]]:
-    """A batch that fails is asked again in halves, until only the prompts that fail on their own are lost."""
-    try:
-        replies = list(model(prompts))
-        if len(replies) != len(prompts):
-            raise ValueError(f"the model gave {len(replies)} replies to {len(prompts)} prompts")
-    except Exception as failure:
-        if len(prompts) == 1:
-            return [{"error": f"{type(failure).__name__}: {failure}"}]
-        middle = len(prompts) // 2
-        return _ask(model, prompts[:middle]) + _ask(model, prompts[middle:])
-    return [
-        {"text": reply} if isinstance(reply, str) and reply.strip() else {"error": "the model gave no text"}
-        for reply in replies
-    ]
+def _call_sparingly(model: Callable[[list[str]], Sequence], texts: list[str]) -> list:
+    """The model's result for each text, or the exception that prevented it.
+
+    A batch that fails is asked again in halves, until only the texts that fail on their own are lost. If calls keep
+    failing beyond that, single texts from elsewhere are tried after growing pauses. If those fail too, the model is
+    taken to be down, and the remaining texts are not sent.
+    """
+    results, failures = {}, 0
+    waiting = deque(_slices(range(len(texts)), TEXTS_PER_CALL))
+    while waiting:
+        places = waiting.popleft()
+        try:
+            replies = list(model([texts[at] for at in places]))
+            if len(replies) != len(places):
+                raise ValueError(f"the model gave {len(replies)} replies to {len(places)} texts")
+            results.update(zip(places, replies))
+            failures = 0
+        except Exception as failure:
+            failures += 1
+            if len(places) == 1:
+                results[places[0]] = failure
+            else:
+                waiting.extendleft([places[len(places) // 2 :], places[: len(places) // 2]])
+            trials = failures - TEXTS_PER_CALL.bit_length()
+            if trials == OUTAGE_TRIALS:
+                return [results.get(at, failure) for at in range(len(texts))]
+            if trials >= 0 and waiting:
+                time.sleep(FIRST_PAUSE_SECONDS * 2**trials)
+                furthest = waiting.pop()
+                waiting.extendleft(filter(None, [furthest[:-1], furthest[-1:]]))
+    return [results[at] for at in range(len(texts))]
+
+
+def _as_reply(result: object) -> dict[str, str]:
+    if isinstance(result, Exception):
+        return {"error": f"{type(result).__name__}: {result}"}
+    return {"text": result} if isinstance(result, str) and result.strip() else {"error": "the model gave no text"}
 
 
 def generate(prompt: Column, model: TextModel) -> Column:
@@ -66,8 +94,7 @@ def generate(prompt: Column, model: TextModel) -> Column:
 
     def ask_model(prompts: pa.Array) -> pa.Array:
         distinct = prompts.dictionary_encode()
-        batches = _slices(distinct.dictionary.to_pylist(), TEXTS_PER_CALL)
-        replies = [reply for batch in batches for reply in _ask(model, batch)]
+        replies = list(map(_as_reply, _call_sparingly(model, distinct.dictionary.to_pylist())))
         return pa.array(replies, pa.struct({"text": pa.string(), "error": pa.string()})).take(distinct.indices)
 
     return _call_once_per_row(ask_model, "text string, error string", prompt)
@@ -92,6 +119,19 @@ def embed(text: Column | str, embedder: Embedder) -> Column:
     return _call_once_per_row(embed_texts, VECTOR, F.coalesce(or_null(text), F.lit(BLANK_TEXT)))
 
 
+def try_embed(text: Column, embedder: Embedder) -> Column:
+    """`embed` for texts that can do without a vector: null is not sent and stays null, and a failure gives null."""
+
+    def embed_texts(texts: pa.Array) -> pa.Array:
+        distinct = texts.dictionary_encode()
+        wanted = [each or BLANK_TEXT for each in distinct.dictionary.to_pylist()]
+        found = _call_sparingly(lambda batch: _embed_all(embedder, batch).astype(np.float32), wanted)
+        vectors = [None if isinstance(vector, Exception) else vector for vector in found]
+        return pa.array(vectors, pa.list_(pa.float32())).take(distinct.indices)
+
+    return _call_once_per_row(embed_texts, VECTOR, text)
+
+
 def embed_chunked(text: Column | str, embedder: Embedder, tokenizer: Tokenizer, size: int = CHUNK_TOKENS) -> Column:
     """(token_count, chunk_count, vector): the plain mean over consecutive chunks of `size` tokens; zeros for none.
 

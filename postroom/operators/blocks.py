@@ -140,14 +140,30 @@ def _even_batches(parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
         yield np.concatenate(waiting)
 
 
+class Sieve:
+    """Tells which pairs of a batch are worth scoring, and how equal scores rank. This one admits all, by id."""
+
+    def __init__(self, groups: Groups):
+        self.by_id = np.asarray(pc.rank(groups.streamed["email_id"]))
+        self.is_narrowed = np.zeros(groups.held.num_rows, bool)
+
+    def admitted(self, probe: int, members: slice) -> np.ndarray:
+        """Which members a probe that `is_narrowed` may be paired with."""
+        return np.ones(members.stop - members.start, bool)
+
+    def precedence(self, probe_rows: np.ndarray, member_rows: np.ndarray) -> np.ndarray:
+        """Among a probe's pairs of equal score, the smaller value wins."""
+        return self.by_id[member_rows]
+
+
 class _Scorer:
     """Scores one batch, in which probes are held and members streamed.
 
     Matrix products make a shortlist. They may round equal vectors differently, so it is then scored pair by pair.
     """
 
-    def __init__(self, groups: Groups, metric: Metric, weights: Mapping[str, float], k: int):
-        self.groups, self.metric, self.weights, self.k = groups, metric, weights, k
+    def __init__(self, groups: Groups, metric: Metric, weights: Mapping[str, float], k: int, sieve: Sieve):
+        self.groups, self.metric, self.weights, self.k, self.sieve = groups, metric, weights, k, sieve
         probe_widths = vector_widths(groups.held["vector"])
         member_widths = np.stack([vector_widths(groups.streamed[name]) for name in weights], axis=1)
         widths = np.union1d(probe_widths, member_widths)
@@ -174,35 +190,49 @@ class _Scorer:
 
     def _shortlist(self, asking: slice, asked: slice) -> Iterator[np.ndarray]:
         size = asked.stop - asked.start
-        step, place = max(_SCORES_PER_BLOCK // size, 1), max(size - self.k, 0)
+        step = max(_SCORES_PER_BLOCK // size, 1)
         many_on_both_sides = min(asking.stop - asking.start, size) > _FEW_ROWS
-        surplus = np.flatnonzero(self._surplus_copies(asked)) if many_on_both_sides else []
+        can_win = ~self._surplus_copies(asked) if many_on_both_sides else np.ones(size, bool)
         for start in range(asking.start, asking.stop, step):
             rows = slice(start, min(start + step, asking.stop))
-            scores = self._weighted(self.metric.of_block, rows, asked)
-            wants_best = np.isnan(self.floors[rows])
-            bar = np.where(wants_best, np.partition(scores, place)[:, place], self.floors[rows])
-            bar -= _SHORTLIST_SLACK * (1 + np.abs(bar) + self.probes.lengths[rows] ** 2)
-            if len(surplus):
-                scores[np.ix_(wants_best, surplus)] = -np.inf
-            yield np.argwhere(scores >= bar[:, None]) + (start, asked.start)
+            admitted = np.tile(can_win, (rows.stop - start, 1))
+            for row in np.flatnonzero(self.sieve.is_narrowed[rows]):
+                admitted[row] = self.sieve.admitted(start + row, asked)
+            wanted = np.flatnonzero(admitted.any(axis=0))
+            if len(wanted):
+                admitted, place = admitted[:, wanted], max(len(wanted) - self.k, 0)
+                scores = np.where(admitted, self._weighted(self.metric.of_block, rows, asked.start + wanted), -np.inf)
+                bar = np.fmax(np.partition(scores, place)[:, place], self.floors[rows])
+                bar -= _SHORTLIST_SLACK * (1 + np.abs(bar) + self.probes.lengths[rows] ** 2)
+                probes, members = np.nonzero(admitted & (scores >= bar[:, None]))
+                yield np.column_stack([start + probes, asked.start + wanted[members]])
 
     def pairs(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Probe rows, member rows and their scores, a bounded number at a time."""
+        """Probe rows, member rows and their scores, a bounded number at a time and at most `k` for a probe."""
         shortlists = (pairs for span in self.groups.spans for pairs in self._shortlist(*span))
         for pairs in _even_batches(shortlists):
-            yield *pairs.T, self._weighted(self.metric.of_pairs, *pairs.T)
+            scores = self._weighted(self.metric.of_pairs, *pairs.T)
+            order = np.lexsort((self.sieve.precedence(*pairs.T), -scores, pairs[:, 0]))
+            probes = pairs[order, 0]
+            best = order[np.arange(len(order)) - np.searchsorted(probes, probes) < self.k]
+            yield *pairs[best].T, scores[best]
 
 
 def best_pairs(
-    probes: DataFrame, members: DataFrame, keys: Sequence[str], metric: Metric, weights: Mapping[str, float], k: int
+    probes: DataFrame,
+    members: DataFrame,
+    keys: Sequence[str],
+    metric: Metric,
+    weights: Mapping[str, float],
+    k: int,
+    sieve: type[Sieve] = Sieve,
 ) -> DataFrame:
     """Score each probe against the members with its keys, and return a small superset of its `k` best pairs.
 
-    Probes have a `vector` and a `floor`; one whose floor is not null gets all pairs that reach it instead. Members
-    have an `email_id` and the vector columns named in `weights`; the `score` is the weighted sum of the metric over
-    those. The other columns of both sides are passed on. A `top_k` by score and then `email_id` is exact. A heavy key
-    is cut into a grid of tiles, whichever side makes it heavy.
+    Probes have a `vector` and a `floor`, below which scores are of no interest, or null. Members have an `email_id`
+    and the vector columns named in `weights`; the `score` is the weighted sum of the metric over those. The other
+    columns of both sides are passed on. Only pairs that the `sieve` admits are scored, and a `top_k` by score and
+    then by its precedence is exact. A heavy key is cut into a grid of tiles, whichever side makes it heavy.
     """
     of_probe = [name for name in probes.columns if name not in (*keys, "vector", "floor")]
     of_member = [name for name in members.columns if name not in (*keys, *weights)]
@@ -211,7 +241,7 @@ def best_pairs(
 
     def kernel(groups: Groups) -> Iterator[pa.RecordBatch]:
         held, streamed = groups.held.select(of_probe), groups.streamed.select(of_member)
-        for probe_rows, member_rows, scores in _Scorer(groups, metric, weights, k).pairs():
+        for probe_rows, member_rows, scores in _Scorer(groups, metric, weights, k, sieve(groups)).pairs():
             yield pa.record_batch([*held.take(probe_rows).columns, *streamed.take(member_rows).columns, scores], names)
 
     down, across = KeySplit(probes, keys, "_down"), KeySplit(members, keys, "_across")

@@ -6,11 +6,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postroom.functions.arrays import collect_sorted, or_no_items, present
+from postroom.functions.arrays import or_no_items, present
 from postroom.functions.text import excerpt, or_empty
 from postroom.functions.times import PERIODS, TODAY, day_of, in_any_period, in_period
 from postroom.operators.ranking import newest_first, recency, top_k
-from postroom.operators.sentiment import SENTIMENTS, score_sentiment
+from postroom.operators.sentiment import SENTIMENTS, score_few
 
 USER_PERIOD = ["user_id", "period"]
 
@@ -47,19 +47,34 @@ def _mood_counts() -> list[Column]:
     return [F.count_if(F.col("sentiment") == label).alias(label) for label in SENTIMENTS]
 
 
+def _sender_measures() -> list[Column]:
+    newest = [F.max("sent_at").alias("latest_sent_at"), F.min(recency()).alias("first")]
+    return [F.count("*").alias("email_count"), *newest]
+
+
+def _volume_and_senders(index: DataFrame, as_of: datetime, periods: Sequence[str]) -> DataFrame:
+    """Totals and top senders per user and period, from one scan. The totals count as a null sender who ranks first."""
+    mail = _period_mail(index, as_of, periods).withColumn("sender", F.explode(F.array(F.lit(None), or_empty("sender"))))
+    counts = mail.groupBy(*USER_PERIOD, "sender").agg(*_sender_measures(), F.count_if("is_important").alias("urgent"))
+    leading = top_k(counts, USER_PERIOD, [F.isnotnull("sender"), F.desc("email_count"), "first"], 1 + TOP_SENDERS)
+    sender = F.when(F.isnotnull("sender"), F.struct("rank", "sender", "email_count"))
+    return leading.groupBy(*USER_PERIOD).agg(
+        F.max("email_count").alias("total_emails"),
+        F.max("urgent").alias("urgent_emails"),
+        F.sort_array(F.collect_list(sender)).alias("senders"),
+    )
+
+
 def period_top_senders(index: DataFrame, as_of: datetime, periods: Sequence[str] = PERIODS) -> DataFrame:
     """The most frequent senders per user and period; on a tie, the one who wrote last."""
     senders = _period_mail(index, as_of, periods).groupBy(*USER_PERIOD, or_empty("sender").alias("sender"))
-    counts = senders.agg(
-        F.count("*").alias("email_count"), F.max("sent_at").alias("latest_sent_at"), F.min(recency()).alias("first")
-    )
-    top = top_k(counts, USER_PERIOD, [F.desc("email_count"), "first"], TOP_SENDERS)
+    top = top_k(senders.agg(*_sender_measures()), USER_PERIOD, [F.desc("email_count"), "first"], TOP_SENDERS)
     return top.select(*USER_PERIOD, "rank", "sender", "email_count", "latest_sent_at")
 
 
 def sentiment_mix(index: DataFrame, replies: DataFrame, as_of: datetime, periods: Sequence[str] = PERIODS) -> DataFrame:
     """Positive, negative and neutral counts among the newest emails per user and period."""
-    rated = score_sentiment(_newest(index, as_of, periods, MOOD_EMAILS), replies)
+    rated = score_few(_newest(index, as_of, periods, MOOD_EMAILS), replies)
     return rated.groupBy(*USER_PERIOD).agg(*_mood_counts())
 
 
@@ -74,24 +89,14 @@ def period_statistics(
     index: DataFrame, replies: DataFrame, users: DataFrame, as_of: datetime, periods: Sequence[str] = PERIODS
 ) -> DataFrame:
     """One record per user and period: volume, top senders, mood and action items; zeros and empty lists if no mail."""
-    totals = (
-        _period_mail(index, as_of, periods)
-        .groupBy(*USER_PERIOD)
-        .agg(F.count("*").alias("total_emails"), F.count_if("is_important").alias("urgent_emails"))
-    )
-    senders = (
-        period_top_senders(index, as_of, periods)
-        .groupBy(*USER_PERIOD)
-        .agg(collect_sorted("rank", "sender", "email_count").alias("senders"))
-    )
     action = F.when((F.col("rank") <= ACTION_EMAILS) & F.col("is_important"), F.struct("rank", "email_id", "subject"))
     newest = (
-        score_sentiment(_newest(index, as_of, periods, MOOD_EMAILS), replies)
+        score_few(_newest(index, as_of, periods, MOOD_EMAILS), replies)
         .groupBy(*USER_PERIOD)
         .agg(*_mood_counts(), F.sort_array(F.collect_list(action)).alias("actions"))
     )
     records = users.select("user_id", F.explode(F.lit(list(periods))).alias("period"))
-    for part in (totals, senders, newest):
+    for part in (_volume_and_senders(index, as_of, periods), newest):
         records = records.join(part, USER_PERIOD, "left")
     return records.fillna(0).select(
         *USER_PERIOD,

@@ -5,6 +5,7 @@ taken out of the payload before copies are removed, and decoded afterwards, so t
 """
 
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,10 +33,16 @@ def newest_messages(raw: DataFrame, n: int) -> DataFrame:
     return top_k(received, ["user_email"], [F.desc("internal_date"), "id"], n)
 
 
-def fetch_messages(raw: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The export's row, once, for each mailbox and id in `chosen`, together with the other columns of `chosen`."""
+def fetch_messages(raw: DataFrame, chosen: DataFrame, mostly: Column | None = None) -> DataFrame:
+    """The export's row, once, for each mailbox and id in `chosen`, together with the other columns of `chosen`.
+
+    `mostly` is a condition on `internal_date` that most of them meet. The rest of the export is then searched apart,
+    just for the few others, and not read at all if there are none.
+    """
     keys = materialize(chosen, "chosen-messages")
-    return prefilter(raw, keys, MESSAGE_KEY).dropDuplicates(MESSAGE_KEY).join(keys, MESSAGE_KEY)
+    parts = [F.lit(True)] if mostly is None else [mostly, ~mostly]
+    found = reduce(DataFrame.union, [prefilter(raw.where(part), keys.where(part), MESSAGE_KEY) for part in parts])
+    return found.dropDuplicates(MESSAGE_KEY).join(keys.drop("internal_date"), MESSAGE_KEY)
 
 
 def flatten_messages(raw: DataFrame, as_of: datetime) -> DataFrame:
@@ -77,6 +84,6 @@ def recent_mail_listing(raw: DataFrame, n: int = LISTING_SIZE) -> DataFrame:
     """Each mailbox's newest messages with unparsed headers and a body. Only the listed ones are decoded."""
     headers = {"subject": "Subject", "sender": "From", "date_header": "Date"}
     values = [mime.last_header(F.col("payload"), name, any_case=False).alias(as_) for as_, name in headers.items()]
-    listed = fetch_messages(raw, newest_messages(raw, n).drop("internal_date"))
+    listed = fetch_messages(raw, newest_messages(raw, n))
     decoded = extract_first_bodies(listed, "rank", "snippet", *values)
     return decoded.select("user_email", "rank", "id", *headers, "snippet", "body")

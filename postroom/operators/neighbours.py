@@ -1,7 +1,7 @@
 """Approximate vector search, for mailboxes too large to score in full.
 
-A small mailbox is one cell and is searched exactly. A larger one is divided into cells of similar mail, and so is any
-cell that is still too large: an inverted file (Jégou et al., 2011) with several levels. A probe visits only the
+Each mailbox is the root of a tree of cells. A cell is divided into cells of similar mail until all leaves are small:
+an inverted file (Jégou et al., 2011) with as many levels as the mailbox needs. A probe visits only the
 cells nearest to it. How many that takes is measured on each divided cell's own mail, so recall does not rest on how
 well the vectors happen to cluster; only the saving does.
 """
@@ -24,8 +24,8 @@ from postroom.operators.similarity import SIMILARITY_WEIGHTS, TOP_HITS, as_hits,
 from postroom.operators.skew import KeySplit
 from postroom.sources.folders import materialize
 
-# Up to about this size, scoring a cell in full costs less than the shuffles that dividing it takes.
-MAX_CELL_ROWS = 8_192
+# The size of a leaf. Larger leaves mean fewer levels and shuffles, and more pairs to score.
+MAX_CELL_ROWS = 256
 MAX_CHILDREN = 256
 MAX_LEVELS = 5
 SAMPLE_ROWS_PER_CHILD = 40

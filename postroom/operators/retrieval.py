@@ -5,10 +5,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postroom.functions.text import is_filled
+from postroom.functions.text import is_filled, or_empty
 from postroom.operators import filters
+from postroom.operators.prefilter import KeyFilter
 from postroom.operators.ranking import newest_first, top_k
 from postroom.operators.similarity import HIT_COLUMNS, hybrid_search, nearest_bodies
+from postroom.sources.folders import materialize
 
 FILTER_FIRST, SEMANTIC_FIRST, HYBRID, GLOBAL_CONTEXT = STRATEGIES = (
     "FILTER_FIRST",
@@ -58,25 +60,38 @@ def temporal_plus_semantic(index: DataFrame, requests: DataFrame, as_of: datetim
     return _date_hits(filters.list_shelf(shelved, requests, shelf)).unionByName(after_dates)
 
 
+def _wants_day() -> Column:
+    return F.col("intent").eqNullSafe("SPECIFIC_DATE") & is_filled("specific_date")
+
+
+def intent_needs_vector() -> Column:
+    """Whether a request's `intent` searches by its vector. All do, but important mail, a period and a named day."""
+    return ~(or_empty("intent").isin("IMPORTANT", "TEMPORAL") | _wants_day())
+
+
 def retrieve_by_intent(index: DataFrame, requests: DataFrame, as_of: datetime, limit: int = INTENT_HITS) -> DataFrame:
     """The first hits by `intent`: important mail, a day, a period or the nearest; otherwise time, then nearest."""
     intent = F.col("intent")
-    wants_important, wants_period = intent.eqNullSafe("IMPORTANT"), intent.eqNullSafe("TEMPORAL")
-    wants_day = intent.eqNullSafe("SPECIFIC_DATE") & is_filled("specific_date")
     shelf = (
-        F.when(wants_important, filters.IMPORTANT_SHELF)
-        .when(wants_day, filters.day_shelf())
-        .when(wants_period, filters.period_shelf(as_of))
+        F.when(intent == "IMPORTANT", filters.IMPORTANT_SHELF)
+        .when(_wants_day(), filters.day_shelf())
+        .when(intent == "TEMPORAL", filters.period_shelf(as_of))
         .when(~intent.eqNullSafe("SEMANTIC"), _time_shelf(as_of))
     )
     # Each shelf is cut to the limit before it meets the requests, so a large mailbox adds no work to the join.
     fronts = top_k(filters.shelve(index, as_of), ["user_id", "shelf"], newest_first(), limit)
     listed = requests.select("request_id", "user_id", shelf.alias("shelf")).join(fronts, ["user_id", "shelf"])
-    nearest = _semantic_hits(index, requests.where(~(wants_important | wants_day | wants_period)))
+    nearest = _semantic_hits(index, requests.where(intent_needs_vector()))
     order = [F.col("branch") == "semantic", "rank"]
     return top_k(_date_hits(listed).unionByName(nearest), ["request_id"], order, limit).select(HIT_COLUMNS)
 
 
+def with_email_columns(hits: DataFrame, index: DataFrame, *columns: Column | str) -> DataFrame:
+    """Add columns of each hit's email. The index is narrowed to the hits before any of its text is shuffled."""
+    stored = materialize(hits, "hits")
+    return stored.join(KeyFilter(stored, ["email_id"]).maybe(index).select("email_id", *columns), "email_id")
+
+
 def with_emails(hits: DataFrame, index: DataFrame, *derived: Column) -> DataFrame:
-    """Add each hit's email columns. `derived` ones, such as an excerpt of the body, are worked out before the join."""
-    return hits.join(index.select("email_id", "sender", "subject", "sent_at", "is_important", *derived), "email_id")
+    """Add each hit's sender, subject, time and importance, and `derived` columns such as an excerpt of the body."""
+    return with_email_columns(hits, index, "sender", "subject", "sent_at", "is_important", *derived)

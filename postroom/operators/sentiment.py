@@ -1,12 +1,14 @@
 """The mood of indexed emails, read from the log of a model's replies."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postroom.functions.json_text import json_number, json_string, with_json_object
 from postroom.functions.text import excerpt, or_null
 from postroom.models import offline, prompts
 from postroom.models.inference import TextModel, generate
+from postroom.operators.prefilter import KeyFilter
+from postroom.sources.folders import materialize
 
 POSITIVE, NEGATIVE, NEUTRAL = SENTIMENTS = ("positive", "negative", "neutral")
 
@@ -14,6 +16,9 @@ POSITIVE, NEGATIVE, NEUTRAL = SENTIMENTS = ("positive", "negative", "neutral")
 FALLBACK = {"sentiment": NEUTRAL, "score": 0.5, "emoji": "😐"}
 MODEL_INPUT_LENGTH = 500
 
+# New replies are numbered in this many interleaved series, so that no task has to number them all.
+_ID_SERIES = 1 << 16
+
 
 def model_input() -> Column:
     """What a sentiment model sees of an email: the start of its body, or of its subject if it has no body."""
@@ -41,9 +46,20 @@ def score_sentiment(emails: DataFrame, replies: DataFrame) -> DataFrame:
     return joined.withColumns(filled | {"is_fallback": is_fallback})
 
 
+def score_few(emails: DataFrame, replies: DataFrame) -> DataFrame:
+    """`score_sentiment` for a small part of the index. The rest of the log is neither shuffled nor parsed."""
+    stored = materialize(emails, "emails-to-rate")
+    return score_sentiment(stored, KeyFilter(stored, ["email_id"]).maybe(replies))
+
+
 def ask_sentiment(index: DataFrame, replies: DataFrame, model: TextModel = offline.rate_sentiment) -> DataFrame:
-    """New log rows from the model, for just those emails whose latest reply is missing or unusable."""
-    reply_id = F.monotonically_increasing_id() + (replies.agg(F.max("reply_id")).first()[0] or 0) + 1
+    """New log rows from the model, for just those emails whose latest reply is missing or unusable.
+
+    Their ids lie above all in the log, and depend only on which emails are asked about.
+    """
+    series = F.pmod(F.xxhash64("email_id"), F.lit(_ID_SERIES))
+    place = F.row_number().over(Window.partitionBy(series).orderBy("email_id")).cast("bigint")
+    reply_id = (replies.agg(F.max("reply_id")).first()[0] or 0) + place * _ID_SERIES - series
     shown = index.select("email_id", model_input().alias("text"))
     unrated = shown.join(usable_sentiments(replies), "email_id", "left_anti")
     reply = generate(prompts.compose(prompts.SENTIMENT, email=F.col("text")), model)["text"]

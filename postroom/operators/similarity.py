@@ -1,14 +1,15 @@
 """Exact vector search within each request's own mail. Results are hits: request_id, rank, email_id, similarity."""
 
+import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postroom.functions.text import anywhere, or_null
 from postroom.functions.vectors import has_values
-from postroom.operators.blocks import Closeness, Cosine, best_pairs
-from postroom.operators.filters import meets_criteria
+from postroom.operators.blocks import Closeness, Cosine, Groups, Sieve, best_pairs
 from postroom.operators.prefilter import prefilter
 from postroom.operators.ranking import top_k
-from postroom.schemas import CRITERIA
 
 HIT_COLUMNS = ["request_id", "rank", "email_id", "similarity"]
 
@@ -42,6 +43,48 @@ def semantic_search(index: DataFrame, requests: DataFrame, k: int = TOP_HITS) ->
     return as_hits(best_pairs(as_probes(requests), emails, ["user_id"], Cosine, SIMILARITY_WEIGHTS, k), k)
 
 
+class _CriteriaSieve(Sieve):
+    """`filters.meets_criteria` on arrays, for the probes that have `wanted`. Their ties go to the newest email."""
+
+    def __init__(self, groups: Groups):
+        super().__init__(groups)
+        self.emails = groups.streamed
+        self.wanted = groups.held["wanted"].to_pylist()
+        self.is_narrowed = np.asarray(groups.held["wanted"].is_valid())
+        newest_first = pc.sort_indices(self.emails, [("sent_at", "descending"), ("email_id", "ascending")])
+        self.by_recency = np.argsort(newest_first)
+
+    def admitted(self, probe: int, members: slice) -> np.ndarray:
+        tests = {
+            "is_important": ("is_important", pc.equal),
+            "from_date": ("day", pc.greater_equal),
+            "to_date": ("day", pc.less_equal),
+            "sender": ("sender", pc.match_like),
+            "sender_domain": ("sender_domain", pc.match_like),
+        }
+        passing = super().admitted(probe, members)
+        for criterion, (column, test) in tests.items():
+            if (value := self.wanted[probe][criterion]) is not None:
+                passing &= np.asarray(test(self.emails[column][members], value).fill_null(False))
+        return passing
+
+    def precedence(self, probe_rows: np.ndarray, member_rows: np.ndarray) -> np.ndarray:
+        return np.where(self.is_narrowed[probe_rows], self.by_recency[member_rows], self.by_id[member_rows])
+
+
+def best_matching_pairs(
+    index: DataFrame, requests: DataFrame, k: int, threshold: float, is_hybrid: Column
+) -> DataFrame:
+    """About `k` scored pairs per request and task. The criteria of hybrid requests are tested before any score."""
+    patterns = [anywhere(F.lower(or_null(name))).alias(name) for name in ("sender", "sender_domain")]
+    days = [F.unix_date(name).alias(name) for name in ("from_date", "to_date")]
+    wanted = F.when(is_hybrid, F.struct("is_important", *days, *patterns)).alias("wanted")
+    probes = as_probes(requests, wanted, floor=F.when(is_hybrid, threshold))
+    emails = as_members(index, requests, "sender", "sender_domain", "sent_at", "is_important", *SIMILARITY_WEIGHTS)
+    tested = {name: F.lower(name) for name in ("sender", "sender_domain")} | {"day": F.unix_date(F.to_date("sent_at"))}
+    return best_pairs(probes, emails.withColumns(tested), ["user_id"], Cosine, SIMILARITY_WEIGHTS, k, _CriteriaSieve)
+
+
 def hybrid_search(
     index: DataFrame,
     requests: DataFrame,
@@ -53,15 +96,9 @@ def hybrid_search(
 
     Requests for which `only_where` is not true get `semantic_search` instead, in the same pass over the vectors.
     """
-    is_hybrid = F.lit(True) if only_where is None else only_where
-    criteria = F.when(is_hybrid, F.struct(*CRITERIA)).alias("wanted")
-    probes = as_probes(requests, criteria, floor=F.when(is_hybrid, threshold))
-    tested = ["sender", "sender_domain", "sent_at", "is_important"]
-    emails = as_members(index, requests, *tested, *SIMILARITY_WEIGHTS)
-    # A score costs less than a text match, so the threshold goes first and the criteria test what is left.
-    pairs = best_pairs(probes, emails, ["user_id"], Cosine, SIMILARITY_WEIGHTS, k)
+    pairs = best_matching_pairs(index, requests, k, threshold, F.lit(True) if only_where is None else only_where)
     wanted = F.col("wanted")
-    passing = pairs.where(wanted.isNull() | ((F.col("score") >= threshold) & meets_criteria(wanted)))
+    passing = pairs.where(wanted.isNull() | (F.col("score") >= threshold))
     return as_hits(passing, k, F.when(wanted.isNotNull(), F.col("sent_at")).desc_nulls_last())
 
 

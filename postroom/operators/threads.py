@@ -8,7 +8,7 @@ from postroom.functions.mime import last_header
 from postroom.functions.text import or_null
 from postroom.operators.exports import MESSAGE_KEY
 from postroom.operators.skew import KeySplit, RangeSplit
-from postroom.sources.folders import materialize
+from postroom.sources.folders import materialize, scratch_folder, temporary_tables
 
 # Each pass follows this many stored pointers, which multiplies the distance that they span by one more than that.
 JUMPS_PER_PASS = 3
@@ -50,16 +50,19 @@ def _find_roots(parents: DataFrame) -> DataFrame:
     every jump, so a pass that finds one jumps only once.
     """
     start = {"root_id": F.col("parent_id"), "depth": F.lit(1), "done": F.lit(False)}
-    climbing = materialize(parents.withColumns(start), "thread-pointers")
-    arrived = climbing.limit(0)
-    while not climbing.isEmpty():
-        pointers = climbing.unionByName(arrived)
-        ancestors = KeySplit(climbing, _THREAD)
-        for _ in range(1 if ancestors.pieces else JUMPS_PER_PASS):
-            climbing = _jump(climbing, pointers, ancestors)
-        moved = materialize(climbing, "thread-pointers")
-        arrived, climbing = arrived.unionByName(moved.where("done")), moved.where(~F.col("done"))
-    return arrived.drop("done")
+    roots = scratch_folder(parents.sparkSession, "thread-roots")
+    with temporary_tables():
+        climbing = materialize(parents.withColumns(start), "thread-pointers")
+        arrived = climbing.limit(0)
+        while not climbing.isEmpty():
+            pointers = climbing.unionByName(arrived)
+            ancestors = KeySplit(climbing, _THREAD)
+            for _ in range(1 if ancestors.pieces else JUMPS_PER_PASS):
+                climbing = _jump(climbing, pointers, ancestors)
+            moved = materialize(climbing, "thread-pointers")
+            arrived, climbing = arrived.unionByName(moved.where("done")), moved.where(~F.col("done"))
+        arrived.write.parquet(roots.path)
+    return roots.read(dict(arrived.dtypes)).drop("done")
 
 
 def reply_threads(raw: DataFrame) -> DataFrame:

@@ -1,24 +1,25 @@
 """The job that answers questions by retrieval strategy and keeps their sources."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from postroom.models import offline
 from postroom.models.inference import TextModel
-from postroom.operators.answers import answer_from_sources, find_sources
-from postroom.operators.contexts import EMAILS_PER_PROMPT
+from postroom.operators.answers import PROMPT_CHARACTERS, answer_from_sources, find_sources
 from postroom.schemas import VECTOR_WIDTH
 from postroom.sources.store import Store
 
 
 def answer_by_strategy(
-    questions: DataFrame, turns: DataFrame, store: Store, model: TextModel = offline.answer, width: int = VECTOR_WIDTH
+    questions: DataFrame,
+    turns: DataFrame,
+    store: Store,
+    model: TextModel = offline.answer,
+    width: int = VECTOR_WIDTH,
+    budget: int = PROMPT_CHARACTERS,
 ) -> DataFrame:
     """Return one answer per question, and append all of its ranked sources to `store.answer_sources`.
 
     A filter can match a whole mailbox, so the sources are rows under the question's id and not a list in its answer.
     """
-    sources = find_sources(questions, store.index.read(), width)
-    prompted = F.when(F.col("rank") <= EMAILS_PER_PROMPT, F.col("excerpt"))
-    batch = store.answer_sources.append(sources.withColumn("excerpt", prompted))
-    return answer_from_sources(questions, store.answer_sources.read_batch(batch), turns, model)
+    batch = store.answer_sources.append(find_sources(questions, store.index.read(), width))
+    return answer_from_sources(questions, store.answer_sources.read_batch(batch), turns, model, budget)

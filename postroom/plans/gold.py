@@ -46,12 +46,14 @@ def export_gold(store: Store, target: ReportingTable | None = None) -> DataFrame
 
 
 def run_gated_gold(store: Store, target: ReportingTable | None = None) -> DataFrame:
-    """Report on every day, then build and export gold for the days that pass; return each day with what it got."""
-    bronze = store.lake.read()
+    """Report on every day, then build and export gold for the days that pass; return each day with what it got.
+
+    The reporting table gets just the days whose latest verdict is PASS, whatever else the gold layer still holds.
+    """
+    bronze, target = store.lake.read(), target or store.reporting
     store.daily_reports.replace_dates(daily_quality_gate(bronze))
     verdicts = store.daily_reports.read().select("email_date", "overall_score", "status")
-    store.gold.replace_dates(daily_summary(_on_dates(bronze, verdicts.where(F.col("status") == "PASS"))))
-    published = export_gold(store, target).withColumn("status", F.lit("PASS"))
-    return verdicts.join(published, ["email_date", "status"], "left").select(
-        *verdicts.columns, *published.drop(*verdicts.columns).columns
-    )
+    passing = verdicts.where(F.col("status") == "PASS")
+    store.gold.replace_dates(daily_summary(_on_dates(bronze, passing)))
+    target.overwrite(store.gold.read().join(passing, "email_date", "left_semi"))
+    return verdicts.join(target.read(), "email_date", "left")

@@ -1,23 +1,30 @@
-"""The job that expires old mail from a lake."""
+"""The jobs that keep a lake small: expiring old mail, and compacting what is left."""
 
+import logging
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postroom.functions.text import is_filled
 from postroom.functions.times import day_of
+from postroom.operators.ranking import first_per_group
+from postroom.sources.folders import materialize
 from postroom.sources.lake import Lake, retention_day
 
+log = logging.getLogger(__name__)
+
 RETENTION_DAYS = 30
 
 
 def apply_retention(lake: Lake, as_of: datetime, days: int = RETENTION_DAYS) -> DataFrame:
     """Expire the rows from more than `days` days back; return, per mailbox, what the lake holds and what it lost.
 
-    Expiry is one atomic step, after which no reader of the lake opens the old folders. Reclaiming their space is left
-    to the storage's own lifecycle rules, because this library never deletes stored mail.
+    Expiry is one atomic step, after which neither `read` nor `stream` gives the old rows. Files of earlier runs are
+    left to the storage's own lifecycle rules, because a run deletes only what it has written itself.
     """
-    before = lake.read().select("user_email")
+    before = materialize(lake.read().groupBy("user_email").agg(F.count("*").alias("rows_before")), "lake-sizes")
     lake.expire_before(day_of(as_of) - timedelta(days=days))
     after = lake.read().select("user_email", retention_day().alias("kept_day"))
     kept = F.count("kept_day")
@@ -26,7 +33,37 @@ def apply_retention(lake: Lake, as_of: datetime, days: int = RETENTION_DAYS) ->
         .groupBy("user_email")
         .agg(
             kept.alias("kept_rows"),
-            (F.count_if(F.isnull("kept_day")) - kept).alias("removed_rows"),
+            (F.sum("rows_before") - kept).alias("removed_rows"),
             F.min("kept_day").alias("oldest_kept_day"),
         )
     )
+
+
+class Compaction(NamedTuple):
+    """The rows of a lake, and the files that hold them."""
+
+    rows_before: int
+    files_before: int
+    rows_after: int
+    files_after: int
+
+
+def first_deliveries(bronze: DataFrame) -> DataFrame:
+    """The earliest stored row of each mailbox and id. Rows that lack either all stay."""
+    is_known = is_filled("user_email") & is_filled("id")
+    firsts = first_per_group(bronze.where(is_known), ["user_email", "id"], ["processed_at"])
+    return firsts.unionByName(bronze.where(~is_known))
+
+
+def _rows_and_files(lake: Lake) -> tuple[int, int]:
+    files = lake.read().select(F.input_file_name().alias("file"))
+    return tuple(files.agg(F.count("*"), F.count_distinct("file")).first())
+
+
+def compact(lake: Lake) -> Compaction:
+    """Rewrite the lake into few files, without redeliveries. A run that stops changes nothing."""
+    before = _rows_and_files(lake)
+    lake.rewrite(first_deliveries)
+    report = Compaction(*before, *_rows_and_files(lake))
+    log.info("compacted the lake: %s", report)
+    return report

@@ -1,4 +1,4 @@
-"""Every job and report as a function of a session and the folder of input tables.
+"""Every job and report as a function of a session and the folder of input tables, or a store's current tables.
 
 Jobs that write do so to a new store in the shared folder and return what they read back from it. Beside each module,
 a `*_sql` module states the same results in DuckDB's SQL, where SQL can state them; the tests compare the two.

@@ -8,65 +8,61 @@ from postroom.models import offline
 from postroom.models.inference import TextModel
 from postroom.operators import briefing, sentiment, writing
 from postroom.queries import AS_OF
-from postroom.sources import replay
 from postroom.sources.store import Store
-from postroom.sources.tables import Tables
-from postroom.streaming.inbox import alert_on_escalation
-from postroom.streaming.running import wait_for
+from postroom.sources.tables import Source, open_tables
+from postroom.streaming.inbox import run_alerts
 
 
-def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_sentiment(spark: SparkSession, source: Source) -> DataFrame:
     """Every indexed email's sentiment from the logged replies; neutral where the model failed."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     shown = tables["email_index"].select("email_id", sentiment.model_input().alias("model_input"))
     return sentiment.score_sentiment(shown, tables["sentiment_replies"])
 
 
-def fill_sentiment_gaps(spark: SparkSession, data_dir: str, model: TextModel = offline.rate_sentiment) -> DataFrame:
+def fill_sentiment_gaps(spark: SparkSession, source: Source, model: TextModel = offline.rate_sentiment) -> DataFrame:
     """New rows for the reply log, from asking the model about just the emails that have no usable reply."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return sentiment.ask_sentiment(tables["email_index"], tables["sentiment_replies"], model)
 
 
-def period_top_senders(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def period_top_senders(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Each user's three most frequent senders of today, yesterday and the last week."""
-    return briefing.period_top_senders(Tables(spark, data_dir)["email_index"], as_of)
+    return briefing.period_top_senders(open_tables(spark, source)["email_index"], as_of)
 
 
-def sentiment_mix(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def sentiment_mix(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """The mood of each user's 20 newest emails of each period."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return briefing.sentiment_mix(tables["email_index"], tables["sentiment_replies"], as_of)
 
 
-def action_required(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def action_required(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """The important emails among each user's five newest of each period."""
-    return briefing.action_required(Tables(spark, data_dir)["email_index"], as_of)
+    return briefing.action_required(open_tables(spark, source)["email_index"], as_of)
 
 
-def period_statistics(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def period_statistics(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """One statistics record per user and period."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     records = briefing.period_statistics(tables["email_index"], tables["sentiment_replies"], tables["app_users"], as_of)
     return records.drop("action_subjects")
 
 
-def morning_briefing(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def morning_briefing(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Every user's briefing on today's mail."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return briefing.morning_briefing(tables["email_index"], tables["sentiment_replies"], tables["app_users"], as_of)
 
 
-def summarize_messages(spark: SparkSession, data_dir: str, model: TextModel = offline.summarize) -> DataFrame:
+def summarize_messages(spark: SparkSession, source: Source, model: TextModel = offline.summarize) -> DataFrame:
     """A summary of every indexed email, with action points, urgency and sentiment."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return writing.summarize_messages(tables["email_index"], tables["sentiment_replies"], model)
 
 
-def escalation_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the index in order of sending, with a restart on the way, and give the alerts raised."""
-    store = Store.scratch(spark, data_dir)
-    emails = store.tables["email_index"].select("email_id", "user_id", "sender", "sent_at").dropna(subset="sent_at")
-    for arrived in replay.in_time_order(emails, "sent_at"):
-        wait_for(alert_on_escalation(arrived, store))
+def escalation_alert_stream(spark: SparkSession, source: Source) -> DataFrame:
+    """Stream the index in order of sending, and give the alerts raised."""
+    store = Store.scratch(spark, source)
+    run_alerts(store.tables.stream("email_index"), store)
     return store.alerts.read()

@@ -4,28 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postroom.models import offline
-from postroom.models.inference import Embedder, Tokenizer, embed_chunked
+from postroom.models.inference import Embedder, TextModel, Tokenizer, embed_chunked
 from postroom.operators import filters, indexing
+from postroom.operators.sentiment import score_sentiment
 from postroom.plans import indexing as indexing_jobs
 from postroom.schemas import EMAIL_INDEX
-from postroom.sources import replay, vector_files
+from postroom.sources import vector_files
 from postroom.sources.folders import scratch_folder
 from postroom.sources.store import Store
-from postroom.sources.tables import Tables
-from postroom.streaming.running import wait_for
-from postroom.streaming.search import keep_index
+from postroom.sources.tables import Source, open_tables
+from postroom.streaming.search import run_indexing
 
 
 def index_new_emails(
-    spark: SparkSession, data_dir: str, user_id: str | None = None, embedder: Embedder = offline.hash_tokens
+    spark: SparkSession, source: Source, user_id: str | None = None, embedder: Embedder = offline.hash_tokens
 ) -> DataFrame:
     """Index the registered users' new lake mail, and give the rows appended."""
-    return indexing_jobs.index_new_emails(Store.scratch(spark, data_dir), user_id, embedder).select(*EMAIL_INDEX)
+    return indexing_jobs.index_new_emails(Store.scratch(spark, source), user_id, embedder).select(*EMAIL_INDEX)
 
 
-def bulk_load_index(spark: SparkSession, data_dir: str, embedder: Embedder = offline.hash_tokens) -> DataFrame:
+def bulk_load_index(spark: SparkSession, source: Source, embedder: Embedder = offline.hash_tokens) -> DataFrame:
     """Load all new lake mail into the index with its whole text, and describe the rows appended."""
-    return indexing_jobs.bulk_load_index(Store.scratch(spark, data_dir), embedder).added.select(
+    return indexing_jobs.bulk_load_index(Store.scratch(spark, source), embedder).added.select(
         "email_id",
         "sender",
         "receiver",
@@ -37,49 +37,64 @@ def bulk_load_index(spark: SparkSession, data_dir: str, embedder: Embedder = off
     )
 
 
-def index_emails_stream(spark: SparkSession, data_dir: str, embedder: Embedder = offline.hash_tokens) -> DataFrame:
-    """Replay the lake into the index, with a restart on the way, and describe the rows appended."""
-    store = Store.scratch(spark, data_dir)
-    for arrived in replay.in_time_order(store.tables["bronze_emails"], "processed_at"):
-        wait_for(keep_index(arrived, store, embedder))
+def index_emails_stream(spark: SparkSession, source: Source, embedder: Embedder = offline.hash_tokens) -> DataFrame:
+    """Stream the lake into the index in the order of storing, and describe the rows appended."""
+    store = Store.scratch(spark, source)
+    run_indexing(store.tables.stream("bronze_emails"), store, embedder)
     length = F.length("body").alias("body_length")
     return store.index.appended().select("email_id", "user_id", "indexed_at", "is_important", length, "body_embedding")
 
 
-def index_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_new_mail(
+    spark: SparkSession,
+    source: Source,
+    embedder: Embedder = offline.hash_tokens,
+    model: TextModel = offline.rate_sentiment,
+) -> DataFrame:
+    """Index the waiting mail and complete the sentiment log, and give every indexed email's latest reply."""
+    store = Store.scratch(spark, source)
+    added = indexing_jobs.index_new_emails(store, embedder=embedder).select("email_id", F.lit(True).alias("is_new"))
+    asked = indexing_jobs.complete_sentiment_log(store, model=model).select("email_id", F.lit(True).alias("asked"))
+    emails, replies = store.index.read().select("email_id"), store.sentiment_log.read()
+    for part in (added, asked, replies.groupBy("email_id").agg(F.max("reply_id").alias("reply_id"))):
+        emails = emails.join(part, "email_id", "left")
+    return score_sentiment(emails.fillna(False), replies).select(*emails.columns, "sentiment", "score")
+
+
+def index_backlog(spark: SparkSession, source: Source) -> DataFrame:
     """Per mailbox, what of the lake is indexed, for whom, and what still waits."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return indexing.index_backlog(tables["bronze_emails"], tables["email_index"], tables["app_users"])
 
 
-def embed_messages(spark: SparkSession, data_dir: str, embedder: Embedder = offline.hash_tokens) -> DataFrame:
+def embed_messages(spark: SparkSession, source: Source, embedder: Embedder = offline.hash_tokens) -> DataFrame:
     """New vectors for the subject and body of every indexed email, as needed after a change of model."""
     vectors = {"subject": "subject_vector", "body": "body_vector"}
-    embedded = indexing.embed_columns(Tables(spark, data_dir)["email_index"], vectors, embedder)
+    embedded = indexing.embed_columns(open_tables(spark, source)["email_index"], vectors, embedder)
     return embedded.select("email_id", *vectors.values())
 
 
 def embed_chunked_bodies(
     spark: SparkSession,
-    data_dir: str,
+    source: Source,
     embedder: Embedder = offline.hash_tokens,
     tokenizer: Tokenizer = offline.TOKENIZER,
 ) -> DataFrame:
     """A vector for the body of every lake row, however long it is."""
-    bronze = Tables(spark, data_dir)["bronze_emails"]
+    bronze = open_tables(spark, source)["bronze_emails"]
     embedded = bronze.select("id", "user_email", embed_chunked("body", embedder, tokenizer).alias("mean"))
     return embedded.select("id", "user_email", "mean.*").withColumnRenamed("vector", "body_vector")
 
 
-def lookup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookup_messages(spark: SparkSession, source: Source) -> DataFrame:
     """Index metadata and vectors for every id in the sync checkpoints."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     ids = tables["seen_messages"].withColumnRenamed("message_id", "email_id")
     return filters.lookup_messages(tables["email_index"], ids)
 
 
-def export_vectors_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_vectors_csv(spark: SparkSession, source: Source) -> DataFrame:
     """Export the index's metadata and vectors to CSV, and give what those files hold."""
     path = scratch_folder(spark, "vectors-csv").path
-    vector_files.write_vectors_csv(Tables(spark, data_dir)["email_index"], path)
+    vector_files.write_vectors_csv(open_tables(spark, source)["email_index"], path)
     return vector_files.read_vectors_csv(spark, path)

@@ -1,5 +1,6 @@
 """The results of `index` in DuckDB's SQL, with the offline embedder."""
 
+from postroom.queries.briefings_sql import SENTIMENTS
 from postroom.queries.common_sql import SPACES, bare_address
 
 
@@ -7,7 +8,7 @@ def _tokens(text: str) -> str:
     return f"[t FOR t IN regexp_split_to_array(coalesce({text}, ''), '{SPACES}') IF t <> '']"
 
 
-def _with_vector(rows: str, text: str, name: str, chunk_tokens: int = 10**9) -> str:
+def with_vector(rows: str, text: str, name: str, chunk_tokens: int = 10**9) -> str:
     """The rows with `name`, the mean of their text's chunk vectors, and with its token and chunk counts."""
     return f"""(
     WITH numbered AS MATERIALIZED (SELECT row_number() OVER () AS n, {_tokens(text)} AS tokens, * FROM {rows}),
@@ -26,7 +27,7 @@ def _with_vector(rows: str, text: str, name: str, chunk_tokens: int = 10**9) ->
 
 
 def _with_both_vectors(rows: str, chunk_tokens: int = 10**9) -> str:
-    return _with_vector(_with_vector(rows, "subject", "of_subject", chunk_tokens), "body", "of_body", chunk_tokens)
+    return with_vector(with_vector(rows, "subject", "of_subject", chunk_tokens), "body", "of_body", chunk_tokens)
 
 
 def _first_deliveries(join: str) -> str:
@@ -53,7 +54,7 @@ FROM {_with_both_vectors(_CUT_ROWS)}
 STREAMABLE_ROWS = f"""
 SELECT DISTINCT id AS email_id, user_id, processed_at AS indexed_at, is_important, length(body)::INT AS body_length,
     body_embedding
-FROM {_with_vector(_CUT_ROWS, "body", "body_embedding")}
+FROM {with_vector(_CUT_ROWS, "body", "body_embedding")}
 """
 
 LOADABLE_ROWS = f"""
@@ -73,7 +74,7 @@ SELECT email_id, of_subject AS subject_vector, of_body AS body_vector FROM {_wit
 
 CHUNKED_BODY_VECTORS = f"""
 SELECT id, user_email, body_vector_tokens AS token_count, body_vector_chunks AS chunk_count, body_vector
-FROM {_with_vector("bronze_emails", "body", "body_vector", 2000)}
+FROM {with_vector("bronze_emails", "body", "body_vector", 2000)}
 """
 
 BACKLOG = """
@@ -92,3 +93,26 @@ FROM email_index
 """
 
 CHECKPOINTED_EMAILS = f"{EXPORTED_VECTORS} WHERE email_id IN (SELECT message_id FROM seen_messages)"
+
+
+def _occurring(words: str) -> str:
+    return f"len([w FOR w IN {words.split()} IF contains(lower(model_input), w)])"
+
+
+COMPLETED_SENTIMENTS = f"""
+SELECT email_id, is_new, is_fallback AS asked,
+    CASE WHEN NOT asked THEN sentiment WHEN p > n THEN 'positive' WHEN n > p THEN 'negative' ELSE 'neutral' END
+        AS sentiment,
+    if(asked, (p + 1) / (p + n + 2), score) AS score
+FROM (
+    SELECT *, {_occurring("thanks happy excellent love merci")} AS p,
+        {_occurring("disappointed unacceptable broken frustrated regret")} AS n
+    FROM (
+        SELECT *, false AS is_new FROM ({SENTIMENTS})
+        UNION ALL BY NAME
+        SELECT DISTINCT id AS email_id, left(if(body = '', subject, body), 500) AS model_input, true AS is_fallback,
+            true AS is_new
+        FROM {_CUT_ROWS}
+    )
+)
+"""

@@ -96,3 +96,27 @@ SELECT user_id, (SELECT count(*) FROM published WHERE user_email = email) AS ext
     (SELECT count(*) FROM appended a WHERE a.user_id = u.user_id) AS newly_indexed, status AS quality_status
 FROM app_users u LEFT JOIN ({advisory_scores("user_email AS email", "lake")}) USING (email)
 """
+
+_DECLARED = "['labels', 'message_id', 'user_email', 'sender', 'recipient', 'subject', 'body', 'timestamp']"
+
+SCHEMA_DRIFT = f"""
+WITH objects AS (
+    SELECT *, enqueued_at::DATE AS queue_date, count(*) OVER (PARTITION BY enqueued_at::DATE) AS total
+    FROM (SELECT *, {json_object("record_json")} AS j FROM mail_queue) WHERE j IS NOT NULL
+), members AS (
+    SELECT record_id, m.key AS field,
+        CASE WHEN m.type = 'VARCHAR' THEN 'string' WHEN m.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+            ELSE lower(m.type) END AS json_type
+    FROM objects, json_each(j) m
+    QUALIFY {rank("record_id, m.key", "m.id DESC")} = 1
+    UNION ALL
+    SELECT record_id, unnest([name FOR name IN {_DECLARED} IF NOT list_contains(json_keys(j), name)]), 'absent'
+    FROM objects
+)
+SELECT queue_date, field, json_type, count(*) AS record_count, count(*) / any_value(total) AS share,
+    min(min(enqueued_at)) OVER (PARTITION BY field, json_type) AS first_seen,
+    CASE WHEN NOT list_contains({_DECLARED}, field) THEN 'unknown' WHEN json_type IN ('null', 'absent') THEN 'missing'
+        WHEN json_type = if(field = 'labels', 'array', 'string') THEN 'ok' ELSE 'retyped' END AS status
+FROM members JOIN objects USING (record_id)
+GROUP BY queue_date, field, json_type
+"""

@@ -3,112 +3,122 @@
 from datetime import datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from postroom.functions.times import day_of
 from postroom.operators import quality, rollups, trends
 from postroom.plans import gold
 from postroom.plans.quality import check_lake, gate_lake
-from postroom.plans.retention import apply_retention
+from postroom.plans.retention import apply_retention, compact
 from postroom.queries import AS_OF
 from postroom.sources.folders import scratch_folder
 from postroom.sources.lake import BY_BUCKET, BY_DAY, Lake
 from postroom.sources.store import Store
-from postroom.sources.tables import Tables
+from postroom.sources.tables import Source, open_tables
 
 SHARED_MAILBOX = "helpdesk@veltrano.example"
 
 
-def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir)["bronze_emails"]
+def _bronze(spark: SparkSession, source: Source) -> DataFrame:
+    return open_tables(spark, source)["bronze_emails"]
 
 
 def bronze_quality_check(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, mailbox: str | None = None
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, mailbox: str | None = None
 ) -> DataFrame:
     """The advisory quality scores of the whole lake and of each mailbox."""
-    return check_lake(Store.scratch(spark, data_dir), as_of, mailbox).drop("checked_at")
+    return check_lake(Store.scratch(spark, source), as_of, mailbox).drop("checked_at")
 
 
-def quality_by_mailbox_day(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def quality_by_mailbox_day(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """The advisory quality scores of each mailbox and day, to locate a problem."""
-    return quality.quality_report(_bronze(spark, data_dir), as_of, by=["user_email", "email_date"])
+    return quality.quality_report(_bronze(spark, source), as_of, by=["user_email", "email_date"])
 
 
-def quality_gate_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def quality_gate_report(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Run the quality gate over the lake, and give its JSON report as a row."""
-    return gate_lake(Store.scratch(spark, data_dir), as_of).drop("checked_at")
+    return gate_lake(Store.scratch(spark, source), as_of).drop("checked_at")
 
 
-def hourly_domain_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_domain_stats(spark: SparkSession, source: Source) -> DataFrame:
     """Volume, mean length and subjects per hour and sender domain."""
-    return rollups.domain_window_stats(_bronze(spark, data_dir))
+    return rollups.domain_window_stats(_bronze(spark, source))
 
 
-def hourly_domain_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_domain_subjects(spark: SparkSession, source: Source) -> DataFrame:
     """How often each subject came from each sender domain in each hour."""
-    return rollups.domain_window_subjects(_bronze(spark, data_dir))
+    return rollups.domain_window_subjects(_bronze(spark, source))
 
 
-def daily_top_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_top_domains(spark: SparkSession, source: Source) -> DataFrame:
     """The ten domains that sent most on each day."""
-    return rollups.daily_top_domains(_bronze(spark, data_dir))
+    return rollups.daily_top_domains(_bronze(spark, source))
 
 
-def mailbox_busiest_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+def mailbox_busiest_hour(spark: SparkSession, source: Source) -> DataFrame:
     """Each mailbox's daily volume and busiest hour."""
-    timed = _bronze(spark, data_dir).dropna(subset=["user_email", "email_timestamp"])
+    timed = _bronze(spark, source).dropna(subset=["user_email", "email_timestamp"])
     return rollups.daily_busiest_hour(timed, by=["user_email"])
 
 
-def gold_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def gold_daily_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Build the gold layer, and give it."""
-    return gold.build_gold(Store.scratch(spark, data_dir))
+    return gold.build_gold(Store.scratch(spark, source))
 
 
-def gold_incremental_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def gold_incremental_refresh(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Build gold as last night's run did, bring it up to date, and give it with what the refresh changed."""
     last_run = datetime.combine(day_of(as_of) - timedelta(days=1), time()) + quality.NIGHTLY_RUN_AFTER
-    store = Store.scratch(spark, data_dir)
+    store = Store.scratch(spark, source)
     gold.build_gold(store, until=last_run)
     return gold.refresh_gold(store, since=last_run)
 
 
-def gated_gold_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def gated_gold_run(spark: SparkSession, source: Source) -> DataFrame:
     """Gate, build and export every day, and give each day's verdict with what was published for it."""
-    return gold.run_gated_gold(Store.scratch(spark, data_dir))
+    return gold.run_gated_gold(Store.scratch(spark, source))
 
 
-def read_mailbox_from_lake(spark: SparkSession, data_dir: str, mailbox: str | None = SHARED_MAILBOX) -> DataFrame:
+def read_mailbox_from_lake(spark: SparkSession, source: Source, mailbox: str | None = SHARED_MAILBOX) -> DataFrame:
     """Store the lake in mailbox buckets, and load one mailbox from it, or everything for None."""
     lake = Lake(scratch_folder(spark, "lake"), BY_BUCKET)
-    lake.store(_bronze(spark, data_dir))
+    lake.append(_bronze(spark, source))
     return lake.read(mailbox).select(
         "id", "user_email", "email_date", "sender", "subject", "email_timestamp", "processed_at", "email_length"
     )
 
 
-def bronze_retention(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def bronze_retention(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Store a copy of the lake by day, expire its old days, and account for them per mailbox."""
     lake = Lake(scratch_folder(spark, "lake"), BY_DAY)
-    lake.store(_bronze(spark, data_dir))
+    lake.append(_bronze(spark, source))
     return apply_retention(lake, as_of)
 
 
-def thirty_day_patterns(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def compact_lake(spark: SparkSession, source: Source) -> DataFrame:
+    """Store a copy of the lake in three appends, compact it, and give the rows that are left."""
+    lake, bronze = Lake(scratch_folder(spark, "lake"), BY_BUCKET), _bronze(spark, source)
+    for part in range(3):
+        lake.append(bronze.where(F.pmod(F.xxhash64("processed_at"), F.lit(3)) == part))
+    compact(lake)
+    return lake.read().select(bronze.columns)
+
+
+def thirty_day_patterns(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Each mailbox's habits over the last 30 days."""
-    return trends.mailbox_patterns(_bronze(spark, data_dir), as_of)
+    return trends.mailbox_patterns(_bronze(spark, source), as_of)
 
 
-def domain_volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def domain_volume_spikes(spark: SparkSession, source: Source) -> DataFrame:
     """The days on which a domain sent far more than in its previous week."""
-    return trends.domain_volume_spikes(_bronze(spark, data_dir))
+    return trends.domain_volume_spikes(_bronze(spark, source))
 
 
-def approx_distinct_senders(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_distinct_senders(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated distinct senders and mailboxes per day, and senders per trailing week."""
-    return trends.approx_distinct_senders(_bronze(spark, data_dir))
+    return trends.approx_distinct_senders(_bronze(spark, source))
 
 
-def approx_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_ingest_lag(spark: SparkSession, source: Source) -> DataFrame:
     """Each day's estimated median and tail delay between sending and storing."""
-    return trends.approx_ingest_lag(_bronze(spark, data_dir))
+    return trends.approx_ingest_lag(_bronze(spark, source))

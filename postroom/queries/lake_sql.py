@@ -165,3 +165,11 @@ INGEST_LAGS = """
 SELECT processed_at::DATE AS processed_date, list((epoch_us(processed_at) - epoch_us(email_timestamp)) / 1e6) AS lags
 FROM bronze_emails WHERE email_timestamp IS NOT NULL GROUP BY 1
 """
+
+# This lists every row that may stay: of a message's tied deliveries, the job keeps any one.
+COMPACTED_ROWS = """
+SELECT DISTINCT * FROM bronze_emails WHERE user_email <> '' AND id <> ''
+QUALIFY rank() OVER (PARTITION BY user_email, id ORDER BY processed_at) = 1
+UNION ALL
+SELECT * FROM bronze_emails WHERE (user_email <> '' AND id <> '') IS NOT TRUE
+"""

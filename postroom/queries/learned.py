@@ -8,46 +8,51 @@ from postroom.functions.times import monday_of
 from postroom.learning import mail, questions, topics
 from postroom.operators import neighbours
 from postroom.queries import AS_OF
-from postroom.sources.tables import Tables
+from postroom.sources.tables import Source, open_tables
 
 
-def cluster_email_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def cluster_email_topics(spark: SparkSession, source: Source) -> DataFrame:
     """All indexed mail in 16 topics."""
-    return topics.cluster_topics(Tables(spark, data_dir)["email_index"])
+    return topics.cluster_topics(open_tables(spark, source)["email_index"])
 
 
-def approx_semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_semantic_search(spark: SparkSession, source: Source) -> DataFrame:
     """Each request's five most similar emails, without scoring a large mailbox in full."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return neighbours.approx_semantic_search(tables["email_index"], tables["search_requests"])
 
 
-def approx_similar_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_similar_emails(spark: SparkSession, source: Source) -> DataFrame:
     """Each email's five most similar emails in its mailbox."""
-    return neighbours.approx_similar_emails(Tables(spark, data_dir)["email_index"])
+    return neighbours.approx_similar_emails(open_tables(spark, source)["email_index"])
 
 
-def learn_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_sentiment(spark: SparkSession, source: Source) -> DataFrame:
     """Every indexed email's sentiment from a model that imitates the hosted one."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return mail.learn_sentiment(tables["email_index"], tables["sentiment_replies"])
 
 
-def learn_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_importance(spark: SparkSession, source: Source) -> DataFrame:
     """Every indexed email's likelihood of being important."""
-    return mail.learn_importance(Tables(spark, data_dir)["email_index"])
+    return mail.learn_importance(open_tables(spark, source)["email_index"])
 
 
-def learn_spam(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def learn_spam(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Spam scores for the mail stored this week, from a filter learned on all earlier mail."""
-    return mail.learn_spam(Tables(spark, data_dir)["bronze_emails"], datetime.combine(monday_of(as_of), time()))
+    return mail.learn_spam(open_tables(spark, source)["bronze_emails"], datetime.combine(monday_of(as_of), time()))
 
 
-def learn_question_router(spark: SparkSession, data_dir: str) -> DataFrame:
+def learn_question_router(spark: SparkSession, source: Source) -> DataFrame:
     """Every question's retrieval strategy from its text alone."""
-    return questions.learn_question_router(Tables(spark, data_dir)["chat_questions"])
+    return questions.learn_question_router(open_tables(spark, source)["chat_questions"])
 
 
-def learn_criteria_extraction(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def learn_criteria_extraction(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Every question's search criteria from its text alone."""
-    return questions.learn_criteria_extraction(Tables(spark, data_dir)["chat_questions"], as_of)
+    return questions.learn_criteria_extraction(open_tables(spark, source)["chat_questions"], as_of)
+
+
+def learn_dated_criteria(spark: SparkSession, source: Source) -> DataFrame:
+    """The search criteria of questions from many days, with 'last week' and the like read against the day of asking."""
+    return questions.learn_criteria_extraction(open_tables(spark, source)["dated_questions"])

@@ -9,97 +9,97 @@ from postroom.operators.records import parse_messages
 from postroom.plans import sync as sync_jobs
 from postroom.queries import AS_OF
 from postroom.sources.store import Store
-from postroom.sources.tables import Tables
+from postroom.sources.tables import Source, open_tables
 from postroom.streaming.inbox import keep_counters
 from postroom.streaming.running import wait_for
 
 
-def _export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Tables(spark, data_dir)["raw_messages"]
+def _export(spark: SparkSession, source: Source) -> DataFrame:
+    return open_tables(spark, source)["raw_messages"]
 
 
-def flatten_messages(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def flatten_messages(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Sender, recipient, subject, labels and UTC sent time of every exported message."""
-    return exports.flatten_messages(_export(spark, data_dir), as_of).drop("body")
+    return exports.flatten_messages(_export(spark, source), as_of).drop("body")
 
 
-def extract_plain_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_plain_bodies(spark: SparkSession, source: Source) -> DataFrame:
     """The cleaned plain-text body of every exported message."""
-    return exports.extract_plain_bodies(_export(spark, data_dir))
+    return exports.extract_plain_bodies(_export(spark, source))
 
 
-def extract_first_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_first_bodies(spark: SparkSession, source: Source) -> DataFrame:
     """A displayable body of every exported message, wherever in the MIME tree it lies."""
-    return exports.extract_first_bodies(_export(spark, data_dir))
+    return exports.extract_first_bodies(_export(spark, source))
 
 
-def recent_mail_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_mail_listing(spark: SparkSession, source: Source) -> DataFrame:
     """Each mailbox's ten newest messages with headers and body."""
-    return exports.recent_mail_listing(_export(spark, data_dir))
+    return exports.recent_mail_listing(_export(spark, source))
 
 
-def sync_candidates(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def sync_candidates(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """The messages that a routine sync would look at in each mailbox, seen or not."""
-    tables = Tables(spark, data_dir)
-    return sync.sync_candidates(tables["raw_messages"], tables["seen_messages"], as_of)
+    tables = open_tables(spark, source)
+    return sync.sync_candidates(tables["raw_messages"], tables["seen_messages"], as_of).drop("internal_date")
 
 
-def unseen_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def unseen_messages(spark: SparkSession, source: Source) -> DataFrame:
     """The exported mail that no sync has taken yet."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return sync.sync_backlog(tables["raw_messages"], tables["seen_messages"])
 
 
 def extract_mail_to_queue(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, mailbox: str | None = None
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, mailbox: str | None = None
 ) -> DataFrame:
     """Sync the connected mailboxes to the queue, and give the messages that were published."""
-    store = Store.scratch(spark, data_dir)
+    store = Store.scratch(spark, source)
     published = parse_messages(sync_jobs.extract_mail(store.tables["raw_messages"], store, as_of, mailbox))
     return published.select("user_email", "message_id", "sender", "recipient", "subject", "labels", "timestamp", "body")
 
 
-def update_sync_checkpoints(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def update_sync_checkpoints(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Merge the whole export into the checkpoints, and give each mailbox's totals."""
-    store = Store.scratch(spark, data_dir)
+    store = Store.scratch(spark, source)
     return sync_jobs.backfill_checkpoints(store.tables["raw_messages"], store, as_of)
 
 
-def refresh_user_sync(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def refresh_user_sync(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Request a sync for the users who need one, and give all accounts afterwards."""
-    store = Store.scratch(spark, data_dir)
+    store = Store.scratch(spark, source)
     return sync_jobs.refresh_user_sync(store.tables["raw_messages"], store, as_of)
 
 
-def weekly_activity(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def weekly_activity(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Each user's inbox volume on the seven days of this week."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return dashboard.weekly_activity(tables["raw_messages"], tables["app_users"], as_of)
 
 
-def weekly_top_senders(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def weekly_top_senders(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Each mailbox's ten most frequent inbox senders of this week."""
-    return dashboard.weekly_top_senders(_export(spark, data_dir), as_of)
+    return dashboard.weekly_top_senders(_export(spark, source), as_of)
 
 
-def inbox_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def inbox_dashboard(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Every user's dashboard record."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     return dashboard.inbox_dashboard(tables["raw_messages"], tables["app_users"], as_of)
 
 
-def inbox_counters_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def inbox_counters_stream(spark: SparkSession, source: Source) -> DataFrame:
     """Stream the export into the stored daily counters, and give those."""
-    store = Store.scratch(spark, data_dir)
+    store = Store.scratch(spark, source)
     wait_for(keep_counters(store.tables.stream("raw_messages"), store))
     return store.counters.read()
 
 
-def reply_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+def reply_threads(spark: SparkSession, source: Source) -> DataFrame:
     """Every message's place in its conversation."""
-    return threads.reply_threads(_export(spark, data_dir))
+    return threads.reply_threads(_export(spark, source))
 
 
-def reply_times(spark: SparkSession, data_dir: str) -> DataFrame:
+def reply_times(spark: SparkSession, source: Source) -> DataFrame:
     """How much of its inbox each mailbox answers, and how fast."""
-    return threads.reply_times(_export(spark, data_dir))
+    return threads.reply_times(_export(spark, source))

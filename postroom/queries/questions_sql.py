@@ -1,7 +1,8 @@
 """The results of `questions` in DuckDB's SQL; for the answering jobs, everything but the answer's wording."""
 
 from postroom.queries.briefings_sql import SENTIMENTS
-from postroom.queries.common_sql import json_object, json_string, real_day, stripped
+from postroom.queries.common_sql import TODAY, json_object, json_string, real_day, stripped
+from postroom.queries.index_sql import with_vector
 from postroom.queries.search_sql import (
     DESCRIBED_EMAILS,
     IMPORTANT_EMAILS,
@@ -117,3 +118,32 @@ LEFT JOIN (SELECT i.*, body FROM ({IMPORTANT_EMAILS}) i JOIN email_index USING (
     ON e.user_id = q.user_id AND route = 'important'
 GROUP BY 1, 2
 """
+
+OFFLINE_ROUTES = f"""
+WITH read AS (
+    SELECT question_id, vector, lower(coalesce(message, '')) AS said, unnest(['strategy', 'intent']) AS router,
+        [p FOR p IN ['today', 'yesterday', 'last_week'] IF contains(said, replace(p, '_', ' '))][1] AS named
+    FROM {with_vector("chat_questions", "message", "vector")}
+), routed AS (
+    SELECT *, CASE
+        WHEN router = 'intent' AND regexp_matches(said, 'good morning|briefing|what.*need.*know|morning summary')
+            THEN 'BRIEFING'
+        WHEN named IS NOT NULL AND contains(said, 'about') THEN 'HYBRID'
+        WHEN named IS NOT NULL THEN if(router = 'intent', 'TEMPORAL', 'FILTER_FIRST')
+        WHEN contains(said, 'important') THEN if(router = 'intent', 'IMPORTANT', 'FILTER_FIRST')
+        WHEN router = 'intent' THEN 'SEMANTIC'
+        ELSE if(contains(said, 'inbox'), 'GLOBAL_CONTEXT', 'SEMANTIC_FIRST') END AS route,
+        router = 'strategy' AND route IN ('FILTER_FIRST', 'HYBRID') AS filters,
+        route IN ('SEMANTIC_FIRST', 'SEMANTIC', 'HYBRID') AS embeds
+    FROM read
+)
+SELECT question_id, router, route,
+    if(route = 'BRIEFING', [], [router]) || if(filters, ['criteria'], []) || if(embeds, ['embedding'], []) AS calls,
+    if(router = 'intent' AND route <> 'BRIEFING', named, NULL) AS period,
+    if(filters, {TODAY} - CASE named WHEN 'today' THEN 0 WHEN 'yesterday' THEN 1 WHEN 'last_week' THEN 7 END, NULL)
+        AS from_date,
+    if(filters, {TODAY} - (named = 'yesterday')::INT, NULL) AS to_date,
+    if(filters AND contains(said, 'important'), true, NULL) AS is_important,
+    if(embeds, vector, NULL) AS query_embedding
+FROM routed
+"""

@@ -9,13 +9,13 @@ from postroom.models.inference import TextModel
 from postroom.operators import contexts, filters, retrieval, similarity, triage, writing
 from postroom.queries import AS_OF
 from postroom.sources.store import Store
-from postroom.sources.tables import Tables
+from postroom.sources.tables import Source, open_tables
 from postroom.streaming.running import wait_for
 from postroom.streaming.search import answer_requests
 
 
-def _index_and_requests(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    tables = Tables(spark, data_dir)
+def _index_and_requests(spark: SparkSession, source: Source) -> tuple[DataFrame, DataFrame]:
+    tables = open_tables(spark, source)
     return tables["email_index"], tables["search_requests"]
 
 
@@ -28,110 +28,110 @@ def _picks(index: DataFrame, requests: DataFrame, as_of: datetime) -> DataFrame:
     return triage.nth_result(retrieval.retrieve_by_intent(index, followed_up, as_of), followed_up)
 
 
-def filter_by_criteria(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_by_criteria(spark: SparkSession, source: Source) -> DataFrame:
     """All emails that meet each request's criteria, newest first."""
-    matches = filters.filter_by_criteria(*_index_and_requests(spark, data_dir))
+    matches = filters.filter_by_criteria(*_index_and_requests(spark, source))
     return matches.select("request_id", "rank", "email_id", "sender", "sent_at")
 
 
-def messages_on_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def messages_on_date(spark: SparkSession, source: Source) -> DataFrame:
     """All emails of the day that each request names, newest first."""
-    matches = filters.messages_on_date(*_index_and_requests(spark, data_dir))
+    matches = filters.messages_on_date(*_index_and_requests(spark, source))
     return matches.select("request_id", "rank", "email_id", "subject", "sent_at")
 
 
-def messages_in_period(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def messages_in_period(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """All emails of the period that each request names, newest first."""
-    matches = filters.messages_in_period(*_index_and_requests(spark, data_dir), as_of)
+    matches = filters.messages_in_period(*_index_and_requests(spark, source), as_of)
     return matches.select("request_id", "rank", "email_id", "subject", "sent_at")
 
 
-def important_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def important_messages(spark: SparkSession, source: Source) -> DataFrame:
     """All important emails of every user, newest first."""
-    important = filters.important_messages(Tables(spark, data_dir)["email_index"])
+    important = filters.important_messages(open_tables(spark, source)["email_index"])
     return important.select("user_id", "rank", "email_id", "sender", "subject", "sent_at")
 
 
-def latest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_messages(spark: SparkSession, source: Source) -> DataFrame:
     """Every user's 20 newest emails."""
-    latest = filters.latest_messages(Tables(spark, data_dir)["email_index"])
+    latest = filters.latest_messages(open_tables(spark, source)["email_index"])
     return latest.select("user_id", "rank", "email_id", "subject", "sent_at", "similarity")
 
 
-def semantic_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def semantic_search(spark: SparkSession, source: Source) -> DataFrame:
     """Each request's five most similar emails."""
-    return similarity.semantic_search(*_index_and_requests(spark, data_dir))
+    return similarity.semantic_search(*_index_and_requests(spark, source))
 
 
-def nearest_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+def nearest_bodies(spark: SparkSession, source: Source) -> DataFrame:
     """Each request's five nearest emails by body vector."""
-    return similarity.nearest_bodies(*_index_and_requests(spark, data_dir))
+    return similarity.nearest_bodies(*_index_and_requests(spark, source))
 
 
-def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
+def hybrid_search(spark: SparkSession, source: Source) -> DataFrame:
     """Each request's five most similar emails among those that meet its criteria."""
-    return similarity.hybrid_search(*_index_and_requests(spark, data_dir))
+    return similarity.hybrid_search(*_index_and_requests(spark, source))
 
 
-def temporal_plus_semantic(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def temporal_plus_semantic(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Each request's emails by time, followed by its nearest emails."""
-    return retrieval.temporal_plus_semantic(*_index_and_requests(spark, data_dir), as_of)
+    return retrieval.temporal_plus_semantic(*_index_and_requests(spark, source), as_of)
 
 
-def retrieve_by_strategy(spark: SparkSession, data_dir: str) -> DataFrame:
+def retrieve_by_strategy(spark: SparkSession, source: Source) -> DataFrame:
     """Each request's hits by its own strategy."""
-    return retrieval.retrieve_by_strategy(*_index_and_requests(spark, data_dir))
+    return retrieval.retrieve_by_strategy(*_index_and_requests(spark, source))
 
 
-def retrieve_by_intent(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def retrieve_by_intent(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Each request's first ten hits by its own intent."""
-    return retrieval.retrieve_by_intent(*_index_and_requests(spark, data_dir), as_of)
+    return retrieval.retrieve_by_intent(*_index_and_requests(spark, source), as_of)
 
 
-def search_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_request_stream(spark: SparkSession, source: Source) -> DataFrame:
     """Answer the requests as a stream, and give the stored responses."""
-    store = Store.scratch(spark, data_dir)
+    store = Store.scratch(spark, source)
     wait_for(answer_requests(store.tables.stream("search_requests"), store))
     return store.responses.read()
 
 
-def nth_result(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def nth_result(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """The email that each follow-up picks from its result, and what to do with it."""
-    index, requests = _index_and_requests(spark, data_dir)
+    index, requests = _index_and_requests(spark, source)
     picks = _picks(index, requests, as_of)
     return retrieval.with_emails(picks, index).select("request_id", "rank", "email_id", "subject", "action")
 
 
-def escalating_senders(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def escalating_senders(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """The senders who appear three times or more in one result."""
-    return triage.escalating_senders(_shown_emails(*_index_and_requests(spark, data_dir), as_of))
+    return triage.escalating_senders(_shown_emails(*_index_and_requests(spark, source), as_of))
 
 
-def keyword_alerts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def keyword_alerts(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """The leading hits whose subject holds an alarm word."""
-    return triage.keyword_alerts(_shown_emails(*_index_and_requests(spark, data_dir), as_of))
+    return triage.keyword_alerts(_shown_emails(*_index_and_requests(spark, source), as_of))
 
 
-def triage_suggestions(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def triage_suggestions(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Up to five things to notice in each result."""
-    return triage.triage_suggestions(_shown_emails(*_index_and_requests(spark, data_dir), as_of))
+    return triage.triage_suggestions(_shown_emails(*_index_and_requests(spark, source), as_of))
 
 
-def followup_actions(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def followup_actions(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Up to three next actions after each search."""
-    index, requests = _index_and_requests(spark, data_dir)
+    index, requests = _index_and_requests(spark, source)
     return triage.followup_actions(_shown_emails(index, requests, as_of), requests)
 
 
-def build_plain_contexts(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_plain_contexts(spark: SparkSession, source: Source) -> DataFrame:
     """Each request's most similar emails, packed for an answering model."""
-    index, requests = _index_and_requests(spark, data_dir)
+    index, requests = _index_and_requests(spark, source)
     return contexts.build_plain_contexts(contexts.describe_sources(similarity.semantic_search(index, requests), index))
 
 
-def build_triage_contexts(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def build_triage_contexts(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
     """Each request's hits by intent, packed with their importance, sentiment and suggestions."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     index, requests = tables["email_index"], tables["search_requests"]
     hits = retrieval.retrieve_by_intent(index, requests, as_of)
     packed = contexts.build_triage_contexts(requests.select("request_id"), hits, index, tables["sentiment_replies"])
@@ -139,19 +139,26 @@ def build_triage_contexts(spark: SparkSession, data_dir: str, as_of: datetime =
 
 
 def draft_replies(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, model: TextModel = offline.draft_reply
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, model: TextModel = offline.draft_reply
 ) -> DataFrame:
     """A draft for every email that a follow-up picked to reply to."""
-    index, requests = _index_and_requests(spark, data_dir)
+    index, requests = _index_and_requests(spark, source)
     picks = _picks(index, requests, as_of)
     return writing.draft_replies(picks.where(picks.action == "draft"), index, model)
 
 
+def show_picked_emails(spark: SparkSession, source: Source, as_of: datetime = AS_OF) -> DataFrame:
+    """The email that each follow-up picked to see, with its sentiment and triage suggestions."""
+    tables = open_tables(spark, source)
+    picks = _picks(tables["email_index"], tables["search_requests"], as_of)
+    return contexts.show_emails(picks.where(picks.action == "show"), tables["email_index"], tables["sentiment_replies"])
+
+
 def summarize_picked_emails(
-    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, model: TextModel = offline.summarize
+    spark: SparkSession, source: Source, as_of: datetime = AS_OF, model: TextModel = offline.summarize
 ) -> DataFrame:
     """A summary for every follow-up that asked for one. An email that several picked reaches the model once."""
-    tables = Tables(spark, data_dir)
+    tables = open_tables(spark, source)
     picks = _picks(tables["email_index"], tables["search_requests"], as_of)
     asked = picks.where(picks.action == "summarize")
     return writing.summarize_picks(asked, tables["email_index"], tables["sentiment_replies"], model)

@@ -144,14 +144,22 @@ SELECT request_id, {rank("request_id", "first_rank")} AS position, sender, email
 FROM {_sender_counts(_SHOWN)} WHERE email_count >= 3
 """
 
+_KEYWORD = """[w FOR w IN ['urgent', 'asap', 'emergency', 'critical', 'deadline', 'issue', 'problem']
+    IF contains(lower(subject), w)][1]"""
+
 KEYWORD_ALERTS = f"""
-SELECT request_id, rank, email_id,
-    [w FOR w IN ['urgent', 'asap', 'emergency', 'critical', 'deadline', 'issue', 'problem']
-        IF contains(lower(subject), w)][1] AS keyword,
-    left(subject, 50) AS subject_start
+SELECT request_id, rank, email_id, {_KEYWORD} AS keyword, left(subject, 50) AS subject_start
 FROM {_SHOWN} WHERE rank <= 5 AND keyword IS NOT NULL
 """
 
+SHOWN_PICKS = f"""
+SELECT request_id, rank, email_id, sender, subject, sent_at, coalesce(is_important, false) AS is_important,
+    concat(left(body, 600), '...') AS excerpt, sentiment, emoji,
+    if(is_important, ['urgent'], []) || if({_KEYWORD} IS NULL, [], ['keyword']) AS suggestions, {_KEYWORD} AS keyword
+FROM (SELECT request_id, rank, email_id FROM {_PICKS} WHERE action = 'show')
+JOIN email_index USING (email_id) JOIN ({SENTIMENTS}) USING (email_id)
+"""
+
 SUGGESTIONS = f"""
 SELECT request_id, {rank("request_id", "step, place")} AS position, kind, detail, email_count, email_id
 FROM (

@@ -126,6 +126,14 @@ CHAT_TURNS = {"conv_id": "bigint", "turn": "bigint", "role": "string", "content"
 
 SENTIMENT_REPLIES = {"reply_id": "bigint", "email_id": "string", "reply": "string"}
 
+DATED_QUESTIONS = {
+    "question_id": "bigint",
+    "user_id": "string",
+    "asked_at": "timestamp",
+    "message": "string",
+    "criteria_reply": "string",
+}
+
 INPUT_TABLES = {
     "raw_messages": RAW_MESSAGES,
     "mail_queue": MAIL_QUEUE,
@@ -137,6 +145,7 @@ INPUT_TABLES = {
     "chat_questions": CHAT_QUESTIONS,
     "chat_turns": CHAT_TURNS,
     "sentiment_replies": SENTIMENT_REPLIES,
+    "dated_questions": DATED_QUESTIONS,
 }
 
 # What the jobs store besides the tables above.

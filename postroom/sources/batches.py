@@ -18,13 +18,26 @@ class AppendTable:
 
     A batch is written under a hidden name and then renamed, so it appears whole or not at all. Like a streaming
     checkpoint, that takes a file system with an atomic rename and one writer at a time.
+
+    A batch has a folder for each value of the columns in `folders`. With `gathered_by`, the rows of each value of that
+    column lie side by side, so that a search for a few values skips nearly all row groups.
     """
 
-    def __init__(self, folder: Folder, schema: Schema, base: DataFrame | None = None, file_format: str = "parquet"):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: Schema,
+        base: DataFrame | None = None,
+        file_format: str = "parquet",
+        folders: Sequence[str] = (),
+        gathered_by: str | None = None,
+    ):
         self.folder = folder
         self.schema = schema
         self.base = base
         self.file_format = file_format
+        self.folders = list(folders)
+        self.gathered_by = gathered_by
 
     def batches(self) -> list[int]:
         """The numbers of the stored batches, oldest first."""
@@ -40,7 +53,10 @@ class AppendTable:
             rows.write.save(format="noop", mode="append")
         else:
             pending = self.folder / f"_pending-{uuid.uuid4().hex}"
-            rows.select(*self.schema).write.save(pending.path, self.file_format)
+            rows = rows.select(*self.schema)
+            if self.gathered_by:
+                rows = rows.hint("rebalance", self.gathered_by).sortWithinPartitions(self.gathered_by)
+            rows.write.save(pending.path, self.file_format, partitionBy=self.folders)
             pending.rename(target)
         return batch
 

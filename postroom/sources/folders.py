@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,8 +12,7 @@ from postroom.schemas import Schema, ddl
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# A stream works off a backlog in batches of this size, so that a failure repeats one batch and not all of it.
-STREAM_OPTIONS = {"maxBytesPerTrigger": str(256 << 30)}
+_TEMPORARY: ContextVar[list["Folder"] | None] = ContextVar("temporary", default=None)
 
 
 class Folder:
@@ -35,6 +37,11 @@ class Folder:
         files, location = self._locate()
         files.mkdirs(location)
 
+    def discard(self) -> None:
+        """Remove the folder. This is only for folders that the caller has made itself, in the same run."""
+        files, location = self._locate()
+        files.delete(location, True)
+
     def partition_values(self, column: str) -> list[str]:
         """The values of the `column=value` folders directly inside this one."""
         files, pattern = (self / f"{column}=*")._locate()
@@ -53,8 +60,8 @@ class Folder:
         return self.spark.read.schema(ddl(schema)).load(self.path, file_format).select(*schema)
 
     def stream(self, schema: Schema, file_format: str = "parquet", **options: str) -> DataFrame:
-        """The rows stored here as a stream, followed by those of any files that are added later."""
-        reader = self.spark.readStream.schema(ddl(schema)).options(**STREAM_OPTIONS | options)
+        """The rows stored here as a stream, followed by those of later files. A batch takes all that are waiting."""
+        reader = self.spark.readStream.schema(ddl(schema)).options(**options)
         return reader.load(self.path, file_format).select(*schema)
 
 
@@ -78,6 +85,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once, into the shared folder, so that they outlive any executor and have no lineage."""
     spark = rows.sparkSession
-    path = scratch_folder(spark, purpose).path
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(spark, purpose)
+    rows.write.parquet(folder.path)
+    if (made := _TEMPORARY.get()) is not None:
+        made.append(folder)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """At the end of the block, discard the tables that `materialize` has made within it."""
+    made = []
+    outer = _TEMPORARY.set(made)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(outer)
+        for folder in made:
+            folder.discard()

@@ -1,6 +1,7 @@
 """The bronze lake: one Parquet row per stored delivery, in folders that let a reader skip most of it."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -29,11 +30,16 @@ def retention_day() -> Column:
     return F.coalesce("email_date", F.to_date("processed_at"))
 
 
+def _written_at() -> Column:
+    return F.unix_micros("_metadata.file_modification_time")
+
+
 class Lake:
-    """A lake folder, filled either once by `store` or by a stream, on top of optional earlier rows (`base`).
+    """A lake folder, filled either by `append` or by a stream, on top of optional earlier rows (`base`).
 
     Folder names are derived from the rows, which keep their own columns. So null and '' stay apart, and no address
-    is too long or too odd to be stored.
+    is too long or too odd to be stored. Once the lake has been rewritten, its latest version stands in for the base
+    and for all files up to then.
     """
 
     def __init__(
@@ -45,10 +51,12 @@ class Lake:
     ):
         self.emails = folder / "emails"
         self.retention = folder / "retention"
+        self.versions = folder / "versions"
         self.layout = layout
         self.base = base
         self.buckets = buckets
         self.schema = LAKE_ROWS | {level: "date" if level == "day" else "string" for level in layout}
+        self._made_emails = False
 
     def _mailbox_folders(self, mailbox: Column) -> dict[str, Column]:
         names = {
@@ -62,11 +70,12 @@ class Lake:
         names = self._mailbox_folders(F.col("user_email")) | {"day": retention_day()}
         return rows.withColumns({level: names[level] for level in self.layout}).hint("rebalance", *self.layout)
 
-    def store(self, rows: DataFrame) -> None:
-        """Write a new lake. Files are sorted by mailbox, so that Parquet's statistics narrow a read further."""
+    def append(self, rows: DataFrame) -> None:
+        """Add rows. Files are sorted by mailbox, so that Parquet's statistics narrow a read further."""
+        self._made_emails |= not self.emails.exists()
         ordered = self._arranged(rows).sortWithinPartitions(*self.layout, "user_email")
         with default_settings(rows.sparkSession, WRITE_SETTINGS):
-            ordered.write.partitionBy(*self.layout).parquet(self.emails.path)
+            ordered.write.partitionBy(*self.layout).parquet(self.emails.path, mode="append")
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream to the lake exactly once."""
@@ -74,28 +83,57 @@ class Lake:
         return writer.partitionBy(*self.layout).option("path", self.emails.path)
 
     def stream(self) -> DataFrame:
-        """The rows that `writer` appends, as a stream from the first on."""
-        return self.emails.stream(self.schema).drop(*self.layout)
+        """The rows that `writer` appends, from the first on, without those that had expired when the stream began."""
+        return self.emails.stream(self.schema).drop(*self.layout).where(self.is_kept())
 
     def first_kept_day(self) -> date | None:
         """The day before which everything has expired, if retention was ever applied."""
         return max(map(date.fromisoformat, self.retention.partition_values("first_kept_day")), default=None)
 
+    def is_kept(self) -> Column:
+        """Whether a row has not expired."""
+        return retention_day() >= first_day if (first_day := self.first_kept_day()) else F.lit(True)
+
     def expire_before(self, day: date) -> None:
-        """Drop all earlier days from the lake for good, in one step that touches no data file."""
+        """Drop all earlier days from the lake for good, in one step that touches no data file.
+
+        If this very object made the lake, and laid it out by day, it then also removes the folders of those days.
+        """
         (self.retention / f"first_kept_day={day.isoformat()}").create()
+        if self._made_emails:
+            for made in self.emails.partition_values("day"):
+                if made < day.isoformat() and not made.startswith("+"):
+                    (self.emails / f"day={made}").discard()
+
+    def _latest_version(self) -> tuple[int, int] | None:
+        """Its number, and when the last file that it stands in for was written."""
+        names = self.versions.partition_values("version")
+        return max((tuple(map(int, name.split("-"))) for name in names), default=None)
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace all rows by what `change` makes of them, stored in one folder per bucket of mailboxes.
+
+        The new version appears in one step, and no file is removed. Nothing may write to the lake meanwhile.
+        """
+        number, through = self._latest_version() or (0, 0)
+        if self.emails.exists():
+            through = max(through, self.emails.read(self.schema).select(F.max(_written_at())).first()[0] or 0)
+        pending = self.versions / f"_pending-{uuid.uuid4().hex}"
+        Lake(pending, BY_BUCKET, buckets=self.buckets).append(change(self.read()))
+        pending.rename(self.versions / f"version={number + 1}-{through}")
 
     def read(self, mailbox: str | None = None) -> DataFrame:
         """All rows that have not expired, or just those of one mailbox. Other folders are not opened."""
-        stored = self.emails.read(self.schema)
-        wanted = F.lit(True)
+        stored, base, wanted = self.emails.read(self.schema), self.base, self.is_kept()
+        if version := self._latest_version():
+            number, through = version
+            base = Lake(self.versions / f"version={number}-{through}", BY_BUCKET, buckets=self.buckets).read(mailbox)
+            stored = stored.where(_written_at() > through) if self.emails.exists() else stored
         if mailbox is not None:
             wanted &= F.col("user_email") == mailbox
             for level, name in self._mailbox_folders(F.lit(mailbox)).items():
                 stored = stored.where(F.col(level).eqNullSafe(F.nullif(name, F.lit(""))))
-        if first_day := self.first_kept_day():
-            wanted &= retention_day() >= first_day
-            if "day" in self.layout:
-                stored = stored.where(F.col("day") >= first_day)
+        if "day" in self.layout and (first_day := self.first_kept_day()):
+            stored = stored.where(F.col("day") >= first_day)
         rows = stored.drop(*self.layout)
-        return (rows if self.base is None else rows.unionByName(self.base, allowMissingColumns=True)).where(wanted)
+        return (rows if base is None else rows.unionByName(base, allowMissingColumns=True)).where(wanted)

@@ -11,14 +11,14 @@ from postroom.sources.daily import DailyTable
 from postroom.sources.folders import Folder, scratch_folder
 from postroom.sources.lake import BY_MAILBOX_AND_DAY, Lake
 from postroom.sources.reporting import CatalogTable
-from postroom.sources.tables import Tables
+from postroom.sources.tables import Source, Tables, open_tables
 
 
 class Store:
     """The stored tables of one deployment.
 
-    Its accounts, checkpoints, lake and index start as the input tables of the same meaning. Those are read where they
-    lie and never written; the store holds only what the jobs add to them.
+    Its accounts, checkpoints, lake, index and reply log start as the input tables of the same meaning. Those are read
+    where they lie and never written; the store holds only what the jobs add to them.
     """
 
     def __init__(self, folder: Folder, tables: Tables, lake_layout: Sequence[str] = BY_MAILBOX_AND_DAY):
@@ -35,8 +35,8 @@ class Store:
         self.passed_records = AppendTable(folder / "queue/deduplicated", schemas.PASSED_RECORDS)
         self.checked_records = folder / "queue/checked"
 
-        self.silver = folder / "silver/by_arrival"
-        self.hourly_volume = folder / "silver/by_sent_hour"
+        self.silver = AppendTable(folder / "silver/by_arrival", schemas.SILVER)
+        self.hourly_volume = AppendTable(folder / "silver/by_sent_hour", schemas.SILVER)
         self.gold = DailyTable(folder / "gold", schemas.GOLD)
 
         report = schemas.QUALITY_REPORT
@@ -52,9 +52,9 @@ class Store:
         self.answer_sources = AppendTable(folder / "answer_sources", schemas.ANSWER_SOURCES)
 
     @classmethod
-    def scratch(cls, spark: SparkSession, data_dir: str) -> "Store":
-        """A new, empty store in the shared folder, on top of the input tables in `data_dir`."""
-        return cls(scratch_folder(spark, "store"), Tables(spark, data_dir))
+    def scratch(cls, spark: SparkSession, source: Source, lake_layout: Sequence[str] = BY_MAILBOX_AND_DAY) -> "Store":
+        """A new, empty store in the shared folder, on top of the input tables in `source`."""
+        return cls(scratch_folder(spark, "store"), open_tables(spark, source), lake_layout)
 
     @cached_property
     def users(self) -> UpsertTable:
@@ -66,7 +66,11 @@ class Store:
 
     @cached_property
     def index(self) -> AppendTable:
-        return AppendTable(self.folder / "index", schemas.INDEX_ROWS, base=self.tables["email_index"])
+        return AppendTable(self.folder / "index", schemas.INDEX_ROWS, self.tables["email_index"], gathered_by="user_id")
+
+    @cached_property
+    def sentiment_log(self) -> AppendTable:
+        return AppendTable(self.folder / "sentiment", schemas.SENTIMENT_REPLIES, base=self.tables["sentiment_replies"])
 
     @cached_property
     def reporting(self) -> CatalogTable:
@@ -80,3 +84,34 @@ class Store:
     def progress(self, stream: str) -> Folder:
         """Where a stream keeps its offsets and state."""
         return self.folder / "progress" / stream
+
+    def backlog(self, stream: str) -> Folder:
+        """Where a stream's input is put in the order of its times."""
+        return self.folder / "backlog" / stream
+
+
+class CurrentTables(Tables):
+    """The input tables with all that the jobs have added to them in a store."""
+
+    def __init__(self, store: Store):
+        super().__init__(store.tables.spark, store.tables.folder)
+        self.store = store
+
+    def __getitem__(self, name: str) -> DataFrame:
+        store = self.store
+        readers = {
+            "app_users": lambda: store.users.read(),
+            "seen_messages": store.seen_messages,
+            "bronze_emails": lambda: store.lake.read(),
+            "email_index": lambda: store.index.read(),
+            "sentiment_replies": lambda: store.sentiment_log.read(),
+        }
+        return readers[name]().select(*schemas.INPUT_TABLES[name]) if name in readers else store.tables[name]
+
+    def stream(self, name: str, **options: str) -> DataFrame:
+        given = self.store.tables.stream(name, **options)
+        if name == "email_index":
+            return given.unionByName(self.store.index.stream().select(given.columns))
+        if name == "bronze_emails":
+            return given.where(self.store.lake.is_kept()).unionByName(self.store.lake.stream().select(given.columns))
+        return given

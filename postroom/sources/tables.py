@@ -36,3 +36,11 @@ class Tables:
         require_columns(self.spark, f"{self.folder}/{name}.parquet", INPUT_TABLES[name])
         # The file source takes a single file only through a glob; the braces make one that matches just this name.
         return Folder(self.spark, f"{self.folder}/{{{name}.parquet}}").stream(INPUT_TABLES[name], **options)
+
+
+# What a report reads: the folder of the input tables, or tables that are already open, such as those of a store.
+Source = str | Tables
+
+
+def open_tables(spark: SparkSession, source: Source) -> Tables:
+    return source if isinstance(source, Tables) else Tables(spark, source)

@@ -1,5 +1,7 @@
 """Streams that keep users informed: dashboard counters and escalation alerts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from postroom.operators.dashboard import daily_counters
 from postroom.operators.escalation import ESCALATION_SPAN, count_arrivals, escalation_alerts
 from postroom.sources.store import Store
+from postroom.streaming.backlog import BATCH_ROWS, by_size, run_in_order
 from postroom.streaming.running import start, start_stateful
 
 
@@ -30,5 +33,11 @@ def alert_on_escalation(emails: DataFrame, store: Store, every: str | None = Non
         clock = arrivals.agg(F.least(F.max("sent_at"), F.current_timestamp())).scalar()
         store.recent_arrivals.append(arrivals.where(F.col("sent_at") >= clock - F.lit(ESCALATION_SPAN)), number)
 
-    needed = emails.select("email_id", "user_id", "sender", "sent_at")
-    return start(needed.writeStream.foreachBatch(alert), store.progress("escalations"), every)
+    return start(emails.writeStream.foreachBatch(alert), store.progress("escalations"), every)
+
+
+def run_alerts(emails: DataFrame, store: Store, batch_rows: int = BATCH_ROWS, every: str | None = None) -> None:
+    """`alert_on_escalation` for emails that may wait in any order."""
+    needed = emails.select("email_id", "user_id", "sender", "sent_at").dropna(subset="sent_at")
+    job = partial(alert_on_escalation, store=store)
+    run_in_order(needed, by_size("sent_at", batch_rows), store.backlog("escalations"), job, every)

@@ -1,6 +1,10 @@
 """Starting and awaiting streaming queries."""
 
+import logging
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -8,6 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from postroom.session import default_settings, settings
 from postroom.sources.folders import Folder
 
+log = logging.getLogger(__name__)
+
 STATE_PARTITIONS_SETTING = "spark.postroom.statePartitions"
 
 # State that grows with the mail, such as every id ever seen, has to live on disk and not on the executors' heap.
@@ -21,17 +27,20 @@ _STATE_ON_DISK = {
 # A query copies its session's settings as it starts, so only one at a time may change them for that moment.
 _STARTING = threading.Lock()
 
+_WATCHED: ContextVar[tuple[StreamingQuery, ...]] = ContextVar("watched", default=())
+
 
 def state_partitions(spark: SparkSession) -> int:
     """How many partitions a new stream's state gets, for good.
 
-    Each writes files in every batch and none is ever coalesced, so a cluster of fixed size gets one per core at most.
+    Each writes files in every batch and none is ever coalesced, so a local session gets one per core at most.
+    A cluster's cores say nothing while its executors are still starting, so it gets the shuffle partitions.
     """
     if chosen := spark.conf.get(STATE_PARTITIONS_SETTING, None):
         return int(chosen)
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    can_grow = spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true"
-    return partitions if can_grow else min(partitions, spark.sparkContext.defaultParallelism)
+    context = spark.sparkContext
+    return min(partitions, context.defaultParallelism) if context.master.partition("[")[0] == "local" else partitions
 
 
 def start(writer: DataStreamWriter, progress: Folder, every: str | None) -> StreamingQuery:
@@ -48,11 +57,38 @@ def start_stateful(writer: DataStreamWriter, progress: Folder, every: str | None
             return start(writer, progress, every)
 
 
+def _warn_of_late_rows(query: StreamingQuery, reported: int) -> int:
+    """Log the batches after `reported` that dropped something as late; return the last one logged."""
+    for progress in query.recentProgress:
+        late = sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
+        if progress.batchId > reported and late:
+            log.warning("batch %d of %s dropped %d rows or groups as too late", progress.batchId, query.id, late)
+            reported = progress.batchId
+    return reported
+
+
 def wait_for(*queries: StreamingQuery) -> None:
-    """Block until all queries have ended. If one fails, stop the others and raise its error."""
+    """Block until all queries have ended, warning of late rows. If one fails, stop the others and raise its error."""
+    ended, reported = False, [-1] * len(queries)
     try:
-        while not all([query.awaitTermination(1) for query in queries]):
-            continue
+        while not ended:
+            ended = all([query.awaitTermination(1) for query in queries])
+            reported = list(map(_warn_of_late_rows, queries, reported))
+            for query in _WATCHED.get():
+                if failure := query.exception():
+                    raise failure
     finally:
         for query in queries:
             query.stop()
+
+
+@contextmanager
+def watching(query: StreamingQuery) -> Iterator[None]:
+    """Let a query run beside the block and wait for it afterwards. If either fails, the other is stopped."""
+    outer = _WATCHED.set((*_WATCHED.get(), query))
+    try:
+        yield
+        wait_for(query)
+    finally:
+        _WATCHED.reset(outer)
+        query.stop()

@@ -10,7 +10,9 @@ from postroom.operators.prefilter import prefilter
 from postroom.operators.similarity import semantic_search
 from postroom.operators.triage import with_packed_hits
 from postroom.plans.indexing import index_emails
+from postroom.sources.folders import temporary_tables
 from postroom.sources.store import Store
+from postroom.streaming.backlog import BATCH_ROWS, by_size, run_in_order
 from postroom.streaming.running import start
 
 
@@ -21,11 +23,27 @@ def keep_index(
 
     def index_batch(batch: DataFrame, _number: int) -> None:
         known = prefilter(store.index.read(), batch.withColumnRenamed("id", "email_id"), ["email_id"])
-        index_emails(batch, known, store, embedder)
+        with temporary_tables():
+            index_emails(batch, known, store, embedder)
 
     return start(bronze.writeStream.foreachBatch(index_batch), store.progress("index"), every)
 
 
+def run_indexing(
+    bronze: DataFrame,
+    store: Store,
+    embedder: Embedder = offline.hash_tokens,
+    batch_rows: int = BATCH_ROWS,
+    every: str | None = None,
+) -> None:
+    """`keep_index` for lake rows that may wait in any order. Rows that expire while they wait are left out."""
+
+    def job(rows: DataFrame, every: str | None) -> StreamingQuery:
+        return keep_index(rows.where(store.lake.is_kept()), store, embedder, every)
+
+    run_in_order(bronze, by_size("processed_at", batch_rows), store.backlog("index"), job, every)
+
+
 def answer_requests(requests: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Append one response per request, with the hits of a semantic search in the index as it is then."""
 

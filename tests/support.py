@@ -21,6 +21,8 @@ from postroom.sources.tables import Tables
 
 
 def data_dir(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the tables sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 

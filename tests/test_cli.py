@@ -37,15 +37,19 @@ def test_all_commands_work_on_one_store(spark, store, tmp_path):
         "refresh-sync": now,
         "extract": [*now, "--mailbox", BOB],
         "validate": [],
-        "dedupe": ["--source", "table"],
+        "dedupe": ["--source", "table", "--batch-rows", "1"],
         "forward": ["--to", str(tmp_path / "lines")],
         "ingest": ["--by-owner"],
         "hourly-volume": [],
         "keep-index": ["--embedder", "postroom.models.offline:hash_tokens"],
         "nightly-sync": now,
+        "sync-and-search": now,
+        "sync-and-brief": [*now, "--user-id", "ann"],
         "backfill-checkpoints": now,
         "index": ["--user-id", "ann"],
         "bulk-load": [],
+        "rate": [],
+        "compact": [],
         "check": now,
         "gate": now,
         "build-gold": ["--since", "2024-01-25"],
@@ -55,7 +59,8 @@ def test_all_commands_work_on_one_store(spark, store, tmp_path):
         "keep-counters": [],
         "alert": [],
         "answer-requests": [],
-        "answer": ["--router", "postroom.models.offline:answer"],
+        "answer": ["--router", "postroom.models.offline:answer", "--budget", "9000"],
+        "answer-by-intent": [*now, "--router", "postroom.models.offline:route"],
         "expire": ["--as-of", "2024-02-25"],
     }
     assert set(steps) == {command.__name__.replace("_", "-") for command in COMMANDS}

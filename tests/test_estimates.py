@@ -68,7 +68,9 @@ def test_similar_emails_are_exact_in_small_mailboxes(spark):
 
 
 def test_similar_emails_in_divided_mailboxes(spark):
-    assert min(similar_email_recall(Tables(spark, data_dir("sf0.1"))["email_index"], 256).values()) >= 0.9
+    index = Tables(spark, data_dir("sf0.1"))["email_index"]
+    assert not index.groupBy("user_id").count().where(f"count > {4 * neighbours.MAX_CELL_ROWS}").isEmpty()
+    assert min(similar_email_recall(index, neighbours.MAX_CELL_ROWS).values()) >= 0.9
 
 
 def test_similar_emails_without_clusters_and_with_a_third_of_copies(spark):
@@ -86,7 +88,8 @@ def test_cells_are_divided_again_and_a_probe_skips_most_of_them(spark, monkeypat
     cells = neighbours.CellIndex(index.select("user_id", "email_id", "body_embedding"), {"body_embedding": 1.0}, 5, 128)
     assert len(cells.levels) > 1 and cells.members.count() == 2000
     probe = as_probes(frame(spark, SEARCH_REQUESTS, [request(1, query_embedding=vectors[0].tolist())]))
-    scored = {row.email_id for row in cells.search(probe.fillna({"floor": -2}), "request_id").collect()}
+    cells.k = 2000
+    scored = {row.email_id for row in cells.search(probe, "request_id").collect()}
     assert "e0000" in scored and len(scored) < 500
 
 
@@ -98,7 +101,7 @@ def test_approximate_search_in_divided_mailboxes(spark):
     for pair in sql_rows(tables.folder, search_sql.ALL_SCORES):
         if pair["request_id"] in owners:
             scores[pair["request_id"]][pair["email_id"]] = pair["similarity"]
-    found = neighbours.approx_semantic_search(tables["email_index"], tables["search_requests"], max_cell_rows=256)
+    found = neighbours.approx_semantic_search(tables["email_index"], tables["search_requests"])
     assert min(recall_by_user(found.collect(), scores, owners).values()) >= 0.9
 
 

@@ -17,7 +17,7 @@ from tests.samples import ANN, BOB, ago, exported, indexed, part, stored, user
 from tests.support import assert_same_rows, column, frame, new_store, rows_of
 
 
-def stop(*_arguments):
+def stop(*_arguments, **_options):
     raise InterruptedError("stopped for the test")
 
 
@@ -193,7 +193,7 @@ def test_nightly_run_resumes_after_a_stop_at_every_stage(spark, tmp_path, monkey
     def run(**options):
         return sorted(nightly.run_nightly_sync(store.tables["raw_messages"], store, AS_OF, **options).collect())
 
-    for stage in ("validate", "ingest", "index_new_emails", "check_lake"):
+    for stage in ("validate", "run_ingestion", "index_emails", "check_lake"):
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(nightly, stage, stop)
             run()

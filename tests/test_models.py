@@ -8,12 +8,12 @@ import pytest
 
 from postroom import schemas
 from postroom.models import inference, offline, prompts
-from postroom.operators import answers, routing, sentiment, writing
+from postroom.operators import answers, records, routing, sentiment, writing
 from postroom.operators.briefing import NO_MAIL_BRIEFING
 from postroom.plans.answering import answer_by_strategy
 from postroom.queries import AS_OF, briefings, search, search_sql
 from postroom.sources.tables import Tables
-from tests.samples import ago, indexed, question, request, user
+from tests.samples import ago, indexed, question, record, request, user
 from tests.support import (
     assert_same_rows,
     column,
@@ -129,11 +129,83 @@ def test_a_live_router_is_told_the_date_and_the_question(spark, echo):
     asked = frame(spark, schemas.CHAT_QUESTIONS, [question(1, "any invoices?"), question(2, "break down")])
     routed = routing.parse_question_vectors(routing.ask_router(asked, echo, offline.hash_tokens, AS_OF))
     answered, failed = rows_of(routed, "question_id")
-    for name in ("strategy_reply", "intent_reply", "criteria_reply"):
+    for name in ("strategy_reply", "intent_reply"):
         assert "2024-01-25" in answered[name] and "any invoices?" in answered[name] and failed[name] is None
     assert np.allclose(answered["query_embedding"], offline.hash_tokens(["any invoices?"])[0])
 
 
+def test_only_the_calls_that_a_route_needs_are_made_and_its_question_can_be_answered(spark, tmp_path):
+    messages = ["mail of yesterday", "my inbox", "any invoices?", "today about rent", "good morning"]
+    emails = [indexed("today's"), indexed("yesterday's", ago(days=1))]
+    fresh = [question(*each) for each in enumerate(messages)]
+    store = new_store(spark, tmp_path, email_index=emails, chat_questions=fresh)
+    calls = tmp_path / "calls"
+
+    def recorded(model):
+        def call(texts):
+            with calls.open("a") as log:
+                log.writelines(json.dumps([text[:8], text.rpartition("\n")[2]]) + "\n" for text in texts)
+            return model(texts)
+
+        return call
+
+    def route(router):
+        calls.write_text("")
+        models = recorded(offline.route), recorded(offline.hash_tokens)
+        routed = routing.ask_router(store.tables["chat_questions"], *models, AS_OF, [router])
+        return routed, sorted(map(json.loads, calls.read_text().splitlines()))
+
+    def made(task, *numbers):
+        return [[(task or messages[number])[:8], messages[number]] for number in numbers]
+
+    routed, asked = route(routing.BY_STRATEGY)
+    assert asked == sorted(made(prompts.STRATEGY, *range(5)) + made(prompts.CRITERIA, 0, 3) + made(None, 2, 3, 4))
+    assert rows_of(answer_by_strategy(routed, store.tables["chat_turns"], store))[0]["first_source"] == "yesterday's"
+    routed, asked = route(routing.BY_INTENT)
+    assert asked == sorted(made(prompts.INTENT, *range(4)) + made(None, 1, 2, 3))
+    answered = answers.answer_by_intent(routed, store.index.read(), store.sentiment_log.read(), AS_OF)
+    assert rows_of(answered)[0]["source_ids"] == ["yesterday's"]
+
+
+def test_an_outage_costs_a_bounded_number_of_calls_and_loses_no_question(spark, tmp_path):
+    calls = tmp_path / "calls"
+
+    def down(_texts):
+        with calls.open("a") as log:
+            log.write("x")
+        raise ConnectionError("down")
+
+    asked = frame(spark, schemas.CHAT_QUESTIONS, [question(n, f"question {n}") for n in range(2000)]).coalesce(1)
+    routes = rows_of(routing.list_routes(routing.ask_router(asked, down, down, AS_OF)))
+    assert len(routes) == 4000 and len(calls.read_text()) <= 3 * 13
+    assert {(row["route"], row["query_embedding"]) for row in routes} == {("SEMANTIC_FIRST", None), ("SEMANTIC", None)}
+
+
+def test_a_run_of_failing_prompts_is_no_outage(spark, echo):
+    texts = [f"break down {n}" for n in range(40)] + [f"fine {n}" for n in range(260)]
+    asked = frame(spark, {"prompt": "string"}, [{"prompt": text} for text in texts]).coalesce(1)
+    assert asked.select(inference.generate(asked.prompt, echo)["text"].alias("text")).dropna().count() == 260
+
+
+@pytest.mark.parametrize("tail", ['],"x":[1', '],"envelope_closed":true} junk', ',{}],"x":[1', "]} junk", ",{}"])
+def test_no_reader_of_json_accepts_an_object_with_a_tail(spark, tail):
+    # The tails are made up for the test.
+    def read(text):
+        return [text, text + tail]
+
+    queued = frame(spark, schemas.MAIL_QUEUE, [{"record_json": text} for text in read(record(1)["record_json"])])
+    checked = records.validate_messages(records.parse_messages(queued))
+    assert column(checked, "is_malformed", "record_json") == [False, True]
+    assert column(checked, "is_valid", "record_json") == [True, False]
+    intents = routing.label_intents(questions_with(spark, "intent_reply", read('{"intent": "TEMPORAL"}')))
+    assert column(intents, "is_fallback", "question_id") == [False, True]
+    criteria = routing.extract_criteria(questions_with(spark, "criteria_reply", read('{"sender": "a"}')))
+    assert column(criteria, "parse_failed", "question_id") == [False, True]
+    log = [{"reply_id": 1, "email_id": text, "reply": text} for text in read('{"sentiment": "negative", "score": 1}')]
+    usable = sentiment.usable_sentiments(frame(spark, schemas.SENTIMENT_REPLIES, log))
+    assert column(usable, "email_id") == [log[0]["reply"]]
+
+
 def test_only_the_latest_sentiment_reply_counts(spark):
     fallback = ("neutral", 0.5, "😐", True)
     latest = {
@@ -162,6 +234,8 @@ def test_filling_the_gaps_leaves_no_fallback_and_changes_nothing_else(spark):
     new = briefings.fill_sentiment_gaps(spark, tables.folder)
     assert column(new, "email_id") == column(sentiment.score_sentiment(index, log).where("is_fallback"), "email_id")
     assert sentiment.score_sentiment(index, log.unionByName(new)).where("is_fallback").isEmpty()
+    assert len(set(column(log.unionByName(new), "reply_id"))) == log.count() + new.count()
+    assert_same_rows(rows_of(sentiment.ask_sentiment(index.repartition(5), log.repartition(3))), rows_of(new))
 
 
 def test_answers_by_strategy_see_sources_and_history_and_all_sources_are_kept(spark, tmp_path, echo):
@@ -177,7 +251,8 @@ def test_answers_by_strategy_see_sources_and_history_and_all_sources_are_kept(sp
     listed, unknown, failed = rows_of(result)
     assert (listed["source_count"], listed["first_source"], listed["last_source"]) == (60, "e00", "e59")
     place = listed["answer"].index
-    assert place("topic 00") < place("x" * 500 + "...") < place("topic 01")
+    assert place("topic 00") < place("x" * 500 + "...") < place("topic 01") < place("topic 59")
+    assert "did not fit" not in listed["answer"]
     assert listed["answer"].endswith("user: null\nnull: later\nUser: list it all")
     assert unknown["answer"] == prompts.NOTHING_FOUND + prompts.heading("question") + "who wrote?"
     assert failed["source_count"] == 5 and "TimeoutError" in failed["answer"]
@@ -185,6 +260,18 @@ def test_answers_by_strategy_see_sources_and_history_and_all_sources_are_kept(sp
     assert column(kept, "email_id", "rank") == [email["email_id"] for email in emails]
 
 
+def test_sources_fill_what_the_history_leaves_of_the_budget(spark, tmp_path, echo):
+    emails = [indexed(f"e{n:02}", ago(hours=n), body="x" * 400) for n in range(60)]
+    asked = [question(n, strategy_reply="FILTER_FIRST", conv_id=n) for n in range(3)]
+    turns = [{"conv_id": n, "turn": 1, "content": "y" * 3000 * n} for n in range(3)]
+    store = new_store(spark, tmp_path, email_index=emails, chat_questions=asked, chat_turns=turns)
+    result = answer_by_strategy(store.tables["chat_questions"], store.tables["chat_turns"], store, echo, budget=5000)
+    sent = column(result, "answer", "question_id")
+    assert all(4500 < len(prompt) <= 5000 for prompt in sent[:2]) and "y" * 6000 in sent[2]
+    for prompt, shown in zip(sent, [9, 3, 0]):
+        assert prompt.count("\nText: ") == shown and f"{60 - shown} more matching emails did not fit" in prompt
+
+
 @pytest.fixture
 def busy_morning(spark, tmp_path):
     emails = [indexed(f"e{n:02}", ago(minutes=n), is_important=True, subject="Deadline " + "!" * 70) for n in range(31)]

@@ -45,10 +45,10 @@ def test_vectors_of_unequal_length_fail_only_where_they_meet(spark, run):
         run(*tables(spark, emails, [wide | {"user_id": "ann"}])).collect()
 
 
-@pytest.mark.parametrize("listed, broadcast, way", [(200, 200, ["In(user_id"]), (5, 200, ["Broadcast"]), (5, 199, [])])
-def test_the_number_of_requests_decides_how_the_index_is_narrowed(spark, monkeypatch, listed, broadcast, way):
+@pytest.mark.parametrize("listed, words, way", [(60, 1, ["In(user_id"]), (5, 99, ["Broadcast"]), (5, 1, ["Broadcast"])])
+def test_the_number_of_askers_decides_how_the_index_is_narrowed(spark, monkeypatch, listed, words, way):
     monkeypatch.setattr(prefilter, "MAX_LISTED_KEYS", listed)
-    monkeypatch.setattr(prefilter, "MAX_BROADCAST_KEYS", broadcast)
+    monkeypatch.setattr(prefilter, "FILTER_WORDS", words)
     folder = data_dir("sf0.01")
     hits = search.semantic_search(spark, folder)
     assert [step for step in ("In(user_id", "Broadcast") if step in plan_of(hits)] == way

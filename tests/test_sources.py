@@ -6,13 +6,14 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from postroom.plans.retention import apply_retention
+from postroom.plans.retention import apply_retention, compact
 from postroom.queries import AS_OF
 from postroom.schemas import BRONZE_EMAILS, EMAIL_INDEX, INDEX_EXPORT
 from postroom.sources import batches, kafka, lake, vector_files
 from postroom.sources.batches import AppendTable, UpsertTable
-from postroom.sources.folders import SHARED_FOLDER_SETTING, Folder, materialize, scratch_folder
+from postroom.sources.folders import SHARED_FOLDER_SETTING, Folder, materialize, scratch_folder, temporary_tables
 from postroom.sources.tables import Tables
+from postroom.streaming.running import start, wait_for
 from tests.samples import ANN, BOB, ago, indexed, stored
 from tests.support import assert_same_rows, column, frame, plan_of, rows_of
 
@@ -66,7 +67,7 @@ def test_lake_keeps_odd_mailboxes_apart_and_prunes(spark, tmp_path, layout):
     mailboxes = [ANN, ANN, ANN.upper(), "", None, "a/b%2F=é", "a_b_2F__", "007", "x" * 400]
     rows = frame(spark, BRONZE_EMAILS, [stored("a", sent, user_email=m) for m in mailboxes for sent in (AS_OF, None)])
     stock = lake.Lake(Folder(spark, tmp_path), layout)
-    stock.store(rows)
+    stock.append(rows)
     assert_same_rows(rows_of(stock.read().drop("record_id")), rows_of(rows))
     for mailbox in {*mailboxes, "unknown"} - {None}:
         assert column(stock.read(mailbox), "user_email") == [mailbox] * 2 * mailboxes.count(mailbox)
@@ -85,11 +86,48 @@ def test_retention_holds_for_every_later_reader(spark, tmp_path):
     def reopened():
         return lake.Lake(Folder(spark, tmp_path), lake.BY_DAY)
 
-    reopened().store(frame(spark, BRONZE_EMAILS, rows))
+    reopened().append(frame(spark, BRONZE_EMAILS, rows))
     assert set(apply_retention(reopened(), AS_OF).collect()) == {(ANN, 3, 1, date(2023, 12, 26)), (BOB, 0, 1, None)}
     assert column(reopened().read(), "id") == ["future", "last kept", "undated"]
     assert column(apply_retention(reopened(), AS_OF), "removed_rows") == [0]
     assert column(apply_retention(reopened(), AS_OF, days=90), "kept_rows") == [3]
+    streamed = []
+    writer = reopened().stream().writeStream.foreachBatch(lambda batch, _: streamed.extend(column(batch, "id")))
+    wait_for(start(writer, Folder(spark, tmp_path / "progress"), None))
+    assert streamed == ["future", "last kept", "undated"]
+    assert len(list(tmp_path.glob("emails/day=*"))) == 5
+
+
+def test_expired_days_of_a_copy_made_in_the_same_run_are_gone_from_its_files(spark, tmp_path):
+    copy = lake.Lake(Folder(spark, tmp_path), lake.BY_DAY)
+    copy.append(frame(spark, BRONZE_EMAILS, [stored("kept"), stored("expired", ago(days=31))]))
+    assert column(apply_retention(copy, AS_OF), "removed_rows") == [1]
+    assert column(spark.read.parquet(copy.emails.path), "id") == ["kept"]
+
+
+def test_compaction_keeps_first_deliveries_and_later_appends(spark, tmp_path, monkeypatch):
+    first = [stored("a", ago(days=2), subject="first"), stored("a", user_email=BOB), stored("A"), stored("")]
+    again = [stored("a", subject="redelivered"), stored("A"), stored(""), *[stored("a", user_email=None)] * 2]
+    expected = rows_of(frame(spark, BRONZE_EMAILS, first + again[2:]))
+    stock = lake.Lake(Folder(spark, tmp_path), lake.BY_MAILBOX_AND_DAY, buckets=2)
+    for rows in (again, first):
+        stock.append(frame(spark, BRONZE_EMAILS, rows))
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(Folder, "rename", None)
+        compact(stock)
+    report = compact(stock)
+    assert (report.rows_before, report.files_before, report.rows_after) == (9, 5, 7) and report.files_after <= 2
+    assert compact(stock).rows_after == 7
+    assert_same_rows(rows_of(stock.read().drop("record_id")), expected)
+    stock.append(frame(spark, BRONZE_EMAILS, [stored("later", user_email=BOB)]))
+    assert column(stock.read(BOB), "id") == ["a", "later"]
+
+
+def test_temporary_tables_go_and_others_stay(spark):
+    lasting = materialize(spark.range(1), "lasting")
+    with temporary_tables():
+        files = materialize(spark.range(1), "passing").inputFiles()
+    assert lasting.count() == 1 and files and not any(Folder(spark, file).exists() for file in files)
 
 
 def test_csv_restores_every_value(spark, tmp_path):

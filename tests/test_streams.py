@@ -7,13 +7,15 @@ from pathlib import Path
 import pytest
 
 from postroom import schemas
-from postroom.queries import AS_OF, briefings_sql, mailboxes_sql
+from postroom.queries import AS_OF, briefings_sql, ingestion_sql, mailboxes_sql
 from postroom.session import settings
-from postroom.sources import replay
+from postroom.sources.folders import Folder
+from postroom.sources.lake import BY_BUCKET
 from postroom.streaming import inbox, lake, queue, search
-from postroom.streaming.running import STATE_PARTITIONS_SETTING, state_partitions, wait_for
+from postroom.streaming.backlog import by_day, run_in_order
+from postroom.streaming.running import STATE_PARTITIONS_SETTING, start, state_partitions, wait_for
 from tests.samples import ANN, BOB, ago, exported, indexed, record, request, stored, user
-from tests.support import assert_same_rows, column, frame, new_store, rows_of, sql_rows, write_rows
+from tests.support import assert_same_rows, column, data_dir, new_store, rows_of, sql_rows, utc, write_rows
 
 
 @pytest.fixture
@@ -34,13 +36,13 @@ def deliver(spark, tmp_path):
     return add
 
 
-def crash_after_writing(monkeypatch, table, start_stream):
+def crash_after_writing(monkeypatch, table, start_stream, batch=0):
     """Run a stream that dies right after its append to the table, so that the next start repeats that batch."""
     append = table.append
 
     def append_and_die(*arguments):
-        append(*arguments)
-        raise InterruptedError("stopped for the test")
+        if append(*arguments) >= batch:
+            raise InterruptedError("stopped for the test")
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
         patch.setattr(table, "append", append_and_die)
@@ -80,8 +82,8 @@ def test_dedupe_with_a_horizon_forgets(store, deliver):
 def test_ingestion_keeps_open_windows_across_restarts(store, deliver):
     def run(**seconds):
         records = [record(ord(name), AS_OF + timedelta(seconds=at), subject=name) for name, at in seconds.items()]
-        wait_for(*lake.ingest(deliver(schemas.MAIL_QUEUE, *records), store))
-        return column(store.silver.read(schemas.SILVER), "subjects_list", "window_start")
+        lake.run_ingestion(deliver(schemas.MAIL_QUEUE, *records), store)
+        return column(store.silver.read(), "subjects_list", "window_start")
 
     assert run(a=1, b=14, c=15, d=20) == [["a", "b"]]
     assert run(e=2, f=15) == [["a", "b"]]
@@ -90,16 +92,42 @@ def test_ingestion_keeps_open_windows_across_restarts(store, deliver):
     assert Path(store.lake.emails.path, f"mailbox={ANN}", "day=2024-01-25").is_dir()
 
 
-def test_late_mail_is_dropped_and_future_mail_closes_nothing(store, deliver):
+def test_late_mail_is_dropped_and_future_mail_closes_nothing(store, deliver, caplog):
     def run(*times):
         records = [record(0, timestamp=f"2024-01-25T{time}Z") for time in times]
-        wait_for(lake.feed_hourly_volume(deliver(schemas.MAIL_QUEUE, *records), store))
-        hours = rows_of(store.hourly_volume.read(schemas.SILVER))
+        lake.run_hourly_volume(deliver(schemas.MAIL_QUEUE, *records), store)
+        hours = rows_of(store.hourly_volume.read())
         return {row["window_start"].hour: row["emails_count"] for row in hours}
 
     assert run("08:10:00", "09:00:04", "23:00:00", "junk") == {}
     assert run("08:59:59", "09:00:05") == {8: 2}
+    assert "too late" not in caplog.text
     assert run("08:30:00", "07:00:00", "10:30:00") == {8: 2, 9: 2}
+    assert "dropped 2 rows or groups as too late" in caplog.text
+
+
+def test_hours_before_1970_are_written(store, deliver):
+    times = ["1970-01-01T00:00:00+01:00", "1901-05-06T07:08:09Z", "2024-01-25T10:00:00Z"]
+    lake.run_hourly_volume(deliver(schemas.MAIL_QUEUE, *[record(0, timestamp=time) for time in times]), store)
+    assert column(store.hourly_volume.read(), "window_start") == [utc("1901-05-06T07:00"), utc("1969-12-31T23:00")]
+
+
+def test_a_backlog_in_unordered_files_loses_nothing_in_small_batches(spark, tmp_path):
+    store, folder = new_store(spark, tmp_path), data_dir("sf0.01")
+    store.lake_layout = BY_BUCKET
+    spark.read.parquet(f"{folder}/mail_queue.parquet").repartition(12).write.parquet(str(tmp_path / "queue"))
+    records = Folder(spark, tmp_path / "queue").stream(schemas.MAIL_QUEUE)
+    lake.run_ingestion(records, store, batch_rows=250)
+    queue.run_dedupe(records, store, batch_rows=400)
+    lake.run_hourly_volume(records, store)
+    assert len(store.silver.batches()) >= 5 and len(store.passed_records.batches()) >= 3
+    results = {
+        ingestion_sql.CLOSED_SILVER_WINDOWS: store.silver.read(),
+        ingestion_sql.FIRST_DELIVERIES: store.passed_records.read().drop("record_json"),
+        ingestion_sql.CLOSED_SENT_HOURS: store.hourly_volume.read().drop("window_end", "subjects_list"),
+    }
+    for sql, result in results.items():
+        assert_same_rows(rows_of(result), sql_rows(folder, sql))
 
 
 def test_counters_are_the_same_however_the_mail_arrives(spark, tmp_path, deliver, monkeypatch):
@@ -114,7 +142,7 @@ def test_counters_are_the_same_however_the_mail_arrives(spark, tmp_path, deliver
     assert_same_rows(rows_of(store.counters.read()), sql_rows(store.tables.folder, mailboxes_sql.DAILY_COUNTERS))
 
 
-def test_alerts_are_the_same_for_any_batch_size(spark, tmp_path, monkeypatch):
+def test_alerts_are_the_same_for_any_batch_size(spark, tmp_path, deliver, monkeypatch):
     draw = random.Random(4)
     times = [ago(hours=draw.randrange(60), microseconds=draw.randrange(2)) for _ in range(150)]
     senders = ["a@x.example"] * 3 + ["A@x.example", "", None]
@@ -123,10 +151,10 @@ def test_alerts_are_the_same_for_any_batch_size(spark, tmp_path, monkeypatch):
         for n, time in enumerate([*times, None])
     ]
     store = new_store(spark, tmp_path, email_index=mail)
-    for number, arrived in enumerate(replay.in_time_order(store.tables["email_index"], "sent_at", deliveries=12)):
-        if number == 3:
-            crash_after_writing(monkeypatch, store.alerts, lambda: inbox.alert_on_escalation(arrived, store))
-        wait_for(inbox.alert_on_escalation(arrived, store))
+    *_, emails = [deliver(schemas.EMAIL_INDEX, *mail[first::6]) for first in range(6)]
+    crash_after_writing(monkeypatch, store.alerts, lambda: inbox.run_alerts(emails, store, batch_rows=13), batch=3)
+    inbox.run_alerts(emails, store)
+    assert len(store.alerts.batches()) == 12
     expected = sql_rows(store.tables.folder, briefings_sql.ESCALATION_ALERTS)
     assert len(expected) > 20
     assert_same_rows(rows_of(store.alerts.read()), expected)
@@ -163,13 +191,23 @@ def test_a_running_stream_picks_up_new_files(store, deliver):
     assert column(store.checked_records.read(schemas.CHECKED_RECORDS), "record_id") == [1, 2]
 
 
-def test_replay_delivers_a_day_at_a_time_oldest_first(spark, tmp_path):
-    rows = frame(spark, schemas.MAIL_QUEUE, [record(n, ago(days=n // 2 * 7_000)) for n in range(8)])
+def test_a_backlog_comes_a_day_at_a_time_oldest_first_and_then_what_is_new(store, deliver):
+    rows = deliver(schemas.MAIL_QUEUE, *[record(n, ago(days=n // 2 * 7_000)) for n in range(8)])
     batches = []
-    for arrived in replay.day_by_day(rows, "enqueued_at"):
-        writer = arrived.writeStream.foreachBatch(lambda batch, _: batches.append(column(batch, "record_id")))
-        wait_for(writer.option("checkpointLocation", str(tmp_path)).trigger(availableNow=True).start())
-    assert batches == [[6, 7], [4, 5], [2, 3], [0, 1]]
+
+    def note(batch, _number):
+        batches.append(column(batch, "record_id"))
+        if batches[-1] == [0, 1]:
+            deliver(schemas.MAIL_QUEUE, record(8))
+        if batches[-1] == [8]:
+            raise InterruptedError("stopped for the test")
+
+    def job(arrived, every):
+        return start(arrived.writeStream.foreachBatch(note), store.progress("noted"), every)
+
+    with pytest.raises(Exception, match="stopped for the test"):
+        run_in_order(rows, by_day("enqueued_at"), store.backlog("noted"), job, every="100 milliseconds")
+    assert batches == [[6, 7], [4, 5], [2, 3], [0, 1], [8]]
 
 
 def test_state_gets_a_partition_per_core_unless_told_otherwise(spark, store, deliver):
@@ -177,6 +215,6 @@ def test_state_gets_a_partition_per_core_unless_told_otherwise(spark, store, del
     with settings(spark, {"spark.sql.shuffle.partitions": "5000", STATE_PARTITIONS_SETTING: ""}):
         assert state_partitions(spark) == spark.sparkContext.defaultParallelism
         with settings(spark, {STATE_PARTITIONS_SETTING: "3"}):
-            wait_for(lake.feed_silver(arrived, store))
+            lake.run_silver(arrived, store)
         assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
     assert len(list(Path(store.progress("silver").path).glob("state/0/[0-9]*"))) == 3
