@@ -168,7 +168,7 @@ def derive_records(records: DataFrame) -> DataFrame:
     address, date and digests. Their own ids follow from their content, so a rerun or a repeated row gives the same.
 
     Each row has the whole new `record` beside `warc_type`, `record_id`, `refers_to`, `target_uri`, `date`,
-    `block_digest`, `source_block_digest`, `source_payload_digest`, and a `problem` if a digest of the source is wrong or
+    `block_digest`, `source_block_digest`, `source_payload_digest`, and a `problem` if a source's digest is wrong or
     its body cannot be decoded. An empty page gives an empty conversion. Null, empty or damaged input gives a row with
     just a `problem` and the digest of those bytes. Other types of record give nothing; other columns are ignored.
     Nothing is shuffled.

@@ -59,7 +59,7 @@ class Forest:
 
     def _sign(self, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Each set's signature, and the longest prefix that it shares with its probe in any tree."""
-        # The probe is the first part of the set, which is in hash order. The rest overlaps it by one, to never be empty.
+        # The probe is the first part of the set, which is in hash order. The rest overlaps it, so as not to be empty.
         cuts = [math.ceil(round(self.threshold * len(own), 9)) or 1 for own in sets]
         parts = [part for own, cut in zip(sets, cuts) for part in (own[:cut], own[cut - 1 :])]
         starts = bounds_of(np.array([len(part) for part in parts]))[:-1]
@@ -91,7 +91,7 @@ class Forest:
         return keyed.mapInArrow(sketch_batches, schema_with(keyed, "doc", _SKETCH))
 
     def prefix_length(self, probes: Mapping[int, int]) -> int:
-        """Shorten the prefix until it meets the recall, both for the probes, counted by matched prefix, and in theory."""
+        """Shorten the prefix until it meets the recall, in theory and for the probes, counted by matched prefix."""
         prefix, found = self.depth, probes.get(self.depth, 0)
         while prefix > 1 and (found < self.recall * sum(probes.values()) or self._chance(prefix) < self.recall):
             prefix -= 1

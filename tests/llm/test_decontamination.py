@@ -62,7 +62,8 @@ def test_edited_copies_are_found_and_clean_documents_left_alone(spark, small_par
     expected = [{"doc_id": row["doc_id"], "contaminated": leaked} for row, leaked in zip(rows, is_leak)]
     assert_same_rows(rows_of(report), expected)
     kept = drop_contaminated(docs, items)
-    assert_same_rows(rows_of(kept), rows_of(documents(spark, [row for row, leaked in zip(rows, is_leak) if not leaked])))
+    clean_rows = [row for row, leaked in zip(rows, is_leak) if not leaked]
+    assert_same_rows(rows_of(kept), rows_of(documents(spark, clean_rows)))
 
 
 def test_an_item_in_every_document_is_still_found_and_placed(spark):

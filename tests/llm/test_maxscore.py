@@ -15,14 +15,17 @@ def brute_force(rows: list[dict], asking: list[dict], k: int) -> list[dict]:
     results = []
     for query in asking:
         others = [row for row in rows if row["vec_id"] != query["vec_id"]]
-        scores = [sum(weight * (row["weights"].get(term) or 0) for term, weight in query["weights"].items()) for row in others]
+        terms = query["weights"].items()
+        scores = [sum(weight * (row["weights"].get(term) or 0) for term, weight in terms) for row in others]
         ranked = sorted((-score, row["vec_id"]) for score, row in zip(scores, others))
         for rank, (negated, vec_id) in enumerate(ranked[:k], 1):
             results.append({"query_id": query["vec_id"], "rank": rank, "vec_id": vec_id, "score": -negated})
     return results
 
 
-@pytest.mark.parametrize("terms, filled, least, most", [(12, 12, -3, 3), (200, 6, 1, 9), (30, 4, -9, -1), (3, 3, -(2**29), 2**29)])
+@pytest.mark.parametrize(
+    "terms, filled, least, most", [(12, 12, -3, 3), (200, 6, 1, 9), (30, 4, -9, -1), (3, 3, -(2**29), 2**29)]
+)
 def test_equals_brute_force(spark, terms, filled, least, most):
     draw = random.Random(terms)
     rows = [
@@ -39,7 +42,8 @@ def test_equals_brute_force(spark, terms, filled, least, most):
 
 
 def test_postings_that_cannot_win_alone_are_not_traversed(monkeypatch):
-    rare_and_common = pa.table({"vec_id": range(100), "terms": [[0, 1]] + [[1]] * 99, "weights": [[50, 1]] + [[1]] * 99})
+    common = [[1]] * 99
+    rare_and_common = pa.table({"vec_id": range(100), "terms": [[0, 1], *common], "weights": [[50, 1], *common]})
     segment = maxscore._Segment(rare_and_common)
     probed, probe = [], segment.postings[1].probe
     monkeypatch.setattr(segment.postings[1], "traverse", None)

@@ -52,7 +52,8 @@ def test_spacing_spans_and_other_columns_are_kept(spark):
     result = remove_repeated_passages(docs, window=3)
     rows = rows_of(result, "doc_id")
     assert [row["text"] for row in rows] == [" a\tb  c \n", "", "d\n", None, ""]
-    assert [[tuple(span.values()) for span in row["removed_spans"]] for row in rows[:4]] == [[(2, 5)], [(0, 3)], [(1, 4)], []]
+    spans = [[(span["start"], span["end"]) for span in row["removed_spans"]] for row in rows]
+    assert spans == [[(2, 5)], [(0, 3)], [(1, 4)], [], []]
     assert {row["block"] for row in rows} == {"mine"} and result.columns.count("n_words") == 1
 
 
