@@ -7,14 +7,17 @@ The backoff weight hands exactly what the discounts took from a context to the w
 single words, that share goes to one unknown word. No n-gram is pruned. N-grams are known by 64-bit hashes, and the
 tables are divided into shards by those hashes, so a common word or context is no larger than any other.
 
-A model is a folder with two tables, both partitioned by `order`, with one row of arrays for each `shard`: `grams` has
-the count of each n-gram, and `contexts` each context's total and backoff weight. `summary` holds the rest.
+A model is a folder with two tables that have a row of arrays for each `shard` and `order`: `grams` has the count of
+each n-gram, and `contexts` each context's total and backoff weight. Both are partitioned into buckets by shard, so
+lookups go to the model and the model itself is never shuffled. `summary` holds the rest.
 """
 
 import json
-from collections.abc import Iterator, Sequence
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +25,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postroom.llm.bundles import BLOCK_BYTES, Arrays, block_of, bundle, count_blocks, look_up, shard_of, unpack
+from postroom.llm.bundles import BLOCK_BYTES, Arrays, block_of, bundle, count_blocks, look_up, shard_of, sizes, unpack
 from postroom.llm.documents import nested, schema_with
-from postroom.llm.words import Texts, combine, hash_words, run_starts
+from postroom.llm.words import Texts, bounds_of, chunks, combine, hash_words, run_starts
 from postroom.session import settings
 from postroom.sources.folders import materialize
 
@@ -37,9 +40,12 @@ _NO_CONTEXT, _END, _BEGIN = 1, 2, 3
 # context of the suffix.
 _GRAM = {"context": np.uint64, "suffix": np.uint64, "shorter": np.uint64, "count": np.int64}
 
+# Beside a shard's n-grams: how many were seen 0, 1, 2 ... times, and the sum of their counts.
+_STATISTICS = "spectrum array<long>, tokens long"
+
 # Over the n-grams of a context: their counts, what the discounts free, and the discounted counts of their suffixes.
 _SUMS = {"context": np.uint64, "shorter": np.uint64, "total": np.int64, "freed": np.float64, "covered": np.float64}
-_CONTEXT = {"context": np.uint64, "total": np.int64, "backoff": np.float64}
+_CONTEXT = {"key": np.uint64, "total": np.int64, "backoff": np.float64}
 
 # Rows hold megabytes, so row groups must close after few of them.
 _FILE_OPTIONS = {
@@ -48,6 +54,7 @@ _FILE_OPTIONS = {
     "parquet.page.size.row.check.min": "1",
     "parquet.enable.dictionary": "false",
 }
+_MAX_BUCKETS = 100_000
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -55,12 +62,34 @@ def _schema(kinds: dict[str, type]) -> str:
     return ", ".join(["shard long, order long", *[f"{name} binary" for name in kinds]])
 
 
+def _store(rows: DataFrame, path: str, buckets: int) -> None:
+    """Spark writes and reads buckets only through its catalog. Dropping such an external table leaves its files."""
+    name = f"katz_{uuid.uuid4().hex}"
+    rows.write.options(path=path, **_FILE_OPTIONS).bucketBy(buckets, "shard").saveAsTable(name, "parquet")
+    rows.sparkSession.sql(f"DROP TABLE {name}")
+
+
+def _open(spark: SparkSession, path: str, schema: str, buckets: int) -> DataFrame:
+    name = f"katz_{uuid.uuid4().hex}"
+    layout = f"USING parquet OPTIONS (recursiveFileLookup true) CLUSTERED BY (shard) INTO {buckets} BUCKETS"
+    spark.sql(f"CREATE TABLE {name} ({schema}) {layout} LOCATION {{path}}", path=path)
+    rows = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return rows
+
+
 def _arrays(rows: pa.Table, kinds: dict[str, type]) -> Arrays:
     return {name: unpack(rows[name], kind) for name, kind in kinds.items()}
 
 
 def _row(shard: pa.Scalar, order: pa.Scalar, arrays: Arrays) -> pa.Table:
-    return bundle("shard", np.full(len(arrays["context"]), shard.as_py()), arrays, order=order.as_py())
+    return bundle("shard", np.full(len(arrays["total"]), shard.as_py()), arrays, order=order.as_py())
+
+
+def _row_by_row(rows: pa.Table, values: np.ndarray) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Each row with its part of an array that has a value for every entry of the rows."""
+    parts = np.split(values, bounds_of(sizes(rows["context"], np.uint64))[1:-1])
+    return ((rows[at : at + 1], part) for at, part in enumerate(parts))
 
 
 def _add_up(keys: np.ndarray, arrays: Arrays, summed: Sequence[str]) -> Arrays:
@@ -115,6 +144,7 @@ class Summary:
     """`tokens` were seen in training, `vocabulary` distinct ones. `discounts` has a list for each order."""
 
     shards: int
+    buckets: int
     tokens: int
     vocabulary: int
     discounts: list[list[float]]
@@ -123,36 +153,40 @@ class Summary:
         return counts * np.take(self.discounts[order - 1], counts, mode="clip")
 
 
-def _count_grams(docs: DataFrame, order: int, shards: int) -> DataFrame:
-    def count_block(rows: pa.Table) -> pa.Table:
-        counted = []
-        for length, grams in enumerate(_grams(*_tokens(rows["text"]), order), 1):
-            grams = _add_up(grams["key"], grams | {"count": np.ones(len(grams["key"]), np.int64)}, ["count"])
-            counted.append(bundle("shard", shard_of(grams.pop("key"), shards), grams, order=length))
-        return pa.concat_tables(counted)
+def _by_shard_and_context(grams: Arrays, shards: int, order: int) -> pa.Table:
+    """A row for each shard of the n-grams. With equal contexts side by side, they compress to far less."""
+    addresses = shard_of(grams["key"], shards)
+    places = np.argsort(addresses.view(np.uint64) << 32 | grams["context"] >> 32)
+    return bundle("shard", addresses[places], {name: grams[name][places] for name in _GRAM}, order=order)
+
+
+def _count_grams(docs: DataFrame, order: int, shards: int, block_bytes: int) -> DataFrame:
+    def count_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in chunks(batches, size=block_bytes):
+            for length, grams in enumerate(_grams(*_tokens(rows["text"]), order), 1):
+                grams = _add_up(grams["key"], grams | {"count": np.ones(len(grams["key"]), np.int64)}, ["count"])
+                yield from _by_shard_and_context(grams, shards, length).to_batches()
 
     def count_shard(rows: pa.Table) -> pa.Table:
         grams = _arrays(rows, _GRAM)
-        grams = _add_up(combine(grams["context"], grams["suffix"]), grams, ["count"])
-        # Equal contexts side by side take far less room once compressed.
-        by_context = np.argsort(grams["context"])
-        row = _row(rows["shard"][0], rows["order"][0], {name: values[by_context] for name, values in grams.items()})
+        grams["key"] = combine(grams["context"], grams["suffix"])
+        grams = _add_up(grams["key"], grams, ["count"])
+        row = _by_shard_and_context(grams, shards, rows["order"][0].as_py())
         spectrum = np.bincount(np.minimum(grams["count"], RELIABLE_COUNT + 2), minlength=RELIABLE_COUNT + 3)
         return row.append_column("spectrum", pa.array([spectrum])).append_column("tokens", [[grams["count"].sum()]])
 
-    blocks = docs.select(block_of(shards).alias("block"), "text")
-    partial = blocks.groupBy("block").applyInArrow(count_block, _schema(_GRAM))
-    schema = f"{_schema(_GRAM)}, spectrum array<long>, tokens long"
-    return partial.groupBy("shard", "order").applyInArrow(count_shard, schema)
+    partial = docs.select("text").mapInArrow(count_blocks, _schema(_GRAM))
+    return partial.groupBy("shard", "order").applyInArrow(count_shard, f"{_schema(_GRAM)}, {_STATISTICS}")
 
 
-def _summarize(grams: DataFrame, order: int, shards: int) -> Summary:
+def _summarize(grams: DataFrame, order: int, shards: int, buckets: int) -> Summary:
     counts = range(RELIABLE_COUNT + 3)
     totals = grams.groupBy("order").agg(F.sum("tokens"), *[F.sum(F.col("spectrum")[count]) for count in counts])
     found = {length: rest for length, *rest in totals.collect()}
     by_order = [found.get(length, [0] * (1 + len(counts))) for length in range(1, order + 1)]
     tokens, *single_words = by_order[0]
-    return Summary(shards, tokens, sum(single_words), [good_turing_discounts(spectrum) for _, *spectrum in by_order])
+    discounts = [good_turing_discounts(spectrum) for _, *spectrum in by_order]
+    return Summary(shards, buckets, tokens, sum(single_words), discounts)
 
 
 def _counts_of(grams: pa.Table, asked: np.ndarray) -> Arrays:
@@ -160,21 +194,17 @@ def _counts_of(grams: pa.Table, asked: np.ndarray) -> Arrays:
     return {"count": np.append(unpack(grams["count"], np.int64), 0)[_find(asked, keys)]}
 
 
-def _as_blocks(rows: DataFrame, shards: int) -> DataFrame:
-    return rows.withColumn("block", F.col("order") * shards + F.col("shard"))
-
-
 def _context_sums(grams: DataFrame, summary: Summary) -> DataFrame:
     summed = ["total", "freed", "covered"]
 
-    def sum_shard(row: pa.Table, suffixes: Arrays) -> pa.Table:
+    def sum_row(row: pa.Table, suffix_counts: np.ndarray) -> pa.Table:
         order, own = row["order"][0].as_py(), _arrays(row, _GRAM)
         parts = {
             "context": own["context"],
             "shorter": own["shorter"],
             "total": own["count"],
             "freed": own["count"] - summary.discounted(own["count"], order),
-            "covered": summary.discounted(suffixes["count"], order - 1) if order > 1 else np.zeros(len(own["count"])),
+            "covered": summary.discounted(suffix_counts, order - 1) if order > 1 else np.zeros(len(suffix_counts)),
         }
         parts = _add_up(own["context"], parts, summed)
         return bundle("shard", shard_of(parts["context"], summary.shards), parts, order=order)
@@ -189,13 +219,13 @@ def _context_sums(grams: DataFrame, summary: Summary) -> DataFrame:
         return _row(rows["shard"][0], rows["order"][0], sums)
 
     partial = look_up(
-        _as_blocks(grams.select("shard", "order", *_GRAM), summary.shards),
+        grams.select(F.col("shard").alias("block"), "order", *_GRAM),
         grams.where(F.col("order") < len(summary.discounts)).select("shard", "context", "suffix", "count"),
         summary.shards,
         keys_of=lambda row: unpack(row["suffix"], np.uint64),
         answer=_counts_of,
         kinds={"count": np.int64},
-        finish=sum_shard,
+        finish=lambda rows, found: pa.concat_tables(starmap(sum_row, _row_by_row(rows, found["count"]))),
         schema=_schema(_SUMS),
     )
     return partial.groupBy("shard", "order").applyInArrow(merge, _schema(_SUMS))
@@ -205,44 +235,41 @@ def _backoff_weights(sums: DataFrame, shards: int) -> DataFrame:
     def totals_of(rows: pa.Table, asked: np.ndarray) -> Arrays:
         return {"total": unpack(rows["total"], np.int64)[_find(asked, unpack(rows["context"], np.uint64))]}
 
-    def weigh(row: pa.Table, shorter: Arrays) -> pa.Table:
+    def weigh(row: pa.Table, shorter_totals: np.ndarray) -> pa.Table:
         own = _arrays(row, _SUMS)
-        backoff = (own["freed"] / own["total"]) / (1 - own["covered"] / shorter["total"])
-        weights = {"context": own["context"], "total": own["total"], "backoff": backoff}
-        return _row(row["shard"][0], row["order"][0], weights)
+        backoff = (own["freed"] / own["total"]) / (1 - own["covered"] / shorter_totals)
+        weights = {"key": own["context"], "total": own["total"], "backoff": backoff}
+        return _row(row["block"][0], row["order"][0], weights)
 
     return look_up(
-        _as_blocks(sums, shards),
+        sums.withColumnRenamed("shard", "block"),
         sums.select("shard", "context", "total"),
         shards,
         keys_of=lambda row: unpack(row["shorter"], np.uint64),
         answer=totals_of,
         kinds={"total": np.int64},
-        finish=weigh,
+        finish=lambda rows, found: pa.concat_tables(starmap(weigh, _row_by_row(rows, found["total"]))),
         schema=_schema(_CONTEXT),
     )
 
 
 def train_katz(docs: DataFrame, path: str, order: int = 2, block_bytes: int = BLOCK_BYTES) -> "KatzModel":
-    """Count all n-grams of up to `order` tokens, and store the model in a folder that does not exist yet.
+    """Count all n-grams of up to `order` tokens, and store the model under a new, absolute path.
 
     The tokens of a text are its words between ASCII white space, with A to Z in lower case, and then one end token;
     a null or empty text has just that. A repeated row counts each time. No rows give a model to which every token is
-    the unknown word. Columns other than `doc_id` and `text` are ignored.
+    the unknown word. Columns other than `text` are ignored.
     """
     if order < 1:
         raise ValueError("the order must be at least 1")
     spark = docs.sparkSession
-
-    def store(rows: DataFrame, name: str) -> DataFrame:
-        rows.write.options(**_FILE_OPTIONS).partitionBy("order").parquet(f"{path}/{name}")
-        return spark.read.schema(rows.schema).parquet(f"{path}/{name}")
-
+    shards = count_blocks(docs, block_bytes)
+    buckets = min(shards, int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_BUCKETS)
     with settings(spark, _FREE_SHUFFLES):
-        shards = count_blocks(docs, block_bytes)
-        grams = store(_count_grams(docs, order, shards), "grams")
-        summary = _summarize(grams, order, shards)
-        store(_backoff_weights(_context_sums(grams, summary), shards), "contexts")
+        _store(_count_grams(docs, order, shards, block_bytes), f"{path}/tables/grams", buckets)
+        grams = _open(spark, f"{path}/tables/grams", f"{_schema(_GRAM)}, {_STATISTICS}", buckets)
+        summary = _summarize(grams, order, shards, buckets)
+        _store(_backoff_weights(_context_sums(grams, summary), shards), f"{path}/tables/contexts", buckets)
     spark.range(1, numPartitions=1).select(F.lit(json.dumps(asdict(summary)))).write.text(f"{path}/summary")
     return KatzModel(spark, path)
 
@@ -287,10 +314,10 @@ class KatzModel:
 
     def __init__(self, spark: SparkSession, path: str):
         self.summary = Summary(**json.loads(spark.read.text(f"{path}/summary").first()[0]))
-        self.grams = spark.read.schema(_schema(_GRAM)).parquet(f"{path}/grams")
-        self.contexts = spark.read.schema(_schema(_CONTEXT)).parquet(f"{path}/contexts")
+        # Read as one table, in which each row has nulls for the other's columns; a union would lose the buckets.
+        self.tables = _open(spark, f"{path}/tables", _schema(_GRAM | _CONTEXT), self.summary.buckets)
 
-    def score(self, docs: DataFrame, added: float = 0.1, passes: int = 4, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    def score(self, docs: DataFrame, added: float = 0.1, passes: int = 3, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """Each row without its `text`, and with the log10 probability of all its tokens as `score`.
 
         Also gives `n_tokens`, `n_known` (those seen in training), and for comparison `base_score`, under single-word
@@ -313,13 +340,11 @@ class KatzModel:
 
         replaced = ["text", "n_tokens", "n_known", "base_score", "score"]
         blocks = nested(docs, *replaced, block=block_of(count_blocks(docs, block_bytes)), text=F.col("text"))
-        contexts = self.contexts.select("shard", F.col("context").alias("key"), "total", "backoff")
-        tables = self.grams.drop("order", "shorter").unionByName(contexts, allowMissingColumns=True)
 
         def score_pass(number: int) -> DataFrame:
             return look_up(
                 blocks.where(F.col("block") % passes == number),
-                tables,
+                self.tables.drop("order", "shorter"),
                 summary.shards,
                 keys_of=lambda rows: _token_keys(rows["text"], order),
                 answer=_entries_of,
