@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postroom.functions.arrays import with_evaluated
 from postroom.llm.words import run_starts
 
 SHARD_POSTINGS = 1 << 20
@@ -26,8 +27,7 @@ BLOCK_QUERIES = 1 << 12
 # A shard is searched in segments that start this small and grow, so that a score to beat is known early.
 FIRST_SEGMENT_ROWS = 1 << 10
 
-# Below this sum of squared weights, no inner product or part of one leaves 64 bits.
-MAX_SQUARED_LENGTH = 2.0**62
+MAX_SCORE = 2**63 - 1
 
 
 class _Postings:
@@ -44,10 +44,11 @@ class _Postings:
         return factor * (self.most if factor > 0 else self.least)
 
     def traverse(self, scores: np.ndarray, factor: int) -> None:
+        gains = factor * self.weights.astype(scores.dtype, copy=False)
         if self.rows is None:
-            scores += factor * self.weights
+            scores += gains
         else:
-            scores[self.rows] += factor * self.weights
+            scores[self.rows] += gains
 
     def probe(self, rows: np.ndarray) -> np.ndarray:
         if self.rows is None:
@@ -73,7 +74,9 @@ class _Segment:
         found.sort(key=lambda term: term[0].bound(term[1]))
         headroom = [0, *accumulate(postings.bound(factor) for postings, factor in found)]
         non_essential = sum(bound <= to_beat for bound in headroom[1:])
-        scores = np.zeros(len(self.ids), np.int64)
+        # Sums that might leave 64 bits are taken in Python's own integers.
+        widest = sum(abs(factor) * (postings.most - postings.least) for postings, factor in found)
+        scores = np.zeros(len(self.ids), np.int64 if widest <= MAX_SCORE else object)
         for postings, factor in found[non_essential:]:
             postings.traverse(scores, factor)
         rows = np.flatnonzero(scores > to_beat - headroom[non_essential])
@@ -81,10 +84,10 @@ class _Segment:
         while non_essential and len(rows):
             non_essential -= 1
             postings, factor = found[non_essential]
-            scores += factor * postings.probe(rows)
+            scores += factor * postings.probe(rows).astype(scores.dtype, copy=False)
             competitive = np.flatnonzero(scores > to_beat - headroom[non_essential])
             rows, scores = rows.take(competitive), scores.take(competitive)
-        return self.ids[rows], scores
+        return self.ids[rows], scores.clip(-MAX_SCORE, MAX_SCORE).astype(np.int64)
 
 
 def _segments(rows: pa.Table, size: int) -> Iterator[_Segment]:
@@ -107,22 +110,18 @@ def _best(segments: list[_Segment], query_id: int, query: dict[int, int], k: int
 
 
 def quantize(vector: Column | str, scale: float) -> Column:
-    """A map from each dimension to floor(scale * x); null if the vector is, or a component is null or not finite.
-
-    A component too large to be searched makes it null as well.
-    """
+    """A map from each dimension to floor(scale * x); null if the vector is, or a component is null or not finite."""
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    usable = F.forall(scaled, lambda x: F.coalesce(x * x < MAX_SQUARED_LENGTH, F.lit(False)))
+    usable = F.forall(scaled, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     dimensions = F.transform(vector, lambda _, at: at)
     return F.when(usable, F.map_from_arrays(dimensions, F.transform(scaled, lambda x: F.floor(x))))
 
 
 def _searchable(rows: DataFrame) -> DataFrame:
     weights = F.transform(F.map_values("weights"), lambda weight: F.coalesce(weight.cast("long"), F.lit(0)))
-    squares = F.aggregate("weights", F.lit(0.0), lambda total, weight: total + F.pow(weight, 2))
     terms = F.map_keys("weights").cast("array<long>").alias("terms")
-    rows = rows.select(F.col("vec_id").cast("long"), terms, weights.alias("weights"))
-    return rows.where(F.col("vec_id").isNotNull() & (squares < MAX_SQUARED_LENGTH))
+    usable = with_evaluated(rows.select("vec_id", "weights"), "weights", F.col("weights")).dropna()
+    return usable.select(F.col("vec_id").cast("long"), terms, weights.alias("weights"))
 
 
 def top_k(
@@ -137,9 +136,9 @@ def top_k(
 
     Both tables have a `vec_id` and `weights`, a map from integer terms to integers; other columns are ignored.
     Returns `query_id`, `rank` from 1, `vec_id` and `score`. Ties go to the smaller id. An absent term or null weight is
-    0, so a row without terms scores 0. A row or query takes no part if its id or map is null, or if its squared length
-    reaches `MAX_SQUARED_LENGTH`. A repeated row is a candidate each time; a repeated query is answered once, and
-    different queries with one id are ranked each on its own. An empty table gives no rows.
+    0, so a row without terms scores 0. A row or query takes no part if its id or map is null. A score beyond 64 bits
+    counts as plus or minus `MAX_SCORE`. A repeated row is a candidate each time; a repeated query is answered once,
+    and different queries with one id are ranked each on its own. An empty table gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

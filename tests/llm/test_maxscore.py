@@ -17,6 +17,7 @@ def brute_force(rows: list[dict], asking: list[dict], k: int) -> list[dict]:
         others = [row for row in rows if row["vec_id"] != query["vec_id"]]
         terms = query["weights"].items()
         scores = [sum(weight * (row["weights"].get(term) or 0) for term, weight in terms) for row in others]
+        scores = [max(-maxscore.MAX_SCORE, min(score, maxscore.MAX_SCORE)) for score in scores]
         ranked = sorted((-score, row["vec_id"]) for score, row in zip(scores, others))
         for rank, (negated, vec_id) in enumerate(ranked[:k], 1):
             results.append({"query_id": query["vec_id"], "rank": rank, "vec_id": vec_id, "score": -negated})
@@ -24,7 +25,7 @@ def brute_force(rows: list[dict], asking: list[dict], k: int) -> list[dict]:
 
 
 @pytest.mark.parametrize(
-    "terms, filled, least, most", [(12, 12, -3, 3), (200, 6, 1, 9), (30, 4, -9, -1), (3, 3, -(2**29), 2**29)]
+    "terms, filled, least, most", [(12, 12, -3, 3), (200, 6, 1, 9), (30, 4, -9, -1), (3, 3, -(2**31), 2**31)]
 )
 def test_equals_brute_force(spark, terms, filled, least, most):
     draw = random.Random(terms)
@@ -33,9 +34,10 @@ def test_equals_brute_force(spark, terms, filled, least, most):
         for at in range(400)
     ]
     copies = [{"vec_id": 1000 + at, "weights": rows[0]["weights"]} for at in range(150)]
+    rows.append({"vec_id": -4, "weights": {0: 2**62, 1: -(2**62)}})
     rows += [*copies, rows[7], {"vec_id": -1, "weights": {}}, {"vec_id": -2, "weights": {0: None}}]
     asking = rows[:400:20] + [rows[-2], {"vec_id": 5000, "weights": {0: 5, 1: -5, 999: 1}}]
-    unusable = [{"vec_id": None, "weights": {0: 99}}, {"vec_id": -3}, {"vec_id": -4, "weights": {0: 2**40}}]
+    unusable = [{"vec_id": None, "weights": {0: 99}}, {"vec_id": -3}]
     tables = [with_clashes(frame(spark, ROWS, each + unusable)) for each in (rows, asking + asking[:1])]
     found = maxscore.top_k(*tables, k=5, shard_postings=1500, block_queries=8, first_segment=4)
     assert_same_rows(rows_of(found), brute_force(rows, asking, 5))
@@ -60,9 +62,9 @@ def test_few_rows_and_none(spark):
 
 
 def test_quantizing(spark):
-    vectors = [[0.5, -0.001, 0.0], [], None, [1.0, None], [math.nan], [-math.inf], [3e38]]
+    vectors = [[0.5, -0.001, 0.0], [], None, [1.0, None], [math.nan], [-math.inf], [2.0**40], [3e38]]
     quantized = evaluate(spark, lambda vector: maxscore.quantize(vector, 256), vectors, "array<float>")
-    assert quantized == [[(0, 128), (1, -1), (2, 0)], [], None, None, None, None, None]
+    assert quantized == [[(0, 128), (1, -1), (2, 0)], [], None, None, None, None, [(0, 2**48)], [(0, 2**63 - 1)]]
 
 
 def test_query_equals_sql(spark):
