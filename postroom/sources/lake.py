@@ -83,8 +83,17 @@ class Lake:
         return writer.partitionBy(*self.layout).option("path", self.emails.path)
 
     def stream(self) -> DataFrame:
-        """The rows that `writer` appends, from the first on, without those that had expired when the stream began."""
-        return self.emails.stream(self.schema).drop(*self.layout).where(self.is_kept())
+        """The stored rows as they are when the stream starts, and then those that are appended.
+
+        A stream that resumes after a rewrite gets all rows of the new version, whether or not it has seen them.
+        """
+        number, through = self._latest_version() or (0, 0)
+        for folder in (self.emails, self.versions):
+            folder.create()
+        is_latest = F.col("_metadata.file_path").contains(f"/version={number}-{through}/")
+        rewritten = self.versions.stream(LAKE_ROWS, recursiveFileLookup="true").where(is_latest)
+        appended = self.emails.stream(self.schema).where(_written_at() > through).drop(*self.layout)
+        return appended.unionByName(rewritten).where(self.is_kept())
 
     def first_kept_day(self) -> date | None:
         """The day before which everything has expired, if retention was ever applied."""
@@ -113,7 +122,8 @@ class Lake:
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace all rows by what `change` makes of them, stored in one folder per bucket of mailboxes.
 
-        The new version appears in one step, and no file is removed. Nothing may write to the lake meanwhile.
+        The new version appears in one step. Only then are the appended files removed, and only if this very object
+        made them. Nothing may write to the lake meanwhile.
         """
         number, through = self._latest_version() or (0, 0)
         if self.emails.exists():
@@ -121,6 +131,9 @@ class Lake:
         pending = self.versions / f"_pending-{uuid.uuid4().hex}"
         Lake(pending, BY_BUCKET, buckets=self.buckets).append(change(self.read()))
         pending.rename(self.versions / f"version={number + 1}-{through}")
+        if self._made_emails:
+            self.emails.discard()
+            self._made_emails = False
 
     def read(self, mailbox: str | None = None) -> DataFrame:
         """All rows that have not expired, or just those of one mailbox. Other folders are not opened."""

@@ -74,6 +74,13 @@ def test_lake_keeps_odd_mailboxes_apart_and_prunes(spark, tmp_path, layout):
     assert layout[0] in plan_of(stock.read(ANN)).partition("PartitionFilters")[2].splitlines()[0]
 
 
+def streamed_ids(stock: lake.Lake) -> list[str]:
+    streamed = []
+    writer = stock.stream().writeStream.foreachBatch(lambda batch, _: streamed.extend(column(batch, "id")))
+    wait_for(start(writer, scratch_folder(stock.emails.spark, "progress"), None))
+    return streamed
+
+
 def test_retention_holds_for_every_later_reader(spark, tmp_path):
     rows = [
         stored("last kept", ago(days=30.5)),
@@ -91,10 +98,7 @@ def test_retention_holds_for_every_later_reader(spark, tmp_path):
     assert column(reopened().read(), "id") == ["future", "last kept", "undated"]
     assert column(apply_retention(reopened(), AS_OF), "removed_rows") == [0]
     assert column(apply_retention(reopened(), AS_OF, days=90), "kept_rows") == [3]
-    streamed = []
-    writer = reopened().stream().writeStream.foreachBatch(lambda batch, _: streamed.extend(column(batch, "id")))
-    wait_for(start(writer, Folder(spark, tmp_path / "progress"), None))
-    assert streamed == ["future", "last kept", "undated"]
+    assert streamed_ids(reopened()) == ["future", "last kept", "undated"]
     assert len(list(tmp_path.glob("emails/day=*"))) == 5
 
 
@@ -105,22 +109,25 @@ def test_expired_days_of_a_copy_made_in_the_same_run_are_gone_from_its_files(spa
     assert column(spark.read.parquet(copy.emails.path), "id") == ["kept"]
 
 
-def test_compaction_keeps_first_deliveries_and_later_appends(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("same_run", [True, False])
+def test_compaction_keeps_first_deliveries_and_later_appends(spark, tmp_path, monkeypatch, same_run):
     first = [stored("a", ago(days=2), subject="first"), stored("a", user_email=BOB), stored("A"), stored("")]
     again = [stored("a", subject="redelivered"), stored("A"), stored(""), *[stored("a", user_email=None)] * 2]
     expected = rows_of(frame(spark, BRONZE_EMAILS, first + again[2:]))
     stock = lake.Lake(Folder(spark, tmp_path), lake.BY_MAILBOX_AND_DAY, buckets=2)
     for rows in (again, first):
         stock.append(frame(spark, BRONZE_EMAILS, rows))
+    stock = stock if same_run else lake.Lake(Folder(spark, tmp_path), lake.BY_MAILBOX_AND_DAY, buckets=2)
     with monkeypatch.context() as patch, pytest.raises(TypeError):
         patch.setattr(Folder, "rename", None)
         compact(stock)
     report = compact(stock)
     assert (report.rows_before, report.files_before, report.rows_after) == (9, 5, 7) and report.files_after <= 2
-    assert compact(stock).rows_after == 7
+    assert compact(stock).rows_after == 7 and stock.emails.exists() != same_run
     assert_same_rows(rows_of(stock.read().drop("record_id")), expected)
     stock.append(frame(spark, BRONZE_EMAILS, [stored("later", user_email=BOB)]))
     assert column(stock.read(BOB), "id") == ["a", "later"]
+    assert streamed_ids(stock) == column(stock.read(), "id")
 
 
 def test_temporary_tables_go_and_others_stay(spark):
