@@ -24,6 +24,7 @@ MAX_VOCABULARY = 1 << 20
 _FRAME, _FRAME_BYTES = "<4sI", 8
 _HEADER, _HEADER_BYTES = "<III", 12
 _WEIGHT_BITS = 8
+_WEIGHT_SHIFTS = np.arange(3, dtype=np.int32)[:, None] * _WEIGHT_BITS
 _PAIR_BITS = 18
 _WORD = 1 << 32
 
@@ -33,86 +34,78 @@ def ids_checksum(ids: np.ndarray) -> int:
     return zlib.crc32(np.ascontiguousarray(ids, "<u4"))
 
 
-class _Successors:
-    """For each context, the id expected next and a trust of 0 to 3. An id is replaced once its trust is used up."""
-
-    def __init__(self, contexts: int):
-        self.entries = np.zeros(contexts, np.int64)
-
-    def predict(self, contexts: np.ndarray) -> None:
-        self.contexts = contexts
-        self.current = self.entries.take(contexts)
-        self.guess, self.trust = self.current >> 2, self.current & 3
-
-    def learn(self, ids: np.ndarray) -> np.ndarray:
-        right = ids == self.guess
-        doubted = np.where(self.trust, self.current - 1, ids << 2)
-        # Of several lanes in one context, `put` lets the last one win, in the encoder and the decoder alike.
-        self.entries.put(self.contexts, np.where(right, self.current + (self.trust < 3), doubted))
-        return right
-
-
 class _Mixture:
-    """Divides the numbers below 2 ** `bits` among the ids, for each lane, in proportion to their probability."""
+    """Divides the numbers below 2 ** `bits` among the ids, for each lane, in proportion to their probability.
+
+    For each context of orders 1 and 2, `successors` has the id expected next, and in the two lowest bits a trust of
+    0 to 3; an id is replaced once its trust is used up. Arrays with two rows have one for each of these orders.
+    Conditions are masks of -1 and 0, which cost a fraction of what choosing by them would.
+    """
 
     def __init__(self, vocabulary: int, lanes: int):
-        self.frequency_bits = max(12, (vocabulary - 1).bit_length() + 4)
+        self.frequency_bits = min(max(12, (vocabulary - 1).bit_length() + 4), 30 - _WEIGHT_BITS)
         self.bits = self.frequency_bits + _WEIGHT_BITS
         self.counts = np.zeros(vocabulary, np.int64)
-        self.orders = [_Successors(vocabulary), _Successors(1 << _PAIR_BITS)]
+        self.successors = np.zeros(vocabulary + (1 << _PAIR_BITS), np.int32)
+        self.contexts = np.repeat([[0], [vocabulary]], lanes, axis=1)
         # How often order 0, 1 or 2 won, for each pair of trusts and for whether the two guesses agree.
         self.wins = np.tile([8, 1, 1], (32, 1))
-        self.last = self.before_last = np.zeros(lanes, np.int64)
-        self.uncounted: list[np.ndarray] = []
+        self.uncounted: list[tuple[np.ndarray, np.ndarray]] = []
         self.steps = 0
-        self._refresh()
 
     def _refresh(self) -> None:
+        if self.uncounted:
+            ids, outcomes = map(np.concatenate, zip(*self.uncounted))
+            self.counts += np.bincount(ids, minlength=len(self.counts))
+            self.wins += np.bincount(outcomes, minlength=self.wins.size).reshape(self.wins.shape)
+            self.uncounted.clear()
         smoothed = 32 * self.counts + 1
-        self.frequency = 1 + smoothed * ((1 << self.frequency_bits) - len(smoothed)) // smoothed.sum()
-        self.below = np.cumsum(self.frequency) - self.frequency
-        self.weights = (1 + self.wins * ((1 << _WEIGHT_BITS) - 3) // self.wins.sum(axis=1, keepdims=True)).T.copy()
-        self.weights[1:] <<= self.frequency_bits
+        frequency = 1 + smoothed * ((1 << self.frequency_bits) - len(smoothed)) // smoothed.sum()
+        self.frequency, self.below = np.array([frequency, np.cumsum(frequency) - frequency], np.int32)
+        weights = 1 + self.wins * ((1 << _WEIGHT_BITS) - 3) // self.wins.sum(axis=1, keepdims=True)
+        self.weights = (weights.T << _WEIGHT_SHIFTS).sum(axis=0, dtype=np.int32)
         self.owners = None
 
     def predict(self) -> None:
-        first, second = self.orders
-        first.predict(self.last)
-        second.predict((self.before_last * 0x9E3779B1 + self.last) & ((1 << _PAIR_BITS) - 1))
-        self.state = first.trust * 8 + second.trust * 2 + (first.guess == second.guess)
-        self.scale, *self.shares = [weights.take(self.state) for weights in self.weights]
-
-    def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The first of each id's numbers, and how many it has."""
-        start, size = self.scale * self.below.take(ids), self.scale * self.frequency.take(ids)
-        for order, share in zip(self.orders, self.shares):
-            start += share * (order.guess < ids)
-            size += share * (order.guess == ids)
-        return start.view(np.uint64), size.view(np.uint64)
+        """Look up the guesses. Frequencies and weights are renewed each time the number of steps has doubled."""
+        if self.steps.bit_count() <= 1:
+            self._refresh()
+        entries = self.successors.take(self.contexts, mode="wrap")
+        self.guess, self.trust = entries >> 2, entries & 3
+        self.state = self.trust[0] * 8 + self.trust[1] * 2 + (self.guess[0] == self.guess[1])
+        weights = (self.weights.take(self.state, mode="wrap") >> _WEIGHT_SHIFTS) & (2**_WEIGHT_BITS - 1)
+        self.scale, self.shares = weights[0], weights[1:] << self.frequency_bits
 
     def owner(self, numbers: np.ndarray) -> np.ndarray:
         """The id that each number belongs to: what is left without the guesses' shares falls to order 0."""
         if self.owners is None:
             self.owners = np.repeat(np.arange(len(self.counts), dtype=np.int32), self.frequency)
-        (first, second), (first_share, second_share) = self.orders, self.shares
-        swapped = second.guess < first.guess
-        into_first = numbers - self.scale * self.below.take(first.guess) - second_share * swapped
-        into_second = numbers - self.scale * self.below.take(second.guess) - first_share * ~swapped
-        passed = np.minimum(np.maximum(into_first, 0), first_share)
-        passed += np.minimum(np.maximum(into_second, 0), second_share)
-        return self.owners.take((numbers - passed) // self.scale).astype(np.int64)
-
-    def learn(self, ids: np.ndarray) -> None:
-        first_right, second_right = [order.learn(ids) for order in self.orders]
-        outcomes = self.state * 3 + np.where(second_right, 2, first_right)
-        self.wins += np.bincount(outcomes, minlength=self.wins.size).reshape(self.wins.shape)
-        self.before_last, self.last = self.last, ids
-        self.uncounted.append(ids)
+        swapped = (self.guess[1] - self.guess[0]) >> 31
+        into = numbers - self.scale * self.below.take(self.guess, mode="wrap")
+        into[0] -= self.shares[1] & swapped
+        into[1] -= self.shares[0] & ~swapped
+        passed = np.minimum(into & (~into >> 31), self.shares)
+        return self.owners.take((numbers - passed[0] - passed[1]).view(np.uint32) // self.scale.view(np.uint32))
+
+    def advance(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Give the first of each id's numbers and how many it has, and then learn from these ids."""
+        gaps = ids - self.guess
+        beyond = -gaps >> 31
+        wrong = beyond | (gaps >> 31)
+        passed, own, places = self.shares & beyond, self.shares & ~wrong, ids.astype(np.intp)
+        start = self.scale * self.below.take(places, mode="wrap") + passed[0] + passed[1]
+        size = self.scale * self.frequency.take(places, mode="wrap") + own[0] + own[1]
+
+        trust = self.trust + (wrong | 1)
+        guess = self.guess + (gaps & (trust >> 31))
+        trust -= trust >> 2
+        # Of several lanes in one context, `put` lets the last one win, in the encoder and the decoder alike.
+        self.successors.put(self.contexts, (guess << 2) | trust, mode="wrap")
+        self.contexts[1] = ((self.contexts[0] * 0x9E3779B1 + places) & (2**_PAIR_BITS - 1)) + len(self.counts)
+        self.contexts[0] = places
+        self.uncounted.append((ids, self.state * 3 + 2 + wrong[1] + (wrong[0] & wrong[1])))
         self.steps += 1
-        if self.steps.bit_count() == 1:
-            self.counts += np.bincount(np.concatenate(self.uncounted), minlength=len(self.counts))
-            self.uncounted.clear()
-            self._refresh()
+        return start.astype(np.uint64), size.astype(np.uint64)
 
 
 def _shape(count: int) -> tuple[int, int]:
@@ -125,16 +118,15 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
     if not 0 < vocabulary <= MAX_VOCABULARY or ids.min(initial=0) < 0 or ids.max(initial=0) >= vocabulary:
         raise ValueError(f"the ids must lie within a vocabulary of at most {MAX_VOCABULARY}")
     lanes, steps = _shape(len(ids))
-    grid = np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps).T.copy()
+    grid = np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps).T.astype(np.int32, order="C")
     mixture = _Mixture(vocabulary, lanes)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
     words = np.zeros(lanes * (steps + 2), "<u4")
     firsts = np.arange(lanes) * (steps + 2)
     cursor = firsts.copy()
     for step in grid:
-        step = step.astype(np.int64)
         mixture.predict()
-        start, size = mixture.interval(step)
+        start, size = mixture.advance(step)
         unit = width >> mixture.bits
         raised = low + unit * start
         carries = cursor[np.flatnonzero(raised < low)] - 1
@@ -143,11 +135,9 @@ def encode_block(ids: np.ndarray, vocabulary: int) -> bytes:
             carries = carries[words[carries] == 0] - 1
         low, width = raised, unit * size
         narrow = np.flatnonzero(width < _WORD)
-        words[cursor[narrow]] = low[narrow] >> 32
-        cursor[narrow] += 1
-        low[narrow] <<= 32
+        places, settled = cursor[narrow], low[narrow]
+        words[places], low[narrow], cursor[narrow] = (settled >> 32).astype(np.uint32), settled << 32, places + 1
         width[narrow] <<= 32
-        mixture.learn(step)
     words[cursor], words[cursor + 1] = low >> 32, low & (_WORD - 1)
     lengths = cursor + 2 - firsts
     written = words.reshape(lanes, -1)[np.arange(steps + 2) < lengths[:, None]]
@@ -172,15 +162,14 @@ def decode_block(block: bytes) -> np.ndarray:
     for at in range(steps):
         mixture.predict()
         unit = width >> mixture.bits
-        grid[at] = step = mixture.owner((value // unit).view(np.int64))
-        start, size = mixture.interval(step)
+        grid[at] = step = mixture.owner((value // unit).astype(np.int32))
+        start, size = mixture.advance(step)
         value -= unit * start
         width = unit * size
         narrow = np.flatnonzero(width < _WORD)
-        value[narrow] = value[narrow] << 32 | words[cursor[narrow]]
-        cursor[narrow] += 1
+        places = cursor[narrow]
+        value[narrow], cursor[narrow] = (value[narrow] << 32) | words[places], places + 1
         width[narrow] <<= 32
-        mixture.learn(step)
     ids = grid.T.ravel()[:count]
     if ids_checksum(ids) != checksum:
         raise ValueError("a block of token ids does not decode to what was written")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from postroom.llm.range_coder import decode_block, encode_block, ids_checksum
 from postroom.llm.sharing import share
 from postroom.llm.tokenizing import TextEncoder
-from postroom.llm.words import bounds_of, chunks
+from postroom.llm.words import CHUNK_BYTES, bounds_of, chunks
 
 BLOCK_IDS = 1 << 21
 BLOCK_SCHEMA = "part int, offset long, n_ids long, doc_ids array<long>, lengths array<long>, ids binary"
@@ -33,7 +33,7 @@ _FILE_OPTIONS = {
 def _blocks(batches: Iterable[pa.RecordBatch], encoder: TextEncoder, end_id: int, block_ids: int) -> Iterator[list]:
     """Tokenized chunks of (ids of documents, their lengths, their token ids), gathered until they fill a block."""
     held, count = [], 0
-    for docs in chunks(batches, size=block_ids):
+    for docs in chunks(batches, size=min(block_ids, CHUNK_BYTES)):
         ids, bounds = encoder.encode(docs["text"])
         held.append((docs["doc_id"], np.diff(bounds) + 1, np.insert(ids, bounds[1:], end_id)))
         count += len(ids) + len(docs)
@@ -49,8 +49,8 @@ def write_token_files(
 ) -> None:
     """Tokenize every whole text, close it with `end_id`, and write the stream to a folder that does not exist yet.
 
-    A null or empty text gives the end id alone. Null ids come first, documents that share an id follow the order of
-    their texts, and a repeated row is written each time. A block closes after about `block_ids` ids, or after the
+    A null or empty text gives the end id alone. Null ids come first, documents that share an id are ordered by
+    size and text, and a repeated row is written each time. A block closes after about `block_ids` ids, or after the
     document that overfills it. No rows give a stream without blocks. Other columns are ignored.
     """
     encoder = share(docs.sparkSession, TextEncoder(tokenizer_file))

@@ -1,6 +1,7 @@
 """Texts to token ids, with a tokenizer file of the `tokenizers` library."""
 
-from array import array
+import re
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -8,59 +9,95 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from postroom.llm.bundles import sizes, unpack
-from postroom.llm.words import bounds_of
+from postroom.llm.words import Words, bounds_of
 
-REMEMBERED_WORDS = 500_000
+# A worker remembers words in 2 ** 22 slots, and twice as many of their ids: 100 MB at most.
+MEMORY_BITS = 22
 
-_SPACING_PROBE = " It's  a\ttest,\r\n\nof 12 34 ... ?! \v\f( été ) 日本 語 "
+_PROBE = " It's  A\ttest,\r\n\nOf 12 34. ... e.g., Mr. X?! \v\f( Été, café.) 日本 語 DON'T. "
+_IS_LETTER = np.array([chr(byte).islower() and byte < 128 for byte in range(256)])
+_IS_STOP = np.array([chr(byte) in ".,;:!?" for byte in range(256)])
+
+
+def _plain_words(lowered: pa.Array) -> Words:
+    """The words between white space, where a stop that follows a last letter is a word of its own."""
+    words = Words(lowered)
+    stopped = np.flatnonzero(_IS_STOP[words.data[words.ends - 1]] & _IS_LETTER[words.data[words.ends - 2]])
+    stops = words.ends[stopped] - 1
+    words.starts, words.ends = np.insert(words.starts, stopped + 1, stops), np.insert(words.ends, stopped, stops)
+    words.bounds = np.searchsorted(words.starts, words.offsets)
+    return words
+
+
+def _encode_each(tokenizer: Tokenizer, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    encoded = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    return np.fromiter(chain.from_iterable(encoded), np.int32), bounds_of(np.fromiter(map(len, encoded), np.int64))
+
+
+class _WordMemory:
+    """The ids of the words met so far, under their 64-bit hashes. A word displaces the one that had its slot."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self.slots = np.zeros(1 << MEMORY_BITS, [("hash", np.uint64), ("start", np.int32), ("count", np.int32)])
+        self.ids, self.used = np.zeros(2 << MEMORY_BITS, np.int32), 0
+
+    def _learn(self, words: Words, places: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        data, spans = words.data.tobytes(), zip(words.starts[places].tolist(), words.ends[places].tolist())
+        ids, bounds = _encode_each(self.tokenizer, [data[start:end].decode() for start, end in spans])
+        entries = np.rec.fromarrays([hashes, self.used + bounds[:-1], np.diff(bounds)], self.slots.dtype)
+        if self.used + len(ids) > len(self.ids):
+            self.ids = np.append(self.ids, ids)
+        self.ids[self.used : self.used + len(ids)] = ids
+        self.used += len(ids)
+        return entries
+
+    def encode(self, lowered: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        if self.used > 2 * len(self.slots):
+            self.slots[:], self.used = 0, 0
+        words = _plain_words(lowered)
+        hashes = words.hashes()
+        slots = (hashes & (len(self.slots) - 1)).view(np.int64)
+        entries = self.slots.take(slots)
+        unknown = np.flatnonzero(entries["hash"] != hashes)
+        new, firsts, repeats = np.unique(hashes[unknown], return_index=True, return_inverse=True)
+        self.slots[slots[unknown[firsts]]] = learned = self._learn(words, unknown[firsts], new)
+        entries[unknown] = learned[repeats]
+        bounds = bounds_of(entries["count"])
+        places = np.arange(bounds[-1]) + np.repeat(entries["start"] - bounds[:-1], entries["count"])
+        return self.ids.take(places), bounds[words.bounds]
 
 
 class TextEncoder:
-    """Gives exactly the ids of the library's `encode`, without special tokens, padding or truncation.
+    """Gives the ids of the library's `encode`, without special tokens, padding or truncation.
 
-    The file is read where the encoder is made, and travels with it. If the tokenizer ignores white space, each distinct
-    word is encoded once and remembered, which is many times faster. Broadcast the encoder to keep that memory
-    from one task to the next.
+    The file is read where the encoder is made, and travels with it. If a probe shows that the tokenizer ignores case
+    and white space and sets stops apart, each distinct word is encoded once and remembered, which is many times
+    faster. Broadcast the encoder to keep that memory from one task to the next.
     """
 
     def __init__(self, tokenizer_file: str | Path):
         self.definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        tokenizer = self._load()
-        self.vocabulary = max(tokenizer.get_vocab().values()) + 1
-        whole, *words = [
-            tokenizer.encode(text, add_special_tokens=False).ids for text in [_SPACING_PROBE, *_SPACING_PROBE.split()]
-        ]
-        self.word_by_word = whole == sum(words, [])
-        self._tokenizer = None
-        self._known: dict[str, bytes] = {}
-
-    def _load(self) -> Tokenizer:
+        memory = self._new_memory()
+        self.vocabulary = max(memory.tokenizer.get_vocab().values()) + 1
+        by_words, whole = memory.encode(pc.ascii_lower(pa.array([_PROBE]))), _encode_each(memory.tokenizer, [_PROBE])
+        self.word_by_word = np.array_equal(by_words[0], whole[0])
+        added = memory.tokenizer.get_added_tokens_decoder().values()
+        self._added = "|".join(re.escape(token.content.encode().lower().decode()) for token in added)
+        self._memory = None
+
+    def _new_memory(self) -> _WordMemory:
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_padding()
         tokenizer.no_truncation()
-        return tokenizer
-
-    def _packed_ids(self, text: str) -> bytes:
-        return array("i", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def _recall(self, words: list[str]) -> list[bytes]:
-        known = self._known
-        # The words met first are mostly the common ones, so the latest make room.
-        if len(known) > REMEMBERED_WORDS:
-            while len(known) > REMEMBERED_WORDS * 3 // 4:
-                known.popitem()
-        return [known.get(word) or known.setdefault(word, self._packed_ids(word)) for word in words]
+        return _WordMemory(tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the bounds of the texts in it. A null text has no ids."""
-        self._tokenizer = self._tokenizer or self._load()
+        self._memory = self._memory or self._new_memory()
         texts = texts.fill_null("")
-        if not self.word_by_word:
-            packed = pa.array(map(self._packed_ids, texts.to_pylist()), pa.large_binary())
-            return unpack(packed, np.int32), bounds_of(sizes(packed, np.int32))
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        packed = pa.array(self._recall(distinct), pa.large_binary()).take(words.indices)
-        return unpack(packed, np.int32), bounds_of(sizes(packed, np.int32))[split.offsets.to_numpy()]
+        lowered = pc.ascii_lower(texts)
+        # Added tokens are matched before all else, in their own case and across spaces.
+        if self.word_by_word and not (self._added and pc.any(pc.match_substring_regex(lowered, self._added)).as_py()):
+            return self._memory.encode(lowered)
+        return _encode_each(self._memory.tokenizer, texts.to_pylist())
