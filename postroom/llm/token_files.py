@@ -71,8 +71,10 @@ def write_token_files(
             )
             offset += len(ids)
 
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id", "text")
-    blocks = ordered.sortWithinPartitions("doc_id", "text").mapInArrow(encode, BLOCK_SCHEMA.removeprefix("part int, "))
+    # Spark gathers a sample of the range keys, so the texts themselves are not among them.
+    keys = ["doc_id", F.octet_length("text")]
+    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*keys)
+    blocks = ordered.sortWithinPartitions(*keys, "text").mapInArrow(encode, BLOCK_SCHEMA.removeprefix("part int, "))
     blocks.select(F.spark_partition_id().alias("part"), "*").write.options(**_FILE_OPTIONS).parquet(path)
 
 
