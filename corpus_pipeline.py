@@ -1,8 +1,8 @@
 """From raw documents to a compressed token stream for training: filter, deduplicate, decontaminate, mix, tokenize.
 
 Each stage is a function of a session, all that the stage before it kept, and the folder of input tables. All but the
-last return the columns that they were given. Null and empty texts go in the first stage and repeated rows in the
-second; each operator's own documentation says what it does with such rows if they reach it. No rows give no rows.
+last return the columns that they were given, whatever their names. Every stage reads whole texts of any length, takes
+a null id as an id like any other, and gives no rows for no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,27 +16,44 @@ from postroom.sources.folders import materialize
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop texts without letters or far from all of them."""
+    """Learn the languages from the labelled documents, and drop texts without letters or far from all of them.
+
+    So null and empty texts go, and everything does if no document has a `lang`. A document without one is judged like
+    the others. A tie between languages drops nothing, and the repeats of a row stay or go together.
+    """
     return drop_rejected(docs, learn_languages(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep the document with the least id."""
+    """Of each group of copies and near copies, keep the document with the least id.
+
+    A repeated row stays once, and so does one of all the texts without words. A tie with the threshold is a copy.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the `benchmark` table, even an edited one."""
+    """Drop the documents that hold an item of the `benchmark` table, even an edited one.
+
+    Null and empty texts are clean, and so is everything if the benchmark is empty. A score that ties with the limit
+    is a leak. The repeats of a row stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, leave out or cut documents until each source gives its target of words."""
+    """Repeat, leave out or cut documents until each source gives its target of words, and count `n_chars` anew.
+
+    Null is a source of its own. Texts without words go. Each repeat of a row is a document, and ties go by id.
+    """
     return standard_mix(docs).documents().withColumn("n_chars", F.length("text").cast("long"))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token stream, and return each document's `start`, `n_tokens`, checksum and `file` as read back."""
+    """Write the token stream, and return each document's `start`, `n_tokens`, checksum and `file` as read back.
+
+    A null or empty text is its end id alone. Every repeat is written; rows with one id go by size and then by text.
+    """
     return store_tokens(docs)
 
 
