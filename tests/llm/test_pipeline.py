@@ -1,7 +1,9 @@
+import pytest
+
 import corpus_pipeline
 from postroom.sources.folders import materialize
 from tests.llm.corpora import DOCUMENTS, documents, prose, table_rows, words_of
-from tests.support import data_dir, rows_of, write_rows
+from tests.support import column, data_dir, rows_of, write_rows
 
 
 def test_each_stage_takes_effect_on_what_the_last_one_kept(spark):
@@ -43,6 +45,29 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark):
     assert all(row["start"] + row["n_tokens"] == after["start"] for row, after in zip(stream, stream[1:]))
 
 
+@pytest.mark.parametrize(
+    "name, expected",
+    [
+        ("language_id", [None, 3, 3, 4]),
+        ("near_duplicates", [None, 1, 3, 4]),
+        ("decontamination", [None, 1, 2, 3, 3, 4]),
+        ("mixing", [None, None, 3, 3, 3, 3, 4, 4]),
+        ("token_output", [None, 1, 2, 3, 3, 4]),
+    ],
+)
+def test_each_stage_takes_odd_rows_on_its_own(spark, name, expected):
+    labelled = {"lang": "xx", "source": "web"}
+    rows = [
+        {"doc_id": None, "text": " ".join(prose(0, 200)), "source": "web"},
+        {"doc_id": 1, "text": None, **labelled},
+        {"doc_id": 2, "text": ""},
+        *[{"doc_id": 3, "text": " ".join(prose(3, 5)), **labelled}] * 2,
+        {"doc_id": 4, "text": " ".join(prose(0, 200) * 150 + prose(4, 200)), "lang": "xx"},
+    ]
+    stage = dict(corpus_pipeline.STAGES)[name]
+    assert column(stage(spark, documents(spark, rows), data_dir("sf0.001")), "doc_id") == expected
+
+
 def test_empty_tables(spark, tmp_path):
     write_rows(tmp_path / "documents.parquet", DOCUMENTS, [])
     write_rows(tmp_path / "benchmark.parquet", {"item_id": "bigint", "text": "string"}, [])
