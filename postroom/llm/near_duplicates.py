@@ -11,15 +11,16 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postroom.llm.bundles import sizes, unpack
+from postroom.llm.bundles import unpack
 from postroom.llm.components import connected_components
 from postroom.llm.documents import apply_verdicts, doc_key
 from postroom.llm.lsh_forest import Forest, shingle_sets
-from postroom.llm.words import chunks, run_starts
+from postroom.llm.words import run_starts
 from postroom.operators.prefilter import KeyFilter
+from postroom.operators.skew import KeySplit
 from postroom.sources.folders import materialize
 
 # A cell holds about this many shingles or this many sets, whichever comes first.
@@ -32,41 +33,35 @@ _MATRIX_ENTRIES = 1 << 22
 def _cells(nodes: DataFrame, cell_sets: int) -> DataFrame:
     """The `cell` of every set that has a candidate."""
     crowds = nodes.groupBy("node").agg(F.count("*").alias("members")).where("members > 1")
-    largest = F.max_by("node", F.struct("members", "node")).alias("home")
+    largest = F.max_by("node", F.struct("members", "node")).alias("node")
     load = F.greatest(F.max("shingles") / CELL_SHINGLES, F.lit(1 / cell_sets)).cast("decimal(24, 12)").alias("load")
-    homes = nodes.join(crowds, "node").groupBy("set_id").agg(largest, load)
-    pieces = homes.groupBy("home").agg(F.ceil(F.sum("load")).cast("long").alias("pieces"))
-    cell = F.xxhash64("home", F.pmod(F.xxhash64("set_id"), F.col("pieces")))
-    return homes.join(pieces, "home").select("set_id", cell.alias("cell"))
+    split = KeySplit(nodes, ["node"])
+    homes = split.join(nodes, crowds, salt="set_id").groupBy("set_id").agg(largest, load)
+    pieces = homes.groupBy("node").agg(F.ceil(F.sum("load")).cast("long").alias("pieces"))
+    cell = F.xxhash64("node", F.pmod(F.xxhash64("set_id"), F.col("pieces")))
+    return split.join(homes, pieces, salt="set_id").select("set_id", cell.alias("cell"))
 
 
 def _meeting_cells(nodes: DataFrame, cells: DataFrame) -> DataFrame:
     present = nodes.join(cells, "set_id").select("node", "cell").distinct()
     pairs = present.join(present.withColumnRenamed("cell", "other_cell"), "node")
-    return pairs.where("cell <= other_cell").select("cell", "other_cell").distinct()
+    return pairs.where("cell < other_cell").select("cell", "other_cell").distinct()
 
 
-def _cell_contents(docs: DataFrame, members: DataFrame, shingle_words: int) -> DataFrame:
-    """Each cell's `sets` with their shingles, made from one document of each."""
-
-    def shingle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in chunks(batches):
-            packed = pa.array([own.tobytes() for own in shingle_sets(rows["text"], shingle_words)])
-            yield rows.drop_columns("text").append_column("shingles", packed)
-
+def _cell_contents(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Each cell's `sets`, with the text of one document of each. A text is about half as large as its shingles."""
     texts = KeyFilter(members, ["doc"]).maybe(docs.select(doc_key().alias("doc"), "text"))
-    texts = texts.dropDuplicates(["doc"]).join(members, "doc").select("cell", "set_id", "copies", "text")
-    sets = texts.mapInArrow(shingle, "cell long, set_id binary, copies long, shingles binary")
-    return sets.groupBy("cell").agg(F.collect_list(F.struct("set_id", "copies", "shingles")).alias("sets"))
+    sets = texts.dropDuplicates(["doc"]).join(members, "doc")
+    return sets.groupBy("cell").agg(F.collect_list(F.struct("set_id", "copies", "text")).alias("sets"))
 
 
-def _overlaps(shingles: pa.Array, left: slice, right: slice) -> np.ndarray:
+def _overlaps(shingles: list[np.ndarray], left: slice, right: slice) -> np.ndarray:
     """How many shingles each set on the left has in common with each other set on the right."""
-    values, count = unpack(shingles, np.uint64), len(shingles)
+    values, count = np.concatenate(shingles), len(shingles)
     order = np.argsort(values)
     holders = np.diff(run_starts(values[order]), append=len(values))
     shared = holders[holders > 1]
-    owners = np.repeat(np.arange(count), sizes(shingles, np.uint64))[order][np.repeat(holders > 1, holders)]
+    owners = np.repeat(np.arange(count), [len(own) for own in shingles])[order][np.repeat(holders > 1, holders)]
     columns = np.repeat(np.arange(len(shared)), shared)
     overlaps = np.zeros((left.stop - left.start, right.stop - right.start), np.int64)
     width = max(1, _MATRIX_ENTRIES // count)
@@ -88,14 +83,15 @@ def _first_connected(linked: np.ndarray, ranks: np.ndarray, left: slice, right:
     return least
 
 
-def _compare(sets: pa.StructArray, others: pa.StructArray | None, threshold: Fraction) -> pa.RecordBatch:
+def _compare(sets: pa.StructArray, others: pa.StructArray | None, forest: Forest) -> pa.RecordBatch:
     """Verify a cell against another, or against itself if there is none."""
     both = sets if others is None else pa.concat_arrays([sets, others])
     left = slice(0, len(sets))
     right = left if others is None else slice(len(sets), len(both))
-    ids, copies, shingles = both.flatten()
-    copies, counts = copies.to_numpy(), sizes(shingles, np.uint64)
-    overlaps = _overlaps(shingles, left, right)
+    ids, copies, texts = both.flatten()
+    shingles = shingle_sets(texts, forest.shingle_words)
+    copies, counts = copies.to_numpy(), np.array([len(own) for own in shingles])
+    overlaps, threshold = _overlaps(shingles, left, right), Fraction(forest.threshold).limit_denominator(1_000_000)
     linked = overlaps * threshold.denominator >= (counts[left, None] + counts[right] - overlaps) * threshold.numerator
     if others is None:
         np.fill_diagonal(linked, False)
@@ -106,20 +102,22 @@ def _compare(sets: pa.StructArray, others: pa.StructArray | None, threshold: Fra
     return pa.record_batch({"set_id": ids, "root": ids.take(roots), "links": links}).filter(links > 0)
 
 
-def _verify(pairs: DataFrame, contents: DataFrame, threshold: float) -> DataFrame:
-    exact_threshold = Fraction(threshold).limit_denominator(1_000_000)
-
+def _verify(pairs: DataFrame, contents: DataFrame, forest: Forest) -> DataFrame:
     def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             cells = zip(rows["sets"], rows["others"])
-            yield pa.concat_batches([_compare(sets.values, others.values, exact_threshold) for sets, others in cells])
+            yield pa.concat_batches([_compare(sets.values, others.values, forest) for sets, others in cells])
 
-    apart = pairs.where("cell != other_cell").join(contents, "cell")
-    apart = apart.join(contents.toDF("other_cell", "others"), "other_cell").select("sets", "others")
-    work = apart.unionByName(contents.select("sets"), allowMissingColumns=True)
+    apart = pairs.join(contents, "cell").join(contents.toDF("other_cell", "others"), "other_cell")
+    work = apart.select("sets", "others").unionByName(contents.select("sets"), allowMissingColumns=True)
     return work.mapInArrow(compare, "set_id binary, root binary, links long")
 
 
+def _first_doc() -> Column:
+    """The `doc` key of a group with the least id, and with a null id only if all have one."""
+    return F.min_by("doc", F.struct(F.isnull("doc.doc_id"), "doc"))
+
+
 def _classes(docs: DataFrame, forest: Forest, cell_sets: int) -> DataFrame:
     """For each row its `doc` key, the `first` such key of its class, the `class_size` and its `n_links`."""
     sketches = materialize(forest.sketch(docs), "sketches")
@@ -127,22 +125,19 @@ def _classes(docs: DataFrame, forest: Forest, cell_sets: int) -> DataFrame:
     signed = sketches.select("set_id", "shingles", "signature").distinct()
     nodes = materialize(forest.shared_nodes(signed, prefix), "nodes")
 
-    def first(column: str):
-        return F.min_by(column, F.struct(F.col(f"{column}.doc_id").isNull(), column))
-
-    sets = sketches.groupBy("set_id").agg(F.count("*").alias("copies"), first("doc").alias("doc"))
+    sets = sketches.groupBy("set_id").agg(F.count("*").alias("copies"), _first_doc().alias("doc"))
     members = materialize(_cells(nodes, cell_sets).join(sets, "set_id"), "cells")
-    contents = _cell_contents(docs, members, forest.shingle_words)
-    verified = materialize(_verify(_meeting_cells(nodes, members), contents, forest.threshold), "links")
+    verified = materialize(_verify(_meeting_cells(nodes, members), _cell_contents(docs, members), forest), "links")
 
     components = connected_components(verified.selectExpr("set_id AS a", "root AS b")).toDF("set_id", "component")
     links = verified.groupBy("set_id").agg(F.sum("links").alias("links"))
     sets = sets.join(links, "set_id", "left").join(components, "set_id", "left")
     sets = sets.withColumn("component", F.coalesce("component", "set_id"))
-    classes = sets.groupBy("component").agg(first("doc").alias("first"), F.sum("copies").alias("class_size"))
+    classes = sets.groupBy("component").agg(_first_doc().alias("first"), F.sum("copies").alias("class_size"))
     n_links = (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")
-    sets = sets.join(classes, "component").select("set_id", "first", "class_size", n_links)
-    return sketches.select("doc", "set_id").join(sets, "set_id")
+    sets = KeySplit(components, ["component"]).join(sets, classes, salt="set_id")
+    rows = sketches.select("doc", "set_id")
+    return KeySplit(rows, ["set_id"]).join(rows, sets.select("set_id", "first", "class_size", n_links), salt="doc")
 
 
 def jaccard_join(docs: DataFrame, forest: Forest = Forest(), cell_sets: int = CELL_SETS) -> DataFrame:
