@@ -51,7 +51,9 @@ def _meeting_cells(nodes: DataFrame, cells: DataFrame) -> DataFrame:
 def _cell_contents(docs: DataFrame, members: DataFrame) -> DataFrame:
     """Each cell's `sets`, with the text of one document of each. A text is about half as large as its shingles."""
     texts = KeyFilter(members, ["doc"]).maybe(docs.select(doc_key().alias("doc"), "text"))
-    sets = texts.dropDuplicates(["doc"]).join(members, "doc")
+    sets = materialize(texts.dropDuplicates(["doc"]).join(members, "doc").drop("doc"), "cell-texts")
+    # The joins that follow infer this filter. With it, all readers of the cells share one shuffle.
+    sets = sets.where(F.isnotnull("cell"))
     return sets.groupBy("cell").agg(F.collect_list(F.struct("set_id", "copies", "text")).alias("sets"))
 
 
