@@ -6,6 +6,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,9 +39,7 @@ def _unchunk(body: bytes) -> bytes:
     raise DamagedRecord("the chunks of the body are broken")
 
 
-def _inflate(body: bytes, coding: str) -> bytes:
-    if coding not in ("gzip", "x-gzip", "deflate"):
-        raise DamagedRecord(f"unsupported content coding {coding}")
+def _inflate(body: bytes) -> bytes | None:
     # Servers send deflate both with and without its header.
     for window_bits in (zlib.MAX_WBITS + 32, -zlib.MAX_WBITS):
         inflater = zlib.decompressobj(window_bits)
@@ -50,7 +49,39 @@ def _inflate(body: bytes, coding: str) -> bytes:
             continue
         if inflater.eof:
             return inflated
-    raise DamagedRecord("the compressed body is broken or too large")
+    return None
+
+
+def _expand(body: bytes, codec: str) -> bytes | None:
+    expanded = bytearray()
+    try:
+        with pa.input_stream(pa.py_buffer(body), compression=codec) as stream:
+            while len(expanded) <= MAX_INFLATED_BYTES and (part := stream.read(1 << 18)):
+                expanded += part
+    except OSError:
+        return None
+    return bytes(expanded) if len(expanded) <= MAX_INFLATED_BYTES else None
+
+
+# HTTP's content codings. Each function gives None for a body that is broken or too large.
+_DECOMPRESSORS = {
+    "gzip": _inflate,
+    "x-gzip": _inflate,
+    "deflate": _inflate,
+    "br": partial(_expand, codec="brotli"),
+    "zstd": partial(_expand, codec="zstd"),
+    "identity": bytes,
+}
+
+
+def _decompress(body: bytes, codings: str) -> bytes:
+    """Undo the content codings, which a header lists in the order that they were applied."""
+    for coding in reversed(codings.lower().replace(",", " ").split()):
+        if coding not in _DECOMPRESSORS:
+            raise DamagedRecord(f"unsupported content coding {coding}")
+        if (body := _DECOMPRESSORS[coding](body)) is None:
+            raise DamagedRecord("the compressed body is broken or too large")
+    return body
 
 
 def _decode(body: bytes, content_type: str) -> str:
@@ -89,8 +120,7 @@ class _Response:
             self.payload = _unchunk(self.payload)
         content_type = self.http.get("Content-Type", "").lower()
         if content_type.startswith(("text/", "application/xhtml")):
-            coding = self.http.get("Content-Encoding", "").lower()
-            body = _inflate(self.payload, coding) if self.payload and coding not in ("", "identity") else self.payload
+            body = self.payload and _decompress(self.payload, self.http.get("Content-Encoding", ""))
             self.text, self.is_html = _decode(body, content_type), "html" in content_type
 
     def envelope(self, shown: str | None) -> bytes:

@@ -1,6 +1,7 @@
 """Web archive records (WARC 1.0 and 1.1, ISO 28500) as rows of a binary column `record`, and files of them."""
 
 import base64
+import gzip
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
@@ -9,9 +10,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postroom.sources.folders import Folder
+
 BLANK_LINE = b"\r\n\r\n"
 
 _OPENING = b"WARC/1."
+_EXTENSIONS = {"gzip": ".warc.gz", "none": ".warc"}
 _FOLD = re.compile(r"\r?\n[ \t]+")
 _LENGTH = re.compile(r"[0-9]{1,18}")
 
@@ -117,7 +121,29 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     return pieces.mapInArrow(_rejoin, "record binary")
 
 
+def _gzip_members(records: pa.Array) -> pa.Array:
+    """Each record compressed on its own, so that the result ends in a zero byte."""
+    members = (gzip.compress(record.as_py(), compresslevel=6, mtime=0) for record in records)
+    # A member ends with the highest byte of its size. From 16 MiB on that is not zero, and an empty member follows.
+    empty = gzip.compress(b"", mtime=0)
+    return pa.array([member + empty if member[-1] else member for member in members], pa.binary())
+
+
 def write_archives(records: DataFrame, path: str, compression: str = "gzip") -> None:
-    """Write the records that are not null to a new folder, as one archive per task, compressed as a whole."""
-    unclosed = F.substring("record", 1, F.length("record") - len(BLANK_LINE)).cast("string")
-    records.dropna(subset="record").select(unclosed).write.text(path, compression, lineSep=BLANK_LINE.decode())
+    """Write the records that are not null to a new folder, as one `.warc.gz` or, for "none", `.warc` file per task.
+
+    Each record is a gzip member of its own, so other tools can index an archive and read a record at its offset.
+    The files get their extension after Spark has committed them all.
+    """
+    if compression not in _EXTENSIONS:
+        raise ValueError(f"the compression must be one of {', '.join(_EXTENSIONS)}")
+    stored, ending = F.col("record"), BLANK_LINE.decode()
+    if compression == "gzip":
+        stored, ending = F.arrow_udf(_gzip_members, "binary")(stored), "\0"
+    # The text writer ends every row with a separator, so it is left to write the bytes that all records end with.
+    unclosed = F.substring("record", 1, F.length("record") - len(ending)).cast("string")
+    records.dropna(subset="record").select(stored.alias("record")).select(unclosed).write.text(path, "none", ending)
+    folder = Folder(records.sparkSession, path)
+    for file in records.sparkSession.read.text(path).inputFiles():
+        name = file.rpartition("/")[2]
+        (folder / name).rename(folder / (name.removesuffix(".txt") + _EXTENSIONS[compression]))

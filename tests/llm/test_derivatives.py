@@ -4,10 +4,12 @@ import base64
 import gzip
 import hashlib
 import json
+import zlib
 
+import pyarrow as pa
 import pytest
 
-from postroom.llm.derivatives import derive_records
+from postroom.llm.derivatives import MAX_INFLATED_BYTES, derive_records
 from postroom.llm.markup import page_text
 from postroom.llm.warc import format_record, parse_record, read_archives, write_archives
 from postroom.session import settings
@@ -96,6 +98,23 @@ def test_bodies_are_decoded(spark):
     assert {row["problem"] for row in rows} == {None}
 
 
+def test_brotli_zstd_and_stacked_codings_are_undone(spark):
+    brotli, zstd = [pa.compress(PAGE.encode(), codec, asbytes=True) for codec in ("brotli", "zstd")]
+    bodies = {"br": brotli, "ZSTD": zstd, "br, gzip": gzip.compress(brotli), "identity": PAGE.encode()}
+    rows = derived(spark, *[response("a", body, HTML, f"Content-Encoding: {name}") for name, body in bodies.items()])
+    texts = [parse_record(row["record"])[1].decode() for row in rows if row["warc_type"] == "conversion"]
+    assert texts == [TEXT] * len(bodies)
+
+
+@pytest.mark.parametrize("coding, codec", [("br", "brotli"), ("zstd", "zstd")])
+def test_cut_false_and_endless_compressed_bodies_are_reported(spark, coding, codec):
+    compress = pa.Codec(codec, compression_level=1).compress
+    cut, endless = compress(PAGE.encode(), asbytes=True)[:-9], compress(bytes(MAX_INFLATED_BYTES + 1), asbytes=True)
+    records = [response("a", body, HTML, f"Content-Encoding: {coding}") for body in (cut, PAGE.encode(), endless)]
+    found = [(row["warc_type"], row["problem"]) for row in derived(spark, *records)]
+    assert found == [("metadata", "the compressed body is broken or too large")] * len(records)
+
+
 def test_odd_records_are_reported(spark):
     whole = response("whole", b"text", HTML)
     damaged = [None, b"", b"junk", whole[:-9], whole + b"more", response("nameless", b"", Record_ID=None)]
@@ -133,6 +152,25 @@ def test_archives_hold_their_records_exactly(spark, tmp_path, tiny_pieces, compr
     assert column(read_archives(spark, str(tmp_path / "out")), "record") == sorted(records)
 
 
+def test_each_written_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    records = [response("first", b"short"), response("large", bytes(17 << 20)), response("last", b"")]
+    write_archives(records_of(spark, records).coalesce(1), str(tmp_path / "new archives"))
+    (archive,) = (tmp_path / "new archives").glob("*.warc.gz")
+    members, rest = [], archive.read_bytes()
+    while rest:
+        inflater = zlib.decompressobj(zlib.MAX_WBITS + 16)
+        members.append(inflater.decompress(rest))
+        assert inflater.eof
+        rest = inflater.unused_data
+    assert [sha1(member) for member in members if member] == [sha1(record) for record in records]
+    assert read_archives(spark, str(archive)).count() == len(records)
+
+
+def test_archives_of_no_records(spark, tmp_path):
+    write_archives(records_of(spark, [None]), str(tmp_path / "out"))
+    assert read_archives(spark, str(tmp_path / "out")).count() == 0
+
+
 def test_archives_of_crawlers_are_read(spark, tmp_path):
     records = [response(str(at), PAGE.encode(), HTML) for at in range(40)]
     (tmp_path / "members.warc.gz").write_bytes(b"".join(map(gzip.compress, records[:10])))
