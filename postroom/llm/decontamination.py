@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from postroom.llm.bundles import pack, sizes, unpack
 from postroom.llm.documents import apply_verdicts, doc_key, schema_with
-from postroom.llm.words import ALPHANUMERIC, Texts, bounds_of, chunks, hash_words, merge_spans, window_hashes
+from postroom.llm.words import ALPHANUMERIC, Texts, bounds_of, chunks, hash_words, run_starts, window_hashes
+from postroom.operators.skew import KeySplit
 from postroom.sources.folders import materialize
 
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -25,6 +26,9 @@ MATCH, MISMATCH, GAP = 2, -1, -1
 # Words are counted in this many slots, and seeds are sieved by as many 64-bit words: 8 MB for each table.
 _SLOTS = 1 << 20
 
+# The seeds of one passage lie within this many reaches, so neighbouring passages repeat at most a third of their words.
+_REACHES_PER_PASSAGE = 4
+
 
 @dataclass(frozen=True)
 class Criteria:
@@ -129,6 +133,16 @@ def _seeds(items: DataFrame, word_chances: np.ndarray, criteria: Criteria) -> Da
     return items.drop("slots").mapInArrow(choose, schema_with(items, "item", "seed long, slot long, bits long"))
 
 
+def _passage_firsts(starts: np.ndarray, ends: np.ndarray, reach: int) -> np.ndarray:
+    """Which of these ascending spans open a passage. Overlapping ones share it, but only up to a bounded length.
+
+    Without the bound, a page that lists a whole benchmark would be copied and aligned in full for each of its items.
+    """
+    apart = starts >= np.append(0, ends)[:-1]
+    chain_starts = np.maximum.accumulate(np.where(apart, starts, 0))
+    return run_starts(starts - (starts - chain_starts) % max(1, _REACHES_PER_PASSAGE * reach))
+
+
 def _passages(docs: DataFrame, seeds: DataFrame, length: int, reach: int) -> DataFrame:
     """The stretches of each document within `reach` words of an n-gram that may be a seed, with those n-grams."""
     sieve = docs.sparkSession.sparkContext.broadcast(_slot_table(seeds.groupBy("slot").agg(F.bit_or("bits"))))
@@ -142,9 +156,9 @@ def _passages(docs: DataFrame, seeds: DataFrame, length: int, reach: int) -> Dat
             whole = hits + length <= bounds[owners + 1]
             hits, owners = hits[whole], owners[whole]
             starts, ends = np.maximum(hits - reach, bounds[owners]), np.minimum(hits + reach, bounds[owners + 1])
-            starts, ends = merge_spans(starts, ends)
-            firsts = np.searchsorted(hits, starts)
+            firsts = _passage_firsts(starts, ends, reach)
             hit_bounds = np.append(firsts, len(hits)).astype(np.int32)
+            starts, ends = starts[firsts], ends[hit_bounds[1:] - 1]
             yield pa.record_batch(
                 {
                     "doc": rows["doc"].take(owners[firsts]),
@@ -159,6 +173,18 @@ def _passages(docs: DataFrame, seeds: DataFrame, length: int, reach: int) -> Dat
     return found.withColumn("passage", F.unhex(F.md5("words")))
 
 
+def _candidates(passages: DataFrame, seeds: DataFrame, items: DataFrame) -> DataFrame:
+    """Each distinct passage with each item that it shares a seed with, and the words of both.
+
+    One item may have leaked into much of the corpus, so its seeds and its alignments are spread by passage.
+    """
+    seeded = passages.select("passage", "seeds").distinct().select("passage", F.explode("seeds").alias("seed"))
+    met = KeySplit(seeded, ["seed"]).join(seeded, seeds, salt="passage")
+    pairs = materialize(met.select("passage", "item").distinct(), "candidates")
+    worded = pairs.join(passages.select("passage", "words").distinct(), "passage")
+    return KeySplit(pairs, ["item"]).join(worded, items, salt="passage")
+
+
 def _align(items: pa.Array, passages: pa.Array) -> pa.Array:
     words = ([np.frombuffer(packed.as_buffer(), np.uint64) for packed in pair] for pair in zip(items, passages))
     kind = pa.struct({"score": pa.int64(), "start": pa.int64(), "end": pa.int64()})
@@ -172,11 +198,9 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataFra
     reach = (1 + MATCH // -GAP) * (items.agg(F.max(F.size("slots"))).first()[0] or 0)
     passages = materialize(_passages(docs, seeds, criteria.seed_words, reach), "passages")
 
-    seeded = passages.select("passage", F.explode("seeds").alias("seed")).join(seeds, "seed")
-    pairs = seeded.select("passage", "item").distinct().join(passages.select("passage", "words").distinct(), "passage")
     # Marked so that the filter on the score is not given an alignment of its own.
     align = F.arrow_udf(_align, "score long, start long, end long").asNondeterministic()
-    aligned = pairs.join(items, "item").select(
+    aligned = _candidates(passages, seeds, items).select(
         "passage", "item", (MATCH * F.size("slots")).alias("perfect"), align("item_words", "words").alias("best")
     )
     score, perfect = F.col("best.score"), F.col("perfect")
@@ -184,7 +208,7 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, criteria: Criteria) -> DataFra
     leaks = aligned.where(score >= F.least(needed, F.lit(MATCH * criteria.long_match)))
     start, end = [(F.col("offset") + F.col(f"best.{name}")).alias(name) for name in ("start", "end")]
     found = F.struct(score, (score / perfect).alias("similarity"), start, end)
-    placed = leaks.join(passages.select("passage", "doc", "offset"), "passage")
+    placed = KeySplit(passages, ["passage"]).join(passages.select("passage", "doc", "offset"), leaks, salt="doc")
     best = placed.groupBy("doc", "item").agg(F.max_by(found, F.struct(score, -F.col("offset"))).alias("found"))
     return best.select("doc", "item.item_id", "found.*")
 

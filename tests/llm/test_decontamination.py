@@ -1,8 +1,9 @@
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from postroom.llm import queries
+from postroom.llm import decontamination, queries
 from postroom.llm.decontamination import (
     GAP,
     MATCH,
@@ -66,7 +67,7 @@ def test_edited_copies_are_found_and_clean_documents_left_alone(spark, small_par
     assert_same_rows(rows_of(kept), rows_of(documents(spark, clean_rows)))
 
 
-def test_an_item_in_every_document_is_still_found_and_placed(spark):
+def test_an_item_in_every_document_is_still_found_and_placed(spark, tiny_pieces, small_partitions):
     texts = [" ".join(prose(at + 1, at) + ITEM) for at in range(200)]
     docs, items = documents(spark, numbered(texts)), benchmark(spark, [" ".join(ITEM)] * 2)
     leak = {"score": 60, "similarity": 1.0}
@@ -77,6 +78,38 @@ def test_an_item_in_every_document_is_still_found_and_placed(spark):
     assert {(row["n_items"], row["item_id"]) for row in rows_of(contamination_report(docs, items))} == {(2, 0)}
 
 
+@pytest.fixture
+def candidates(monkeypatch) -> list:
+    """The tables of passage and item pairs that go to the alignment."""
+    seen, choose = [], decontamination._candidates
+
+    def recording(*tables):
+        seen.append(choose(*tables))
+        return seen[-1]
+
+    monkeypatch.setattr(decontamination, "_candidates", recording)
+    return seen
+
+
+def test_alignments_of_one_item_are_spread_over_tasks(spark, tiny_pieces, small_partitions, candidates):
+    texts = [" ".join(prose(at + 1, 5) + ITEM) for at in range(120)] + [" ".join(ITEM)] * 60
+    leaks = find_leaks(documents(spark, numbered(texts)), benchmark(spark, [" ".join(ITEM)]))
+    assert column(leaks, "doc_id") == list(range(180))
+    loads = column(candidates[0].selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
+    assert sum(loads) == 121 and max(loads) < 60
+
+
+def test_a_page_that_lists_the_whole_benchmark_is_aligned_in_short_passages(spark, candidates):
+    items = [[f"item{number}word{at}" for at in range(20)] for number in range(300)]
+    page = " ".join(word for words in items for word in ["question", *words])
+    leaks = find_leaks(documents(spark, numbered([page])), benchmark(spark, [" ".join(words) for words in items]))
+    leak = {"score": 40, "similarity": 1.0}
+    expected = [{"doc_id": 0, "item_id": at, **leak, "start": 21 * at + 1, "end": 21 * at + 21} for at in range(300)]
+    assert_same_rows(rows_of(leaks), expected)
+    lengths = column(candidates[0].selectExpr("length(words) div 8 AS n_words"), "n_words")
+    assert max(lengths) <= 25 * 20 and len(lengths) <= 2 * len(items)
+
+
 def test_empty_tables(spark):
     assert contamination_report(documents(spark, []), benchmark(spark, [" ".join(ITEM)])).count() == 0
     assert drop_contaminated(documents(spark, numbered(ODD_TEXTS)), benchmark(spark, [])).count() == len(ODD_TEXTS)
