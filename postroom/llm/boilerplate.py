@@ -45,7 +45,8 @@ def boilerplate_lines(pages: DataFrame, max_ratio: float = 0.1, min_pages: int =
     lines = located.select("host", "page", F.explode_outer(hashes).alias("line"))
     counts = lines.groupBy("host", "line").agg(F.count_distinct("page").alias("pages"))
     repeated = counts.where(F.col("line").isNotNull() & (F.col("pages") >= min_pages))
-    return repeated.join(totals, "host").where(F.col("pages") / F.col("host_pages") > max_ratio)
+    shares = KeySplit(located, ["host"]).join(repeated, totals, salt="line")
+    return shares.where(F.col("pages") / F.col("host_pages") > max_ratio)
 
 
 def remove_boilerplate(pages: DataFrame, max_ratio: float = 0.1, min_pages: int = 3) -> DataFrame:

@@ -5,6 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postroom.operators.skew import KeySplit
 from postroom.sources.folders import materialize
 
 
@@ -15,9 +16,14 @@ def _leaders(edges: DataFrame, step: int) -> DataFrame:
     return edges.select(F.inline(F.array(*pairs))).groupBy("node").agg(F.min_by("other", order).alias("component"))
 
 
-def _renamed(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
-    names = leaders.select(F.col("node").alias(column), F.col("component").alias("leader"))
-    return rows.join(names, column, "left").withColumn(column, F.coalesce("leader", column)).drop("leader")
+def _renamed(rows: DataFrame, leaders: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in these columns by their leaders. The rows of a hub are spread over many tasks."""
+    renamed = rows.withColumn("salt", F.xxhash64(*rows.columns))
+    for column in columns:
+        names = leaders.select(F.col("node").alias(column), F.col("component").alias("leader"))
+        joined = KeySplit(rows, [column]).join(renamed, names, "salt", "left")
+        renamed = joined.withColumn(column, F.coalesce("leader", column)).drop("leader")
+    return renamed.drop("salt")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -29,11 +35,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     steps = []
     for step in count():
         steps.append(materialize(_leaders(edges, step), "leaders"))
-        merged = _renamed(_renamed(edges, "a", steps[-1]), "b", steps[-1]).where("a != b")
+        merged = _renamed(edges, steps[-1], "a", "b").where("a != b")
         edges = materialize(merged.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct(), "edges")
         if edges.isEmpty():
             break
     components = steps.pop()
     while steps:
-        components = _renamed(steps.pop(), "component", components)
+        components = _renamed(steps.pop(), components, "component")
     return components.select("node", "component")

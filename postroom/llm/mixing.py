@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from postroom.llm.documents import doc_key, nested
 from postroom.llm.words import Words, word_count
+from postroom.operators.skew import KeySplit
 from postroom.sources.folders import materialize
 
 
@@ -96,7 +97,7 @@ class Mix:
         sources = materialize(sources.withColumn("weight", F.greatest("weight", F.lit(0.0))), "sources")
         shuffled = sized.withColumn("lot", F.xxhash64(F.lit(seed), "doc"))
         placed = with_prefix_sum(shuffled, ["source"], ["lot", "doc"], words)
-        self._placed = placed.join(_with_targets(sources, volume, max_epochs), "source")
+        self._placed = KeySplit(sized, ["source"]).join(placed, _with_targets(sources, volume, max_epochs), salt="lot")
 
     @staticmethod
     def _taken(copy: Column) -> Column:

@@ -59,6 +59,13 @@ def test_prefix_sums_cross_ranges(spark, small_partitions):
     assert [row["before"] for row in summed] == expected
 
 
+def test_a_hot_source_is_spread_over_tasks(spark, corpus, tiny_pieces, small_partitions):
+    shares = rows_of(queries.standard_mix(documents(spark, corpus)).shares().withColumn("task", F.spark_partition_id()))
+    assert_meets_targets(shares, corpus)
+    loads = Counter(row["task"] for row in shares if row["source"] == "hot")
+    assert max(loads.values()) < loads.total() / 2
+
+
 def test_sources_give_exactly_their_targets_whatever_the_partitioning(spark, corpus, small_partitions):
     docs = documents(spark, corpus)
     mix = queries.standard_mix(docs)

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 
@@ -57,6 +58,13 @@ def test_components_of_a_long_path_and_a_star(spark):
     assert labels == [labels[0]] * 300 + [labels[300]] * 300 and labels[0] < 300 <= labels[300]
 
 
+def test_a_hub_is_spread_over_tasks(spark, tiny_pieces, small_partitions):
+    edges = spark.range(1, 400).selectExpr("id AS a", "least(id - 1, 2) AS b")
+    rows = rows_of(connected_components(edges).selectExpr("*", "spark_partition_id() AS task"), "node")
+    assert [row["node"] for row in rows] == list(range(400)) and len({row["component"] for row in rows}) == 1
+    assert max(Counter(row["task"] for row in rows).values()) < 200
+
+
 def test_equals_brute_force_when_groups_span_many_cells(spark, corpus, small_partitions):
     assert_same_rows(rows_of(jaccard_join(documents(spark, corpus), cell_sets=16)), brute_force(corpus)[0])
 
