@@ -74,6 +74,16 @@ def test_lake_keeps_odd_mailboxes_apart_and_prunes(spark, tmp_path, layout):
     assert layout[0] in plan_of(stock.read(ANN)).partition("PartitionFilters")[2].splitlines()[0]
 
 
+def test_a_damaged_lake_file_is_an_error(spark, tmp_path):
+    stock = lake.Lake(Folder(spark, tmp_path))
+    stock.append(frame(spark, BRONZE_EMAILS, [stored("a", subject="Quarterly")]))
+    (file,) = tmp_path.rglob("*.parquet")
+    # The damage is made up for the test.
+    file.write_bytes(file.read_bytes().replace(b"Quarterly", b"Quartered", 1))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        stock.read().collect()
+
+
 def streamed_ids(stock: lake.Lake) -> list[str]:
     streamed = []
     writer = stock.stream().writeStream.foreachBatch(lambda batch, _: streamed.extend(column(batch, "id")))

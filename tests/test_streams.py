@@ -92,6 +92,15 @@ def test_ingestion_keeps_open_windows_across_restarts(store, deliver):
     assert Path(store.lake.emails.path, f"mailbox={ANN}", "day=2024-01-25").is_dir()
 
 
+def test_ingestion_writes_one_file_per_mailbox_and_day_and_nothing_beside_it(store, deliver):
+    sent = [(mailbox, f"2024-01-{day}T10:00:00Z") for mailbox in (ANN, BOB) for day in (24, 25)] * 2
+    records = [record(n, recipient=mailbox, timestamp=time) for n, (mailbox, time) in enumerate(sent)]
+    wait_for(lake.feed_bronze(deliver(schemas.MAIL_QUEUE, *records), store))
+    folders = Path(store.lake.emails.path).glob("mailbox=*/day=*")
+    assert [len(list(folder.iterdir())) for folder in folders] == [1] * 4
+    assert column(store.lake.read(), "record_id") == list(range(8))
+
+
 def test_late_mail_is_dropped_and_future_mail_closes_nothing(store, deliver, caplog):
     def run(*times):
         records = [record(0, timestamp=f"2024-01-25T{time}Z") for time in times]
