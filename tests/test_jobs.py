@@ -9,9 +9,10 @@ import pytest
 from pyspark import TaskContext
 
 from postroom.operators.records import parse_messages
-from postroom.plans import gold, indexing, nightly, sync
+from postroom.plans import gold, indexing, nightly, quality, sync
 from postroom.queries import AS_OF
 from postroom.schemas import CHECKED_RECORDS, GOLD
+from postroom.sources.folders import Folder
 from postroom.sources.reporting import JdbcTable
 from tests.samples import ANN, BOB, ago, exported, indexed, part, stored, user
 from tests.support import assert_same_rows, column, frame, new_store, rows_of
@@ -202,3 +203,23 @@ def test_nightly_run_resumes_after_a_stop_at_every_stage(spark, tmp_path, monkey
     assert run(user_id="bob") == accounts[1:2]
     assert [table.read().count() for table in (store.queue, store.lake, store.index)] == [3, 3, 3]
     assert column(store.checked_records.read(CHECKED_RECORDS), "error")[-1] == "Missing or empty field: body"
+
+
+def test_nightly_stages_share_one_passing_copy_of_the_small_lake_files(spark, tmp_path, monkeypatch):
+    raw = [exported(f"m{n}", headers=[("From", ANN), ("To", f"{n}{BOB}"), ("Subject", "Lunch")]) for n in range(5)]
+    store = new_store(spark, tmp_path, raw_messages=raw, app_users=[user("ann")], bronze_emails=[stored("old")])
+    scanned = []
+
+    def watched(stage):
+        def run(bronze, *arguments):
+            scanned.append((bronze.count(), {file for file in bronze.inputFiles() if "bronze_emails" not in file}))
+            return stage(bronze, *arguments)
+
+        return run
+
+    monkeypatch.setattr(nightly, "index_emails", watched(nightly.index_emails))
+    monkeypatch.setattr(quality, "quality_overview", watched(quality.quality_overview))
+    nightly.run_nightly_sync(store.tables["raw_messages"], store, AS_OF)
+    (count, files), checked = scanned
+    assert count == 6 and checked == (count, files)
+    assert files and not any("mailbox=" in file or Folder(spark, file).exists() for file in files)
