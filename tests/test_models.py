@@ -4,6 +4,7 @@ import json
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from postroom import schemas
@@ -12,6 +13,7 @@ from postroom.operators import answers, records, routing, sentiment, writing
 from postroom.operators.briefing import NO_MAIL_BRIEFING
 from postroom.plans.answering import answer_by_strategy
 from postroom.queries import AS_OF, briefings, search, search_sql
+from postroom.session import settings
 from postroom.sources.tables import Tables
 from tests.samples import ago, indexed, question, record, request, user
 from tests.support import (
@@ -272,6 +274,29 @@ def test_sources_fill_what_the_history_leaves_of_the_budget(spark, tmp_path, ech
         assert prompt.count("\nText: ") == shown and f"{60 - shown} more matching emails did not fit" in prompt
 
 
+def test_long_prompts_reach_the_model_whole_and_a_few_at_a_time(spark):
+    def measure(batch):
+        return [f"{len(prompt)} {len(batch)}" for prompt in batch]
+
+    lengths = [400_000 + n for n in range(20)] + [3_000_000]
+    asked = frame(spark, {"prompt": "string"}, [{"prompt": "x" * length} for length in lengths]).coalesce(1)
+    replies = column(asked.select(inference.generate(asked.prompt, measure)["text"].alias("text")), "text")
+    call_sizes = dict(map(int, reply.split()) for reply in replies)
+    assert sorted(call_sizes) == lengths and max(call_sizes.values()) == 5 and call_sizes[3_000_000] == 1
+
+
+def test_a_worker_holds_a_few_megabytes_of_prompts_however_many_there_are(spark, tmp_path):
+    def held_bytes(batch):
+        return [str(pa.total_allocated_bytes())] * len(batch)
+
+    asked = [question(n, f"{n} {'x' * 300_000}") for n in range(200)]
+    store = new_store(spark, tmp_path, chat_questions=asked)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        result = answer_by_strategy(store.tables["chat_questions"], store.tables["chat_turns"], store, held_bytes)
+        held = list(map(int, column(result, "answer")))
+    assert len(held) == 200 and max(held) < 40_000_000
+
+
 @pytest.fixture
 def busy_morning(spark, tmp_path):
     emails = [indexed(f"e{n:02}", ago(minutes=n), is_important=True, subject="Deadline " + "!" * 70) for n in range(31)]
