@@ -1,4 +1,4 @@
-"""A classifier on hashed terms, trained by MLlib. Its size is fixed by the number of buckets, not by the data."""
+"""A classifier on hashed terms. Its size is fixed by the numbers of buckets and labels, not by that of the rows."""
 
 import math
 
@@ -8,9 +8,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postroom.learning.softmax import Softmax
+
 MAIL_BUCKETS = 1 << 16
 QUESTION_BUCKETS = 1 << 13
 
+# Beyond so many labels, a regression's gradients are too large to be sent to the driver at every step as MLlib does.
+FEW_LABELS = 64
+
 _BAYES_SMOOTHING = 0.1
 _REGRESSION_STEPS = 15
 _REGRESSION_PENALTY = 0.15
@@ -26,7 +31,7 @@ def with_features(rows: DataFrame, terms: Column, *kept: Column | str, buckets:
 
 
 class Classifier:
-    """Learns a text `label` with few values from the `features` of those rows where the label is not null.
+    """Learns a text `label` from the `features` of those rows where the label is not null.
 
     Naive Bayes takes one pass. Logistic regression (`discriminative`) takes a pass per step and does better where
     terms overlap in what they tell. With a single label every prediction is that one, and with none it is `default`.
@@ -39,13 +44,14 @@ class Classifier:
         self.model = None
         if len(counts) > 1:
             penalty = _REGRESSION_PENALTY / math.sqrt(sum(counts.values()))
-            learner = (
-                LogisticRegression(maxIter=_REGRESSION_STEPS, regParam=penalty, standardization=False)
-                if discriminative
-                else NaiveBayes(smoothing=_BAYES_SMOOTHING)
-            )
             numbered = examples.withColumn("label", F.array_position(F.lit(self.labels), F.col("name")) - 1)
-            self.model = learner.fit(numbered)
+            if not discriminative:
+                self.model = NaiveBayes(smoothing=_BAYES_SMOOTHING).fit(numbered)
+            elif len(counts) <= FEW_LABELS:
+                learner = LogisticRegression(maxIter=_REGRESSION_STEPS, regParam=penalty, standardization=False)
+                self.model = learner.fit(numbered)
+            else:
+                self.model = Softmax(numbered, [counts[name] for name in self.labels], penalty, _REGRESSION_STEPS)
 
     def _with(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
         return self.model.transform(rows).select(*rows.columns, value.alias(name))
@@ -54,10 +60,14 @@ class Classifier:
         """Add the most likely label."""
         if self.model is None:
             return rows.withColumn(name, F.lit(self.labels[0]))
+        if isinstance(self.model, Softmax):
+            return rows.withColumn(name, F.get(F.lit(self.labels), self.model.prediction().cast("int")))
         return self._with(rows, name, F.get(F.lit(self.labels), F.col("prediction").cast("int")))
 
     def with_probability(self, rows: DataFrame, name: str, label: str) -> DataFrame:
         """Add the probability of one label, to six decimals; further digits depend on the order of summing."""
         if self.model is None or label not in self.labels:
             return rows.withColumn(name, F.lit(float(label in self.labels)))
+        if isinstance(self.model, Softmax):
+            return rows.withColumn(name, F.round(self.model.probability(self.labels.index(label)), 6))
         return self._with(rows, name, F.round(vector_to_array(F.col("probability"))[self.labels.index(label)], 6))
